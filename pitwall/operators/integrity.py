@@ -234,3 +234,78 @@ def _union(parts: list[DataFrame]) -> DataFrame:
     for p in parts[1:]:
         out = out.unionByName(p)
     return out
+
+
+def _sql_union(parts: list[str]) -> str:
+    return "\nUNION ALL ".join(parts)
+
+
+def _pk(t: str) -> str:
+    return PRIMARY_KEYS[t]
+
+
+CHECK_NOT_NULL_SQL = "SELECT DISTINCT * FROM (" + _sql_union([
+    f"SELECT '{t}' AS table_name, '{c}' AS column_name, CAST({_pk(t)} AS VARCHAR) AS row_key "
+    f"FROM {t} WHERE {c} IS NULL"
+    for t in STORED_TABLES for c in required_columns(t)]) + ")"
+
+CHECK_TYPE_DOMAIN_SQL = "SELECT DISTINCT * FROM (" + _sql_union(
+    [f"SELECT '{t}' AS table_name, '{c}' AS column_name, CAST({_pk(t)} AS VARCHAR) AS row_key "
+     f"FROM {t} WHERE length({c}) > {n}" for t, cols in TEXT_LIMITS.items() for c, n in cols.items()]
+    + [f"SELECT 'lap', '{c}', CAST(id_lap AS VARCHAR) FROM lap WHERE {c} NOT BETWEEN 0 AND 255"
+       for c in BYTE_COLUMNS["lap"]]
+    + [f"SELECT 'lap', '{c}', CAST(id_lap AS VARCHAR) FROM lap WHERE {c} NOT BETWEEN 0 AND 86399999"
+       for c in DURATION_COLUMNS["lap"]]) + ")"
+
+CHECK_PRIMARY_KEY_SQL = _sql_union([
+    f"SELECT '{t}' AS table_name, CAST({_pk(t)} AS VARCHAR) AS row_key, count(*) AS row_count "
+    f"FROM {t} GROUP BY {_pk(t)} HAVING {_pk(t)} IS NULL OR count(*) > 1"
+    for t in STORED_TABLES])
+
+CHECK_UNIQUE_SQL = _sql_union(
+    [f"SELECT '{t}' AS table_name, '{c}' AS key_name, CAST({_pk(t)} AS VARCHAR) AS row_key, "
+     f"lower(rtrim({c})) AS group_key, count(*) OVER (PARTITION BY lower(rtrim({c}))) AS group_size "
+     f"FROM {t} WHERE {c} IS NOT NULL QUALIFY group_size > 1"
+     for t, cols in UNIQUE_NAMES.items() for c in cols]
+    + ["SELECT 'lap', 'id_driver,id_track,id_car,date_time', CAST(id_lap AS VARCHAR), "
+       "concat_ws('|', id_driver, id_track, id_car, strftime(date_time, '%Y-%m-%d %H:%M:%S.%f')) AS g, "
+       "count(*) OVER (PARTITION BY id_driver, id_track, id_car, date_time) AS n FROM lap "
+       "WHERE id_driver IS NOT NULL AND id_track IS NOT NULL AND id_car IS NOT NULL "
+       "AND date_time IS NOT NULL QUALIFY n > 1"])
+
+CHECK_FOREIGN_KEYS_SQL = _sql_union([
+    f"SELECT '{child}' AS table_name, '{col}' AS column_name, CAST({_pk(child)} AS VARCHAR) AS row_key, "
+    f"{col} AS missing_id FROM {child} WHERE {col} IS NOT NULL AND {col} NOT IN "
+    f"(SELECT {_pk(parent)} FROM {parent} WHERE {_pk(parent)} IS NOT NULL)"
+    for child, col, parent in FOREIGN_KEYS])
+
+CHECK_VALUE_RULES_SQL = """SELECT DISTINCT * FROM (
+SELECT 'track' AS table_name, 'track_length' AS rule_name, CAST(id_track AS VARCHAR) AS row_key,
+       CAST(track_length AS VARCHAR) AS value FROM track WHERE track_length <= 0
+UNION ALL SELECT 'engine', 'bhp', CAST(id_engine AS VARCHAR), CAST(bhp AS VARCHAR) FROM engine WHERE bhp <= 0
+UNION ALL SELECT 'engine', 'displacement', CAST(id_engine AS VARCHAR), CAST(displacement AS VARCHAR)
+  FROM engine WHERE displacement <= 0
+UNION ALL SELECT 'car', 'curb_weight', CAST(id_car AS VARCHAR), CAST(curb_weight AS VARCHAR) FROM car WHERE curb_weight <= 0
+UNION ALL SELECT 'car', 'drivetrain', CAST(id_car AS VARCHAR), drivetrain FROM car
+  WHERE upper(rtrim(drivetrain)) NOT IN ('RWD', 'FWD', 'AWD')
+UNION ALL SELECT 'lap', 'abs_setting', CAST(id_lap AS VARCHAR), CAST(abs_setting AS VARCHAR) FROM lap WHERE abs_setting <= 0
+UNION ALL SELECT 'lap', 'traction_control_setting', CAST(id_lap AS VARCHAR), CAST(traction_control_setting AS VARCHAR)
+  FROM lap WHERE traction_control_setting <= 0
+UNION ALL SELECT 'lap', 'lap_info', CAST(id_lap AS VARCHAR), lap_info FROM lap
+  WHERE upper(rtrim(lap_info)) NOT IN ('DNF', 'RET', 'DSQ', 'PIT', 'Q1', 'Q2', 'Q3'))
+"""
+
+INTEGRITY_AUDIT_SQL = f"""SELECT DISTINCT * FROM (
+SELECT table_name, 'not_null:' || column_name AS rule, row_key FROM ({CHECK_NOT_NULL_SQL})
+UNION ALL SELECT table_name, 'primary_key', row_key FROM ({CHECK_PRIMARY_KEY_SQL})
+UNION ALL SELECT table_name, CASE WHEN table_name = 'lap' THEN 'unique:lap' ELSE 'unique:' || key_name END,
+                 row_key FROM ({CHECK_UNIQUE_SQL})
+UNION ALL SELECT table_name, 'foreign_key:' || column_name, row_key FROM ({CHECK_FOREIGN_KEYS_SQL})
+UNION ALL SELECT table_name, 'check:' || rule_name, row_key FROM ({CHECK_VALUE_RULES_SQL})
+UNION ALL SELECT table_name, 'length:' || column_name, row_key FROM ({CHECK_TYPE_DOMAIN_SQL})
+  WHERE column_name NOT IN ('laptime_ms', 'split1_ms', 'split2_ms', 'split3_ms', 'abs_setting',
+                            'traction_control_setting')
+UNION ALL SELECT 'lap', 'length:abs_setting', CAST(id_lap AS VARCHAR) FROM lap WHERE abs_setting > 255
+UNION ALL SELECT 'lap', 'length:traction_control_setting', CAST(id_lap AS VARCHAR) FROM lap
+  WHERE traction_control_setting > 255)
+"""

@@ -6,7 +6,7 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 
-from pitwall.operators import analytics, leaderboards, usage
+from pitwall.operators import analytics, leaderboards, sessions, usage
 from pitwall.sources.tables import load_tables
 from pitwall.sources.sinks import replace_table
 from pitwall.session import new_run_dir
@@ -194,3 +194,28 @@ def feed_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:
 def late_laps(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Feed rows that arrived more than an hour late."""
     return usage.late_laps(load_tables(spark, tables_dir).lap_feed)
+
+
+def consecutive_lap_gaps(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Gap to the same driver's previous lap."""
+    return sessions.consecutive_lap_gaps(load_tables(spark, tables_dir).lap)
+
+
+def driver_sessions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Driver sessions split at 30-minute gaps."""
+    return sessions.driver_sessions(load_tables(spark, tables_dir).lap)
+
+
+def stint_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Stints per driver, track and car."""
+    return sessions.stint_summary(load_tables(spark, tables_dir).lap)
+
+
+def driver_form_rolling(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Rolling five-lap mean of valid laps."""
+    return sessions.driver_form_rolling(load_tables(spark, tables_dir).lap)
+
+
+def track_record_progression(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Laps that set a new track record."""
+    return sessions.track_record_progression(load_tables(spark, tables_dir).lap)
