@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from pitwall.operators import integrity
 from pitwall.session import new_run_dir
+from pitwall.sources.profile import profile_tables
 from pitwall.sources.sinks import replace_table
 from pitwall.sources.tables import load_tables
 
@@ -45,3 +46,8 @@ def integrity_audit(spark: SparkSession, tables_dir: str, out_dir: str | None =
     audit = integrity.integrity_audit(load_tables(spark, tables_dir).__getitem__)
     target = f"{out_dir or new_run_dir(spark, 'integrity_audit')}/violations"
     return replace_table(spark, audit, target)
+
+
+def table_load(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Read all twelve tables under declared schemas and profile their columns."""
+    return profile_tables(spark, tables_dir)

@@ -67,3 +67,21 @@ def checkpoint_root(spark: SparkSession) -> str:
 def new_run_dir(spark: SparkSession, job: str) -> str:
     """A fresh folder for one run of ``job`` under the shared checkpoint root."""
     return os.path.join(checkpoint_root(spark), "pitwall", job, uuid.uuid4().hex)
+
+
+def ship_library(spark: SparkSession) -> None:
+    """Make ``pitwall`` importable by Python workers of a local session.
+
+    Jobs that run pandas code on executors need the package there.  On a
+    cluster it is deployed with the job (``--py-files`` or the image); a local
+    session gets a zip of the package added with ``addPyFile``, once.
+    """
+    sc = spark.sparkContext
+    if not sc.master.startswith("local") or getattr(sc, "_pitwall_shipped", False):
+        return
+    import shutil
+    package_dir = os.path.dirname(os.path.abspath(__file__))
+    archive = shutil.make_archive(os.path.join(tempfile.mkdtemp(prefix="pitwall-lib-"), "pitwall"), "zip",
+                                  root_dir=os.path.dirname(package_dir), base_dir="pitwall")
+    sc.addPyFile(archive)
+    sc._pitwall_shipped = True
