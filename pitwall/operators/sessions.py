@@ -18,7 +18,11 @@ from pitwall.functions.text import status_key
 from pitwall.operators.sequence import prior_aggregate, prior_last_k, previous_row, running_count
 
 ORDER = ["date_time", "id_lap"]
-SESSION_GAP = F.expr("INTERVAL 30 MINUTES")
+
+
+def session_gap() -> F.Column:
+    """Longest pause within a session or stint: 30 minutes."""
+    return F.expr("INTERVAL 30 MINUTES")
 
 
 def _day() -> F.Column:
@@ -36,7 +40,7 @@ def consecutive_lap_gaps(lap: DataFrame) -> DataFrame:
 def _split_at_gaps(laps: DataFrame, keys: list[str], out: str) -> DataFrame:
     """Number runs of laps per key; a run breaks after a gap over 30 minutes."""
     laps = previous_row(laps, keys, ORDER, _day(), [])
-    starts = F.col("_prev").isNull() | (F.col("date_time") > F.col("_prev.date_time") + SESSION_GAP)
+    starts = F.col("_prev").isNull() | (F.col("date_time") > F.col("_prev.date_time") + session_gap())
     return running_count(laps, keys, ORDER, _day(), starts, out).drop("_prev")
 
 

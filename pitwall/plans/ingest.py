@@ -14,7 +14,6 @@ from pyspark.sql import functions as F
 from pitwall.operators import ingest
 from pitwall.operators.identity import high_water_mark
 from pitwall.session import new_run_dir
-from pitwall.sources.schemas import SCHEMAS
 from pitwall.sources.sinks import append_table, replace_table
 from pitwall.sources.tables import load_tables
 
@@ -83,25 +82,30 @@ def incremental_lap_batches(spark: SparkSession, tables_dir: str,
 
     Each round checks its rows against the stored laps plus every lap accepted
     in earlier rounds, appends its accepted laps before the next round starts
-    and continues the ids where the previous round stopped.
+    and continues the ids where the previous round stopped.  The row-local
+    checks and the collisions with stored laps do not depend on the rounds,
+    so they run once over the whole feed before the first round.
     """
     t = load_tables(spark, tables_dir)
     run = out_dir or new_run_dir(spark, "incremental_lap_batches")
-    feed = t.lap_feed.withColumn("_round", F.to_date("received_at"))
-    rounds = [r[0] for r in feed.select("_round").distinct().orderBy("_round").collect()]
+    screened = ingest.screen_feed(t.lap_feed, t.driver, t.track, t.car) \
+        .withColumn("round", F.to_date("received_at"))
+    screened = replace_table(spark, screened, f"{run}/screened")
+    collisions = replace_table(spark, ingest.stored_collisions(screened, t.lap), f"{run}/stored_collisions")
+    rounds = [r[0] for r in screened.select("round").distinct().orderBy("round").collect()]
     last_id = high_water_mark(t.lap, "id_lap")
-    lap_schema = SCHEMAS["lap"]
-    stored = t.lap
+    key = ["id_driver", "id_track", "id_car", "date_time"]
+    taken = collisions
     for day in rounds:
-        todays = feed.where(F.col("_round") == F.lit(day)).drop("_round")
-        result = ingest.ingest_feed(todays, stored, t.driver, t.track, t.car, last_id)
+        todays = screened.where(F.col("round") == F.lit(day)).drop("round")
+        result = ingest.number_accepted(ingest.settle_duplicates(todays, taken), last_id)
         result = replace_table(spark, result.withColumn("round", F.lit(day)),
                                f"{run}/result/round={day.isoformat()}")
         appended = append_table(spark, ingest.accepted_laps(result), f"{run}/lap")
         replace_table(spark, ingest.rejected_rows(result), f"{run}/rejected/round={day.isoformat()}")
         replace_table(spark, ingest.invalidation_log(result), f"{run}/invalidation_log/round={day.isoformat()}")
-        last_id = max(last_id, high_water_mark(appended, "id_lap"))
-        stored = t.lap.unionByName(spark.read.schema(lap_schema).parquet(f"{run}/lap"))
+        last_id = max(last_id, high_water_mark(result, "id_lap"))
+        taken = collisions.unionByName(appended.select(*key))
     out = spark.read.parquet(f"{run}/result")
     return out.select(F.col("round").cast("date").alias("round"), "outcome", "reason", "id_lap", "batch_id",
                       "received_at", "id_driver", "id_track", "id_car", "date_time", "lap_info")

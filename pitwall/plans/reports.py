@@ -6,7 +6,8 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 
-from pitwall.operators import analytics, leaderboards, sessions, usage
+from pitwall.functions.sql_functions import register_sql_functions
+from pitwall.operators import analytics, leaderboards, model, sessions, usage
 from pitwall.sources.tables import load_tables
 from pitwall.sources.sinks import replace_table
 from pitwall.session import new_run_dir
@@ -219,3 +220,32 @@ def driver_form_rolling(spark: SparkSession, tables_dir: str) -> DataFrame:
 def track_record_progression(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Laps that set a new track record."""
     return sessions.track_record_progression(load_tables(spark, tables_dir).lap)
+
+
+def sql_functions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """March 2025 race lengths per driver and track, computed through the SQL
+    functions, with each track's RWD share and the number of V8 turbo RWD
+    3000 cars, all from one SQL query over the tables."""
+    register_sql_functions(spark, load_tables(spark, tables_dir))
+    return spark.sql(SQL_FUNCTIONS_REPORT)
+
+
+SQL_FUNCTIONS_REPORT = """
+WITH pairs AS (
+  SELECT DISTINCT l.id_driver, l.id_track, t.track_name FROM lap l JOIN track t ON l.id_track = t.id_track
+  WHERE l.date_time BETWEEN TIMESTAMP_NTZ '2025-03-01 00:00:00' AND TIMESTAMP_NTZ '2025-03-31 23:59:59')
+SELECT p.id_driver, p.id_track, p.track_name,
+       race_length_ms(p.id_driver, TIMESTAMP_NTZ '2025-03-01 00:00:00', TIMESTAMP_NTZ '2025-03-31 23:59:59',
+                      p.track_name) AS length_ms,
+       race_length(p.id_driver, TIMESTAMP_NTZ '2025-03-01 00:00:00', TIMESTAMP_NTZ '2025-03-31 23:59:59',
+                   p.track_name) AS length_clock,
+       percentage_drivetrain_on_track(p.id_track, 'RWD') AS rwd_percentage,
+       (SELECT count(*) FROM filter_cars('V8', true, 'RWD', 3000)) AS matching_cars
+FROM pairs p
+"""
+
+
+def laptime_model(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Lap time predictions for every valid lap, with held-out laps marked."""
+    t = load_tables(spark, tables_dir)
+    return model.laptime_model(t.lap, t.car, t.engine, t.track)
