@@ -42,17 +42,21 @@ def clock_is_valid(text: Column | str) -> Column:
     return _col(text).rlike(CLOCK_PATTERN)
 
 
-def parse_clock(text: Column | str) -> Column:
-    """Milliseconds of valid clock text; NULL for NULL or malformed text."""
+def clock_ms(text: Column | str) -> Column:
+    """Milliseconds of clock text already known to be valid.
+
+    A valid clock has fixed positions: hours, minutes and seconds at 1, 4
+    and 7, and the fraction from 10, of which the first three digits count.
+    """
     t = _col(text)
+    fraction = F.substring(F.rpad(F.substring(t, 10, 3), 3, "0"), 1, 3)
+    return (F.substring(t, 1, 2).cast("long") * 3_600_000 + F.substring(t, 4, 2).cast("long") * 60_000
+            + F.substring(t, 7, 2).cast("long") * 1000 + fraction.cast("long"))
 
-    def part(i: int) -> Column:
-        return F.regexp_extract(t, CLOCK_PATTERN, i)
 
-    fraction = F.substring(F.rpad(part(5), 3, "0"), 1, 3)
-    value = (part(1).cast("long") * 3_600_000 + part(2).cast("long") * 60_000
-             + part(3).cast("long") * 1000 + fraction.cast("long"))
-    return F.when(clock_is_valid(t), value)
+def parse_clock(text: Column | str) -> Column:
+    """Milliseconds of valid clock text; NULL for NULL or malformed text."""
+    return F.when(clock_is_valid(text), clock_ms(text))
 
 
 def epoch_micros(ts: Column | str) -> Column:
