@@ -9,7 +9,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from pitwall.functions.clock import clock_text, ms_between
@@ -88,16 +88,18 @@ def drivetrain_share(lap: DataFrame, car: DataFrame) -> DataFrame:
     """Share of each track's laps per drivetrain, as a percentage.
 
     Every track with laps gets a row for RWD, FWD and AWD, plus one for each
-    other drivetrain value (NULL included) it has laps with.
+    other drivetrain value (NULL included) it has laps with.  The laps are
+    scanned once: the per-track totals and the zero rows come from one small
+    array per track of its drivetrain counts.
     """
     per_dt = (_lap_drivetrains(lap, car, "id_track")
               .groupBy("id_track", "drivetrain").agg(F.sum("laps").alias("laps")))
-    totals = per_dt.groupBy("id_track").agg(F.sum("laps").alias("total"))
-    standard = totals.select("id_track", F.explode(F.array(*[F.lit(d) for d in ALLOWED_DRIVETRAINS]))
-                             .alias("drivetrain"), F.lit(0).cast("long").alias("laps"))
-    rows = (per_dt.unionByName(standard)
-                  .groupBy("id_track", "drivetrain").agg(F.sum("laps").alias("laps"))
-                  .join(totals, "id_track"))
+    per_track = per_dt.groupBy("id_track").agg(F.collect_list(F.struct("drivetrain", "laps")).alias("_dts"))
+    standard = F.array(*[F.lit(d) for d in ALLOWED_DRIVETRAINS])
+    missing = F.filter(standard, lambda d: ~F.exists("_dts", lambda x: x["drivetrain"].eqNullSafe(d)))
+    zeros = F.transform(missing, lambda d: F.struct(d.alias("drivetrain"), F.lit(0).cast("long").alias("laps")))
+    total = F.aggregate("_dts", F.lit(0).cast("long"), lambda acc, x: acc + x["laps"])
+    rows = per_track.select("id_track", total.alias("total"), F.inline(F.concat("_dts", zeros)))
     return rows.withColumn("percentage", hundredths_share(F.col("laps"), F.col("total")))
 
 
@@ -106,8 +108,9 @@ def drivetrain_share_monthly(lap: DataFrame, car: DataFrame) -> DataFrame:
     month = F.trunc(F.col("date_time").cast("date"), "month").alias("month")
     per_dt = (_lap_drivetrains(lap, car, "id_track", month)
               .groupBy("id_track", "month", "drivetrain").agg(F.sum("laps").alias("laps")))
-    totals = per_dt.groupBy("id_track", "month").agg(F.sum("laps").alias("total"))
-    return (per_dt.join(totals, ["id_track", "month"])
+    # A window over the aggregated rows: a few per track and month.
+    total = F.sum("laps").over(Window.partitionBy("id_track", "month"))
+    return (per_dt.withColumn("total", total)
                   .withColumn("percentage", hundredths_share(F.col("laps"), F.col("total"))))
 
 

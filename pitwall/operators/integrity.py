@@ -203,30 +203,37 @@ def check_value_rules(get: TableGetter, tables=("track", "engine", "car", "lap")
         .select("table_name", "rule_name", "row_key", "value").distinct()
 
 
+def _row_rules(table: str) -> dict[str, Column]:
+    """Every row-level audit rule of ``table``, named as in the audit."""
+    tests = {f"not_null:{c}": F.col(c).isNull() for c in required_columns(table)}
+    for c, rule in VALUE_RULES.get(table, {}).items():
+        tests[f"check:{c}"] = F.coalesce(~rule(c), F.lit(False))
+    for c, limit in TEXT_LIMITS.get(table, {}).items():
+        tests[f"length:{c}"] = F.coalesce(F.length(c) > limit, F.lit(False))
+    for c in BYTE_COLUMNS.get(table, ()):
+        tests[f"length:{c}"] = F.coalesce(F.col(c) > 255, F.lit(False))
+    return tests
+
+
 def integrity_audit(get: TableGetter) -> DataFrame:
     """Every violation of keys, uniqueness, references, required columns,
-    lengths and value rules, once per (table_name, rule, row_key)."""
-    parts = [
-        check_not_null(get).select("table_name", F.concat(F.lit("not_null:"), "column_name"), "row_key"),
-        check_primary_key(get).select("table_name", F.lit("primary_key"), "row_key"),
+    lengths and value rules, once per (table_name, rule, row_key).
+
+    Row-level rules run in one pass per table; keys, uniqueness and
+    references go through their aggregates.
+    """
+    parts = [_explode_failures(get(t), t, _row_rules(t)).select("table_name", F.col("name").alias("rule"),
+                                                                "row_key")
+             for t in STORED_TABLES]
+    parts += [
+        check_primary_key(get).select("table_name", F.lit("primary_key").alias("rule"), "row_key"),
         check_unique(get).select("table_name", F.concat(
             F.lit("unique:"), F.when(F.col("table_name") == "lap", F.lit("lap"))
-                                .otherwise(F.col("key_name"))), "row_key"),
-        check_foreign_keys(get).select("table_name", F.concat(F.lit("foreign_key:"), "column_name"),
+                                .otherwise(F.col("key_name"))).alias("rule"), "row_key"),
+        check_foreign_keys(get).select("table_name", F.concat(F.lit("foreign_key:"), "column_name").alias("rule"),
                                        "row_key"),
-        check_value_rules(get).select("table_name", F.concat(F.lit("check:"), "rule_name"), "row_key"),
     ]
-    lengths = []
-    for t in STORED_TABLES:
-        tests = {c: F.coalesce(F.length(c) > limit, F.lit(False))
-                 for c, limit in TEXT_LIMITS.get(t, {}).items()}
-        for c in BYTE_COLUMNS.get(t, ()):
-            tests[c] = F.coalesce(F.col(c) > 255, F.lit(False))
-        if tests:
-            lengths.append(_explode_failures(get(t), t, tests))
-    parts.append(_union(lengths).select("table_name", F.concat(F.lit("length:"), "name"), "row_key"))
-    named = [p.toDF("table_name", "rule", "row_key") for p in parts]
-    return _union(named).distinct()
+    return _union(parts).distinct()
 
 
 def _union(parts: list[DataFrame]) -> DataFrame:

@@ -57,11 +57,9 @@ def theoretical_best_lap(lap: DataFrame) -> DataFrame:
 def track_driver_standings(lap: DataFrame, driver: DataFrame) -> DataFrame:
     """Drivers ranked on each track by their personal best valid lap."""
     bests = valid_laps(lap).groupBy("id_track", "id_driver").agg(F.min("laptime_ms").alias("best_ms"))
-    ranked = rank_by_value(bests, ["id_track"], "best_ms", "position")
-    leader = bests.groupBy("id_track").agg(F.min("best_ms").alias("_leader"))
+    ranked = rank_by_value(bests, ["id_track"], "best_ms", "position", best="_leader")
     names = driver.groupBy("id_driver").agg(F.min("driver_name").alias("driver_name"))
-    return (ranked.join(leader, "id_track")
-                  .withColumn("gap_to_leader_ms", F.col("best_ms") - F.col("_leader"))
+    return (ranked.withColumn("gap_to_leader_ms", F.col("best_ms") - F.col("_leader"))
                   .join(names, "id_driver", "left")
                   .select("id_track", "id_driver", "best_ms", "position", "gap_to_leader_ms",
                           "driver_name"))

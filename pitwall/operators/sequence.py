@@ -101,18 +101,20 @@ def prior_last_k(df: DataFrame, keys: Sequence[str], order: Sequence[str], bucke
 
 
 def rank_by_value(df: DataFrame, keys: Sequence[str], value: str, out: str,
-                  max_rank: int | None = None) -> DataFrame:
+                  max_rank: int | None = None, best: str | None = None) -> DataFrame:
     """Add ``out`` = 1 + number of rows of the same keys with a smaller value.
 
     Ties share a rank.  Rows with a NULL value get no rank and are dropped.
     With ``max_rank`` only rows ranked at most that are returned, and only the
-    few qualifying values are joined back.
+    few qualifying values are joined back.  With ``best`` the smallest value
+    of the keys is added under that name.
     """
     keys = list(keys)
     counts = df.where(F.col(value).isNotNull()).groupBy(*keys, value).agg(F.count("*").alias("_n"))
+    extra = [F.min(value).over(Window.partitionBy(*keys)).alias(best)] if best else []
     ranked = counts.select(*keys, value, (F.coalesce(F.sum("_n").over(
         Window.partitionBy(*keys).orderBy(value)
-              .rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)) + 1).cast("int").alias(out))
+              .rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)) + 1).cast("int").alias(out), *extra)
     if max_rank is not None:
         ranked = ranked.where(F.col(out) <= max_rank)
     return df.join(ranked, [*keys, value], "inner")

@@ -91,7 +91,8 @@ def incremental_lap_batches(spark: SparkSession, tables_dir: str,
     screened = ingest.screen_feed(t.lap_feed, t.driver, t.track, t.car) \
         .withColumn("round", F.to_date("received_at"))
     screened = replace_table(spark, screened, f"{run}/screened")
-    collisions = replace_table(spark, ingest.stored_collisions(screened, t.lap), f"{run}/stored_collisions")
+    collisions = replace_table(spark, ingest.stored_collisions(screened, t.lap, span_from=t.lap_feed),
+                               f"{run}/stored_collisions")
     rounds = [r[0] for r in screened.select("round").distinct().orderBy("round").collect()]
     last_id = high_water_mark(t.lap, "id_lap")
     key = ["id_driver", "id_track", "id_car", "date_time"]
