@@ -43,6 +43,11 @@ def assign_ids(df: DataFrame, order: Sequence[Column], last_id: Column | int, ou
                   .drop("_part", "_row", "_first", "_offset"))
 
 
+def partitions_for(rows: int, rows_per_partition: int = 2_000_000) -> int:
+    """Range partitions for numbering ``rows`` rows."""
+    return max(1, -(-rows // rows_per_partition))
+
+
 def high_water_mark(df: DataFrame, id_col: str) -> int:
     """Largest id in use (0 for an empty table)."""
     value = df.agg(F.max(id_col)).head()[0]

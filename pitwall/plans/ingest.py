@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pitwall.operators import ingest
-from pitwall.operators.identity import high_water_mark
+from pitwall.operators.identity import high_water_mark, partitions_for
 from pitwall.session import new_run_dir
 from pitwall.sources.sinks import append_table, replace_table
 from pitwall.sources.tables import load_tables
@@ -93,13 +93,17 @@ def incremental_lap_batches(spark: SparkSession, tables_dir: str,
     screened = replace_table(spark, screened, f"{run}/screened")
     collisions = replace_table(spark, ingest.stored_collisions(screened, t.lap, span_from=t.lap_feed),
                                f"{run}/stored_collisions")
-    rounds = [r[0] for r in screened.select("round").distinct().orderBy("round").collect()]
+    # One row per arrival day: the rounds and their sizes.
+    sizes = {r["round"]: r["rows"] for r in
+             screened.groupBy("round").agg(F.count("*").alias("rows")).orderBy("round").collect()}
+    rounds = sorted(sizes)
     last_id = high_water_mark(t.lap, "id_lap")
     key = ["id_driver", "id_track", "id_car", "date_time"]
     taken = collisions
     for day in rounds:
         todays = screened.where(F.col("round") == F.lit(day)).drop("round")
-        result = ingest.number_accepted(ingest.settle_duplicates(todays, taken), last_id)
+        result = ingest.number_accepted(ingest.settle_duplicates(todays, taken), last_id,
+                                        partitions=partitions_for(sizes[day]))
         result = replace_table(spark, result.withColumn("round", F.lit(day)),
                                f"{run}/result/round={day.isoformat()}")
         appended = append_table(spark, ingest.accepted_laps(result), f"{run}/lap")
