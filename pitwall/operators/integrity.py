@@ -155,23 +155,25 @@ def check_unique(get: TableGetter, tables=STORED_TABLES) -> DataFrame:
     for t in tables:
         df = get(t)
         if t == "lap":
+            # Group on the raw key columns; text keys are built only for repeats.
+            key = list(LAP_NATURAL_KEY)
             complete = F.lit(True)
-            for c in LAP_NATURAL_KEY:
+            for c in key:
                 complete = complete & F.col(c).isNotNull()
-            keyed = [(",".join(LAP_NATURAL_KEY),
-                      df.where(complete).select(_row_key(t).alias("row_key"),
-                                                _lap_group_key().alias("group_key")))]
-        elif t in UNIQUE_NAMES:
-            keyed = [(c, df.select(_row_key(t).alias("row_key"), name_key(c).alias("group_key"))
-                           .where(F.col("group_key").isNotNull()))
-                     for c in UNIQUE_NAMES[t]]
-        else:
-            keyed = []
-        for key_name, rows in keyed:
+            rows = df.where(complete).select(_row_key(t).alias("row_key"), *key)
+            sizes = (rows.groupBy(*key).agg(F.count("*").alias("group_size"))
+                         .where(F.col("group_size") > 1))
+            parts.append(rows.join(sizes, key).select(
+                F.lit(t).alias("table_name"), F.lit(",".join(key)).alias("key_name"), "row_key",
+                _lap_group_key().alias("group_key"), "group_size"))
+            continue
+        for c in UNIQUE_NAMES.get(t, ()):
+            rows = (df.select(_row_key(t).alias("row_key"), name_key(c).alias("group_key"))
+                      .where(F.col("group_key").isNotNull()))
             sizes = (rows.groupBy("group_key").agg(F.count("*").alias("group_size"))
                          .where(F.col("group_size") > 1))
             parts.append(rows.join(sizes, "group_key").select(
-                F.lit(t).alias("table_name"), F.lit(key_name).alias("key_name"),
+                F.lit(t).alias("table_name"), F.lit(c).alias("key_name"),
                 "row_key", "group_key", "group_size"))
     return _union(parts)
 

@@ -11,8 +11,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from pitwall.functions.clock import clock_text
 from pitwall.functions.laps import is_valid_lap, split_check_fails
-from pitwall.functions.sqltext import valid_lap_sql
+from pitwall.functions.sqltext import clock_sql, valid_lap_sql
 from pitwall.functions.text import ALLOWED_STATUSES, status_key
 from pitwall.operators.sequence import rank_by_value
 
@@ -74,6 +75,20 @@ def track_day_leaders(lap: DataFrame) -> DataFrame:
                 .select("id_track", "day", "id_lap", "id_driver", "id_car", "date_time", "best_ms"))
 
 
+def gap_to_leader(lap: DataFrame) -> DataFrame:
+    """Every valid lap's gap to the fastest valid lap of its track and day.
+
+    The day's best is an aggregate per (track, day), one row each, joined
+    back to the laps; a busy track never lands in one window.
+    """
+    laps = valid_laps(lap).withColumn("day", F.to_date("date_time"))
+    bests = laps.groupBy("id_track", "day").agg(F.min("laptime_ms").alias("best_ms"))
+    gap = F.col("laptime_ms") - F.col("best_ms")
+    return laps.join(bests, ["id_track", "day"]).select(
+        "id_lap", "id_track", "day", "id_driver", "laptime_ms", "best_ms", gap.alias("gap_ms"),
+        clock_text(gap).alias("gap_clock"))
+
+
 def sector_leaders(lap: DataFrame) -> DataFrame:
     """Per track and sector, the best split and every driver holding it."""
     sectors = valid_laps(lap).select(
@@ -204,6 +219,14 @@ SELECT v.id_track, v.day, v.id_lap, v.id_driver, v.id_car, v.date_time, b.best_m
 FROM v JOIN b ON v.id_track = b.id_track AND v.day = b.day AND v.laptime_ms = b.best_ms
 """
 
+GAP_TO_LEADER_SQL = f"""
+WITH v AS (SELECT *, CAST(date_time AS DATE) AS day FROM lap WHERE {_VALID})
+SELECT id_lap, id_track, day, id_driver, laptime_ms, min(laptime_ms) OVER w AS best_ms,
+       laptime_ms - min(laptime_ms) OVER w AS gap_ms,
+       {clock_sql('laptime_ms - min(laptime_ms) OVER w')} AS gap_clock
+FROM v WINDOW w AS (PARTITION BY id_track, day)
+"""
+
 SECTOR_LEADERS_SQL = f"""
 WITH v AS (SELECT id_track, id_driver, id_lap, date_time, 1 AS sector, split1_ms AS s FROM lap WHERE {_VALID}
            UNION ALL SELECT id_track, id_driver, id_lap, date_time, 2, split2_ms FROM lap WHERE {_VALID}

@@ -10,9 +10,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from pitwall.functions.clock import ms_between
+from pitwall.functions.clock import clock_text, epoch_micros, ms_between
 from pitwall.functions.sqltext import clock_sql
-from pitwall.functions.clock import clock_text
 from pitwall.sources.schemas import LAP_NATURAL_KEY
 
 
@@ -151,8 +150,8 @@ def feed_duplicates(lap_feed: DataFrame, lap: DataFrame) -> DataFrame:
 
 
 def late_laps(lap_feed: DataFrame, threshold_ms: int = 3_600_000) -> DataFrame:
-    """Feed rows received more than an hour after the lap was driven."""
-    late = lap_feed.where(F.col("received_at") > F.col("date_time") + F.expr("INTERVAL 1 HOUR"))
+    """Feed rows received more than ``threshold_ms`` (an hour) after the lap was driven."""
+    late = lap_feed.where(epoch_micros("received_at") - epoch_micros("date_time") > threshold_ms * 1000)
     return late.select("batch_id", "id_driver", "id_track", "id_car", "date_time", "received_at",
                        ms_between("received_at", "date_time").alias("lateness_ms"))
 

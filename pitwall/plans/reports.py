@@ -91,6 +91,11 @@ def track_day_leaders(spark: SparkSession, tables_dir: str) -> DataFrame:
     return leaderboards.track_day_leaders(load_tables(spark, tables_dir).lap)
 
 
+def gap_to_leader(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Gap of every valid lap to its track's fastest valid lap of the day."""
+    return leaderboards.gap_to_leader(load_tables(spark, tables_dir).lap)
+
+
 def sector_leaders(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Best split per track and sector and the drivers holding it."""
     return leaderboards.sector_leaders(load_tables(spark, tables_dir).lap)
