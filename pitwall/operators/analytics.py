@@ -32,12 +32,18 @@ def race_length(lap: DataFrame, track: DataFrame, requests: DataFrame) -> DataFr
     req = (requests.withColumn("_track_key", name_key("track_name"))
                    .join(tracks, "_track_key", "left"))
     keys = ["id_driver", "track_name", "start", "end"]
-    laps = lap.select(F.col("id_driver").alias("_d"), F.col("id_track").alias("_t"),
-                      "date_time", "laptime_ms")
-    matched = (req.select(*keys, "id_track").distinct()
-                  .join(laps, (F.col("id_driver") == F.col("_d")) & (F.col("id_track") == F.col("_t"))
-                        & F.col("date_time").between(F.col("start"), F.col("end")), "inner")
-                  .groupBy(*keys).agg(F.count("*").alias("_laps"), F.sum("laptime_ms").alias("_sum")))
+    # Each request is expanded to the days it spans, so a lap meets only the
+    # requests covering its day: a busy driver's laps spread over one join
+    # key per day instead of facing every request of the driver and track.
+    spans = (req.select(*keys, "id_track").distinct().where(F.col("start") <= F.col("end"))
+                .select(*keys, "id_track", F.explode(F.sequence(F.to_date("start"), F.to_date("end")))
+                        .alias("_day")))
+    laps = lap.select(F.col("id_driver").alias("_d"), F.col("id_track").alias("_t"), "date_time", "laptime_ms",
+                      F.to_date("date_time").alias("_lap_day"))
+    matched = (spans.join(laps, (F.col("id_driver") == F.col("_d")) & (F.col("id_track") == F.col("_t"))
+                          & (F.col("_day") == F.col("_lap_day"))
+                          & F.col("date_time").between(F.col("start"), F.col("end")), "inner")
+                    .groupBy(*keys).agg(F.count("*").alias("_laps"), F.sum("laptime_ms").alias("_sum")))
     out = requests.join(matched, keys, "left")
     length = F.when(F.col("_laps") > 0, F.col("_sum"))
     return (out.withColumn("length_ms", length.cast("long"))
@@ -45,6 +51,23 @@ def race_length(lap: DataFrame, track: DataFrame, requests: DataFrame) -> DataFr
                .drop("_laps", "_sum"))
 
 
+def race_length_monthly(lap: DataFrame, track: DataFrame) -> DataFrame:
+    """Race length of every driver on every track in every month they drove it.
+
+    One request per (driver, track name, calendar month) is derived from the
+    laps and answered by ``race_length`` in a single job.
+    """
+    month = F.trunc(F.to_date("date_time"), "month")
+    pairs = (lap.select("id_driver", "id_track", month.alias("month")).distinct()
+                .join(F.broadcast(track.select("id_track", "track_name")), "id_track")
+                .select("id_driver", "track_name", "month").distinct())
+    requests = pairs.select(
+        "id_driver", "track_name", "month", F.col("month").cast("timestamp_ntz").alias("start"),
+        (F.add_months("month", 1).cast("timestamp_ntz") - F.expr("INTERVAL 1 MICROSECOND")).alias("end"))
+    return race_length(lap, track, requests).select("id_driver", "track_name", "month", "length_ms",
+                                                    "length_clock")
+
+
 def race_length_single(spark: SparkSession, lap: DataFrame, track: DataFrame, id_driver: int,
                        track_name: str, start: dt.datetime, end: dt.datetime) -> DataFrame:
     """``race_length`` for one call; the driver and range reach the Parquet scan."""
@@ -181,6 +204,16 @@ FROM (SELECT CAST(sum(l.laptime_ms) AS BIGINT) AS length_ms
         AND l.date_time BETWEEN TIMESTAMP '2025-03-01 00:00:00' AND TIMESTAMP '2025-03-31 23:59:59') s
 """
 
+RACE_LENGTH_MONTHLY_SQL = f"""
+WITH r AS (SELECT DISTINCT l.id_driver, t.track_name, CAST(date_trunc('month', l.date_time) AS DATE) AS month
+           FROM lap l JOIN track t ON l.id_track = t.id_track),
+s AS (SELECT l.id_driver, lower(rtrim(t.track_name)) AS k, CAST(date_trunc('month', l.date_time) AS DATE) AS month,
+             CAST(sum(l.laptime_ms) AS BIGINT) AS length_ms
+      FROM lap l JOIN track t ON l.id_track = t.id_track GROUP BY 1, 2, 3)
+SELECT r.id_driver, r.track_name, r.month, s.length_ms, {clock_sql('s.length_ms')} AS length_clock
+FROM r JOIN s ON r.id_driver = s.id_driver AND lower(rtrim(r.track_name)) = s.k AND r.month = s.month
+"""
+
 CAR_SEARCH_SQL = """
 SELECT c.id_car FROM car c JOIN engine e ON e.id_engine = c.id_engine
 WHERE lower(rtrim(e.engine_type)) = 'v8' AND e.turbo = true AND lower(rtrim(c.drivetrain)) = 'rwd'

@@ -23,6 +23,12 @@ def race_length(spark: SparkSession, tables_dir: str, id_driver: int = 1,
         .select("id_driver", "track_name", "start", "end", "length_ms", "length_clock")
 
 
+def race_length_monthly(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Race length of every driver on every track per calendar month."""
+    t = load_tables(spark, tables_dir)
+    return analytics.race_length_monthly(t.lap, t.track)
+
+
 def race_length_daily(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Daily lap count and total lap time per driver and track."""
     t = load_tables(spark, tables_dir)
