@@ -43,16 +43,20 @@ FUNCTION_DEFINITIONS = [
        RETURNS BIGINT RETURN {_EPOCH_MS.format(t='t1')} - {_EPOCH_MS.format(t='t2')}""",
     """CREATE OR REPLACE TEMPORARY FUNCTION calculate_diff(t1 TIMESTAMP_NTZ, t2 TIMESTAMP_NTZ)
        RETURNS STRING RETURN lap_clock(calculate_diff_ms(t1, t2))""",
+    # Both counts read laps per (track, drivetrain) from one derived table, so
+    # Catalyst turns the correlation into an equi-join on those two keys.
     """CREATE OR REPLACE TEMPORARY FUNCTION track_laps(p_track BIGINT) RETURNS BIGINT RETURN
-       (SELECT count(*) FROM lap l JOIN car c ON l.id_car = c.id_car WHERE l.id_track = p_track)""",
+       (SELECT coalesce(sum(x.n), 0) FROM (SELECT l.id_track, count(*) AS n FROM lap l
+          JOIN car c ON l.id_car = c.id_car GROUP BY l.id_track) x WHERE x.id_track = p_track)""",
     """CREATE OR REPLACE TEMPORARY FUNCTION track_drivetrain_laps(p_track BIGINT, p_drivetrain STRING)
        RETURNS BIGINT RETURN
-       (SELECT count(*) FROM lap l JOIN car c ON l.id_car = c.id_car
-        WHERE l.id_track = p_track AND upper(rtrim(c.drivetrain)) = upper(rtrim(p_drivetrain)))""",
+       (SELECT coalesce(sum(x.n), 0) FROM (SELECT l.id_track, upper(rtrim(c.drivetrain)) AS dt, count(*) AS n
+          FROM lap l JOIN car c ON l.id_car = c.id_car GROUP BY 1, 2) x
+        WHERE x.id_track = p_track AND x.dt = upper(rtrim(p_drivetrain)))""",
     """CREATE OR REPLACE TEMPORARY FUNCTION percentage_drivetrain_on_track(p_track BIGINT, p_drivetrain STRING)
        RETURNS DECIMAL(15, 2) RETURN
        CASE WHEN track_laps(p_track) = 0 THEN NULL ELSE
-         CAST(CAST((20000 * coalesce(track_drivetrain_laps(p_track, p_drivetrain), 0) + track_laps(p_track))
+         CAST(CAST((20000 * track_drivetrain_laps(p_track, p_drivetrain) + track_laps(p_track))
                    div (2 * track_laps(p_track)) AS DECIMAL(17, 0)) / 100 AS DECIMAL(15, 2)) END""",
     """CREATE OR REPLACE TEMPORARY FUNCTION filter_cars(p_engine_type STRING, p_turbo BOOLEAN,
          p_drivetrain STRING, p_displacement INT, p_min_weight INT DEFAULT 0, p_max_weight INT DEFAULT 100000,

@@ -65,7 +65,8 @@ def _plan(df) -> str:
 
 @pytest.mark.parametrize("job", [reports.consecutive_lap_gaps, reports.driver_sessions, reports.stint_summary,
                                  reports.driver_form_rolling, reports.track_record_progression,
-                                 reports.fastest_laps_top10, reports.track_driver_standings])
+                                 reports.fastest_laps_top10, reports.track_driver_standings,
+                                 reports.sql_functions, reports.race_length_monthly])
 def test_ordered_jobs_plan_without_python_or_cartesian(spark, job):
     plan = _plan(job(spark, data_dir("sf0.001")))
     for banned in ("BatchEvalPython", "ArrowEvalPython", "CartesianProduct", "BroadcastNestedLoopJoin"):
