@@ -60,8 +60,16 @@ def parse_clock(text: Column | str) -> Column:
 
 
 def epoch_micros(ts: Column | str) -> Column:
-    """Microseconds since 1970-01-01 of a zone-less timestamp."""
-    return F.timestamp_diff("MICROSECOND", F.lit("1970-01-01 00:00:00").cast("timestamp_ntz"), _col(ts))
+    """Microseconds since 1970-01-01 of a zone-less timestamp.
+
+    Built from the date and time fields, so no session time zone takes part:
+    a wall-clock time that a zone skips (a daylight-saving gap) still counts
+    as written.
+    """
+    t = _col(ts)
+    return (F.unix_date(F.to_date(t)).cast("long") * 86_400_000_000
+            + F.hour(t).cast("long") * 3_600_000_000 + F.minute(t).cast("long") * 60_000_000
+            + F.second(t).cast("long") * 1_000_000 + F.date_format(t, "SSSSSS").cast("long"))
 
 
 def epoch_millis(ts: Column | str) -> Column:

@@ -22,7 +22,9 @@ from pyspark.sql import SparkSession
 
 from pitwall.sources.tables import Tables
 
-_EPOCH_MS = "(timestampdiff(MICROSECOND, TIMESTAMP_NTZ '1970-01-01 00:00:00', {t}) div 1000)"
+# Milliseconds since 1970-01-01 from the date and time fields, free of the session time zone.
+_EPOCH_MS = ("(CAST(unix_date(CAST({t} AS DATE)) AS BIGINT) * 86400000 + hour({t}) * 3600000 "
+             "+ minute({t}) * 60000 + second({t}) * 1000 + CAST(date_format({t}, 'SSS') AS BIGINT))")
 
 FUNCTION_DEFINITIONS = [
     """CREATE OR REPLACE TEMPORARY FUNCTION lap_clock(ms BIGINT) RETURNS STRING RETURN

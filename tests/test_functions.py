@@ -53,3 +53,14 @@ def test_keys_ignore_case_and_trailing_spaces_only(spark):
     df = spark.createDataFrame([("Apex",), ("apex  ",), (" apex",), ("q1 ",)], "s string")
     assert [r[0] for r in df.select(name_key("s")).collect()] == ["apex", "apex", " apex", "q1"]
     assert [r[0] for r in df.select(status_key("s")).collect()] == ["APEX", "APEX", " APEX", "Q1"]
+
+
+def test_gaps_ignore_the_session_time_zone(spark):
+    # 2024-03-10 02:30 does not exist in Los Angeles; a zone-less gap must not care.
+    spark.conf.set("spark.sql.session.timeZone", "America/Los_Angeles")
+    try:
+        df = spark.createDataFrame([(dt.datetime(2024, 3, 10, 2, 30, 0, 1500), dt.datetime(2024, 3, 9, 2, 30))],
+                                   "a timestamp_ntz, b timestamp_ntz")
+        assert df.select(ms_between("a", "b")).head()[0] == 86_400_001
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", "UTC")
