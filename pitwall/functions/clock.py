@@ -9,6 +9,8 @@ the last digit is 0, 3 or 7.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -59,6 +61,11 @@ def parse_clock(text: Column | str) -> Column:
     return F.when(clock_is_valid(text), clock_ms(text))
 
 
+def ntz_literal(value: dt.datetime) -> Column:
+    """A zone-less timestamp literal, whatever the session or process time zone."""
+    return F.lit(value.isoformat(sep=" ", timespec="microseconds")).cast("timestamp_ntz")
+
+
 def epoch_micros(ts: Column | str) -> Column:
     """Microseconds since 1970-01-01 of a zone-less timestamp.
 

@@ -12,7 +12,7 @@ import datetime as dt
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from pitwall.functions.clock import clock_text, ms_between
+from pitwall.functions.clock import clock_text, ms_between, ntz_literal
 from pitwall.functions.numeric import hundredths_share
 from pitwall.functions.sqltext import clock_sql, share_sql
 from pitwall.functions.text import ALLOWED_DRIVETRAINS, name_key, status_key
@@ -75,8 +75,7 @@ def race_length_single(spark: SparkSession, lap: DataFrame, track: DataFrame, id
         [(id_driver, track_name, start, end)],
         "id_driver bigint, track_name string, start timestamp_ntz, end timestamp_ntz")
     pruned = lap.where((F.col("id_driver") == F.lit(id_driver))
-                       & F.col("date_time").between(F.lit(start).cast("timestamp_ntz"),
-                                                    F.lit(end).cast("timestamp_ntz")))
+                       & F.col("date_time").between(ntz_literal(start), ntz_literal(end)))
     return race_length(pruned, track, request)
 
 
