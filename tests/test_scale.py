@@ -163,3 +163,14 @@ def test_accepted_plus_rejected_is_the_distinct_feed(spark, scratch):
     assert accepted.count() == result.where("outcome = 'accepted'").count()
     assert log.count() == result.where("invalidated").count()
     assert spark.read.parquet(os.path.join(scratch, "rejected")).count() == result.where("outcome = 'rejected'").count()
+
+
+def test_pushed_time_bounds_ignore_the_session_time_zone(spark):
+    folder = data_dir("sf0.01")
+    utc = reports.race_length(spark, folder).head()
+    spark.conf.set("spark.sql.session.timeZone", "America/Los_Angeles")
+    try:
+        pacific = reports.race_length(spark, folder).head()
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", "UTC")
+    assert utc.length_ms is not None and pacific.length_ms == utc.length_ms
