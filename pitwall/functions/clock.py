@@ -1,10 +1,10 @@
 """Durations as integer milliseconds, and the clock text they are shown as.
 
 Lap and split times arrive as ``HH:mm:ss[.fffffff]`` text and are stored as
-integer milliseconds, truncating the fraction.  Results are shown the way the
-original timing database printed them: the value wraps at 24 hours and is
-rounded to its 1/300 s clock tick before being written ``HH:mm:ss:SSS``, so
-the last digit is 0, 3 or 7.
+integer milliseconds, truncating the fraction.  Results are shown in the
+timing clock format: the value wraps at 24 hours and is rounded to its
+1/300 s clock tick before being written ``HH:mm:ss:SSS``, so the last digit
+is 0, 3 or 7.
 """
 
 from __future__ import annotations

@@ -1,4 +1,4 @@
-"""SQL snippets shared by the reference queries the tests run in DuckDB."""
+"""SQL snippets shared by the reference SQL that the tests run in DuckDB."""
 
 
 def clock_sql(ms: str) -> str:

@@ -1,8 +1,7 @@
 """Race totals, time gaps, drivetrain shares and the car search.
 
-These are the three scalar functions and the car filter procedure of the
-original timing database, turned into set-based jobs: each takes a table of
-requests (or whole tables) and answers every row at once.
+Each is a set-based job: it takes a table of requests (or whole tables) and
+answers every row at once, rather than one call per value.
 """
 
 from __future__ import annotations
