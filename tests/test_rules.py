@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from pitwall.operators import identity, ingest, maintenance
-from pitwall.operators.analytics import drivetrain_share, filter_cars, race_length
+from pitwall.operators.analytics import drivetrain_share, filter_cars, race_length, race_length_monthly
 from pitwall.sources.tables import SchemaMismatch, typed_scan
 
 from tests.rows import frame, lap, ts
@@ -232,3 +232,16 @@ def test_typed_scan_refuses_mismatched_files(spark, scratch):
         typed_scan(spark, f"{scratch}/missing", "track")
     with pytest.raises(SchemaMismatch):
         typed_scan(spark, f"{scratch}/retyped", "track")
+
+
+def test_monthly_race_length_splits_at_month_boundaries(spark):
+    laps = frame(spark, "lap", [lap(1, when="2024-03-31 23:59:59.999999", ms=100),
+                                lap(2, when="2024-04-01 00:00:00", ms=20),
+                                lap(3, when="2024-04-30 12:00:00", ms=3, track=2),
+                                lap(4, when="2024-04-02 08:00:00", ms=None)])
+    tracks = frame(spark, "track", [{"id_track": 1, "track_name": "Apex Ring"},
+                                    {"id_track": 2, "track_name": "apex ring "}])
+    got = {(r.track_name, r.month.isoformat()): r.length_ms for r in race_length_monthly(laps, tracks).collect()}
+    # Both spellings name the same track, so each month sums the laps of both.
+    assert got == {("Apex Ring", "2024-03-01"): 100, ("Apex Ring", "2024-04-01"): 23,
+                   ("apex ring ", "2024-04-01"): 23}
