@@ -181,3 +181,9 @@ def document_toxicity(spark: SparkSession, tables_dir: str) -> DataFrame:
     model = fit_documents(docs, read_table(spark, tables_dir, "labels"))
     return (docs.select("doc_id", held_out(F.col("doc_id")).alias("held_out"), model.column(F.col("text")).alias("score"))
             .withColumn("predicted", (F.col("score") >= 0.3).cast("int")))
+
+
+def drop_toxic(docs: DataFrame, labels: DataFrame, threshold: float = 0.3, size: int = TRAINING_TEXTS) -> DataFrame:
+    """``docs`` without the texts that score ``threshold`` or more; learns from all ``labels``."""
+    model = fit(docs.select("doc_id", "text").join(F.broadcast(sample_labels(labels, size)), "doc_id"))
+    return docs.filter(model.column(F.col("text")) < threshold)
