@@ -20,7 +20,6 @@ def connected_components(links: DataFrame) -> DataFrame:
     # a is the larger id of every link.
     edges = (links.filter("a <> b").select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b"))
              .distinct().checkpoint())
-    before = None
     while True:
         both = edges.unionByName(edges.select(F.col("b").alias("a"), F.col("a").alias("b")))
         least = both.groupBy("a").agg(F.least(F.min("b"), F.first("a")).alias("m"))
@@ -29,9 +28,9 @@ def connected_components(links: DataFrame) -> DataFrame:
         small = large.join(smallest, "a").select(F.explode(F.array(
             F.struct("a", F.col("m").alias("b")), F.struct(F.col("b").alias("a"), F.col("m").alias("b")))).alias("e"))
         edges = small.select("e.*").filter("a <> b").distinct().checkpoint()
-        now = tuple(edges.agg(F.count("*"), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)"))).head())
-        if now == before:
+        # Only stars are left once every id is either a centre or tied to one id alone.
+        places = edges.select("a").unionByName(edges.select(F.col("b").alias("a")).distinct())
+        if places.groupBy("a").count().filter("count > 1").isEmpty():
             break
-        before = now
     return edges.select(F.col("a").alias("id"), F.col("b").alias("component")).unionByName(
         edges.select(F.col("b").alias("id"), F.col("b").alias("component")).distinct())

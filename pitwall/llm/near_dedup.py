@@ -9,9 +9,9 @@ small node of at least one tree, and unlike ones part early.
 
 Nodes are compared in rounds.  First everyone in a node is held against the
 node's smallest id, which settles large groups of copies in time linear in
-their size.  What is then still in different components is compared pair by
-pair where the node is small, and walks further down where it is large.  Every
-link is confirmed on the full sets.
+their size.  Then the few members outside a node's main component are held
+against everyone there; where they are many, the node's members walk further
+down.  Every link is confirmed on the full sets.
 """
 
 from __future__ import annotations
@@ -35,7 +35,8 @@ POSITIONS = 64
 # twice in 100,000, one of similarity 0.8 far more rarely.
 TREES = 12
 FIRST_DEPTH = 3
-SMALL_NODE = 48
+# Members outside a node's main component that are held against all its members.
+FEW = 48
 # Pairs whose sketches agree in fewer places aren't confirmed on full sets; at
 # the threshold that is more than 4.5 standard deviations below the mean.
 LEAST_AGREEING = 32
@@ -140,42 +141,54 @@ def confirm(pairs: DataFrame, texts: DataFrame) -> DataFrame:
             .filter(F.pandas_udf(linked, "boolean")("text_a", "text_b")).select("a", "b"))
 
 
+def against_hubs(reached: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Members (key, id) of nodes that several classes reach, and each one's pair with the node's first id."""
+    busy = reached.groupBy("key").agg(F.min("id").alias("hub"), F.count("*").alias("n")).filter("n > 1")
+    members = reached.join(busy.select("key", "hub"), "key").checkpoint()
+    return members.select("key", "id"), members.select(F.col("hub").alias("a"), F.col("id").alias("b"))
+
+
+def across_components(members: DataFrame, labels: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Pairs of node members in different components, and the members of nodes with too many of them.
+
+    Pairs within a component say nothing new.  So where all but a few members
+    are in one component, only those few are held against everyone.
+    """
+    labelled = members.join(labels, "id", "left").select("key", "id", F.coalesce("component", "id").alias("component"))
+    nodes = (labelled.groupBy("key", "component").count().groupBy("key")
+             .agg(F.max(F.struct("count", "component")).alias("most"), F.sum("count").alias("n")).filter("n > most.count"))
+    still = labelled.join(nodes, "key").select(
+        "key", "id", "component", (F.col("component") != F.col("most.component")).alias("minor"),
+        (F.col("n") - F.col("most.count") <= FEW).alias("few")).checkpoint()
+    others = still.filter("few and minor").groupBy("key").agg(F.collect_list(F.struct("id", "component")).alias("others"))
+    pairs = (still.filter("few").join(others, "key").select("id", "component", F.explode("others").alias("other"))
+             .filter("component <> other.component")
+             .select(F.least("id", "other.id").alias("a"), F.greatest("id", "other.id").alias("b")))
+    return pairs, still.filter("not few").select("key", "id")
+
+
 def link_classes(classes: DataFrame, texts: DataFrame) -> DataFrame:
     """Component of every class that is linked with another (id, component)."""
-    shared = nodes(classes).checkpoint()
-    busy = shared.groupBy("key").agg(F.min("id").alias("hub"), F.count("*").alias("n")).filter("n > 1")
-    members = shared.join(busy, "key").checkpoint()
+    members, pairs = against_hubs(nodes(classes))
     # Only documents that share a node are ever compared; fetch their texts once.
     suspects = members.select("id").distinct()
     texts = texts.join(suspects, "id", "left_semi").checkpoint()
     sketches = classes.join(suspects, "id", "left_semi").checkpoint()
-    links = confirm(likely(members.select(F.col("hub").alias("a"), F.col("id").alias("b")), sketches), texts).checkpoint()
+    links = confirm(likely(pairs, sketches), texts).checkpoint()
+    labels = connected_components(links)
     while True:
-        labels = connected_components(links).checkpoint()
-        labelled = members.select("key", "id").join(labels, "id", "left").withColumn("component", F.coalesce("component", "id"))
-        open_nodes = (labelled.groupBy("key").agg(F.count("*").alias("n"), F.min("component").alias("low"),
-                                                  F.max("component").alias("high"), F.min("id").alias("hub"))
-                      .filter("low <> high").select("key", "n", "hub"))
-        labelled = labelled.join(open_nodes, "key").checkpoint()
-        # At most SMALL_NODE members each; pairs within a component say nothing new.
-        small = (labelled.filter(F.col("n") <= SMALL_NODE).groupBy("key")
-                 .agg(F.sort_array(F.collect_list(F.struct("id", "component"))).alias("m"))
-                 .select(F.explode("m").alias("x"), "m").select("x", F.explode("m").alias("y"))
-                 .filter("x.id < y.id and x.component <> y.component")
-                 .select(F.col("x.id").alias("a"), F.col("y.id").alias("b")))
-        found = [confirm(likely(small, sketches), texts)]
-        large = labelled.filter(F.col("n") > SMALL_NODE)
-        more = bool(large.head(1))
+        pairs, large = across_components(members, labels)
+        found = confirm(likely(pairs, sketches), texts)
+        more = not large.isEmpty()
         if more:
-            children = deeper(large.join(sketches.select("id", "sketch"), "id")).distinct().checkpoint()
-            busy = children.groupBy("key").agg(F.min(F.struct(F.xxhash64("id", "key"), "id")).alias("h"), F.count("*").alias("n"))
-            members = children.join(busy.filter("n > 1").select("key", F.col("h.id").alias("hub")), "key").checkpoint()
-            found.append(confirm(likely(members.select(F.col("hub").alias("a"), F.col("id").alias("b")), sketches), texts))
-        for part in found:
-            links = links.unionByName(part)
-        links = links.checkpoint()
+            members, pairs = against_hubs(deeper(large.join(sketches.select("id", "sketch"), "id")).distinct())
+            found = found.unionByName(confirm(likely(pairs, sketches), texts))
+        found = found.checkpoint()
+        if not found.isEmpty():
+            links = links.unionByName(found)
+            labels = connected_components(links)
         if not more:
-            return connected_components(links)
+            return labels
 
 
 def near_duplicates(docs: DataFrame) -> DataFrame:
