@@ -36,7 +36,7 @@ POSITIONS = 64
 TREES = 12
 FIRST_DEPTH = 3
 # Members outside a node's main component that are held against all its members.
-FEW = 48
+FEW = 24
 # Pairs whose sketches agree in fewer places aren't confirmed on full sets; at
 # the threshold that is more than 4.5 standard deviations below the mean.
 LEAST_AGREEING = 32
@@ -111,16 +111,22 @@ def deeper(members: DataFrame) -> DataFrame:
     return members.select("key", "id", "sketch").mapInPandas(step, "key long, id long")
 
 
-def likely(pairs: DataFrame, classes: DataFrame) -> DataFrame:
-    """The distinct pairs (a, b) whose sizes and sketches allow a link."""
+def agreement(pairs: DataFrame, classes: DataFrame) -> DataFrame:
+    """The distinct ``pairs`` (a, b) with a bit for every sketch position where they agree."""
 
     def agree(first: pd.Series, second: pd.Series) -> pd.Series:
-        return pd.Series((_sketches(first) == _sketches(second)).sum(axis=1), dtype="int32")
+        same = np.packbits(_sketches(first) == _sketches(second), axis=1)
+        return pd.Series(same.view(np.int64).ravel())
 
     side = lambda x: classes.select(F.col("id").alias(x), F.col("n_shingles").alias(f"n_{x}"), F.col("sketch").alias(f"s_{x}"))
     both = pairs.filter("a <> b").distinct().join(side("a"), "a").join(side("b"), "b")
-    both = both.filter(f"100 * least(n_a, n_b) >= {SIMILARITY} * greatest(n_a, n_b)")
-    return both.filter(F.pandas_udf(agree, "int")("s_a", "s_b") >= LEAST_AGREEING).select("a", "b")
+    return both.select("a", "b", F.pandas_udf(agree, "long")("s_a", "s_b").alias("same"),
+                       F.expr(f"100 * least(n_a, n_b) >= {SIMILARITY} * greatest(n_a, n_b)").alias("fit"))
+
+
+def likely(agreed: DataFrame) -> DataFrame:
+    """Those pairs of :func:`agreement` whose sizes and sketches allow a link."""
+    return agreed.filter(F.col("fit") & (F.bit_count("same") >= LEAST_AGREEING))
 
 
 def confirm(pairs: DataFrame, texts: DataFrame) -> DataFrame:
@@ -141,49 +147,69 @@ def confirm(pairs: DataFrame, texts: DataFrame) -> DataFrame:
             .filter(F.pandas_udf(linked, "boolean")("text_a", "text_b")).select("a", "b"))
 
 
-def against_hubs(reached: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Members (key, id) of nodes that several classes reach, and each one's pair with the node's first id."""
+def against_hubs(reached: DataFrame, sketches: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Members of nodes that several classes reach, and their likely pairs (hub, id).
+
+    A member (key, id, same) has the sketch positions that it shares with its
+    node's hub, the smallest id there.
+    """
     busy = reached.groupBy("key").agg(F.min("id").alias("hub"), F.count("*").alias("n")).filter("n > 1")
     members = reached.join(busy.select("key", "hub"), "key").checkpoint()
-    return members.select("key", "id"), members.select(F.col("hub").alias("a"), F.col("id").alias("b"))
+    agreed = agreement(members.select(F.col("hub").alias("a"), F.col("id").alias("b")), sketches).checkpoint()
+    shared = agreed.select(F.col("a").alias("hub"), F.col("b").alias("id"), "same")
+    members = members.join(shared, ["hub", "id"], "left").select("key", "id", F.coalesce("same", F.lit(-1)).alias("same"))
+    return members.checkpoint(), likely(agreed)
 
 
 def across_components(members: DataFrame, labels: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Pairs of node members in different components, and the members of nodes with too many of them.
 
     Pairs within a component say nothing new.  So where all but a few members
-    are in one component, only those few are held against everyone.
+    are in one component, only those few are held against everyone.  Two
+    members differ wherever just one of them agrees with the hub; pairs that
+    differ in too many places are never made.
     """
-    labelled = members.join(labels, "id", "left").select("key", "id", F.coalesce("component", "id").alias("component"))
+    labelled = members.join(labels, "id", "left").withColumn("component", F.coalesce("component", "id"))
     nodes = (labelled.groupBy("key", "component").count().groupBy("key")
              .agg(F.max(F.struct("count", "component")).alias("most"), F.sum("count").alias("n")).filter("n > most.count"))
     still = labelled.join(nodes, "key").select(
-        "key", "id", "component", (F.col("component") != F.col("most.component")).alias("minor"),
+        "key", "id", "same", "component", (F.col("component") != F.col("most.component")).alias("minor"),
         (F.col("n") - F.col("most.count") <= FEW).alias("few")).checkpoint()
-    others = still.filter("few and minor").groupBy("key").agg(F.collect_list(F.struct("id", "component")).alias("others"))
-    pairs = (still.filter("few").join(others, "key").select("id", "component", F.explode("others").alias("other"))
-             .filter("component <> other.component")
+    others = still.filter("few and minor").groupBy("key").agg(F.collect_list(F.struct("id", "component", "same")).alias("others"))
+    apart = POSITIONS - LEAST_AGREEING
+    near = F.expr(f"filter(others, o -> o.component <> component and bit_count(o.same ^ same) <= {apart})")
+    pairs = (still.filter("few").join(others, "key").select("id", F.explode(near).alias("other"))
              .select(F.least("id", "other.id").alias("a"), F.greatest("id", "other.id").alias("b")))
     return pairs, still.filter("not few").select("key", "id")
 
 
+def still_apart(pairs: DataFrame, labels: DataFrame) -> DataFrame:
+    """The pairs (a, b) that known links don't connect."""
+    side = lambda x: labels.select(F.col("id").alias(x), F.col("component").alias(f"c_{x}"))
+    return (pairs.select("a", "b").join(side("a"), "a", "left").join(side("b"), "b", "left")
+            .filter(F.coalesce("c_a", "a") != F.coalesce("c_b", "b")).select("a", "b"))
+
+
 def link_classes(classes: DataFrame, texts: DataFrame) -> DataFrame:
     """Component of every class that is linked with another (id, component)."""
-    members, pairs = against_hubs(nodes(classes))
+    reached = nodes(classes).checkpoint()
     # Only documents that share a node are ever compared; fetch their texts once.
-    suspects = members.select("id").distinct()
-    texts = texts.join(suspects, "id", "left_semi").checkpoint()
+    suspects = (reached.join(reached.groupBy("key").count().filter("count > 1"), "key", "left_semi")
+                .select("id").distinct().checkpoint())
     sketches = classes.join(suspects, "id", "left_semi").checkpoint()
-    links = confirm(likely(pairs, sketches), texts).checkpoint()
+    members, pairs = against_hubs(reached, sketches)
+    texts = texts.join(suspects, "id", "left_semi").checkpoint()
+    # Everyone's most similar hub first; this alone connects most copies.
+    best = pairs.groupBy("b").agg(F.max(F.struct(F.bit_count("same"), -F.col("a"))).alias("m")).select((-F.col("m.col2")).alias("a"), "b")
+    links = confirm(best, texts).checkpoint()
     labels = connected_components(links)
     while True:
-        pairs, large = across_components(members, labels)
-        found = confirm(likely(pairs, sketches), texts)
+        across, large = across_components(members, labels)
+        found = still_apart(pairs, labels).unionByName(likely(agreement(across, sketches)).select("a", "b")).distinct()
         more = not large.isEmpty()
         if more:
-            members, pairs = against_hubs(deeper(large.join(sketches.select("id", "sketch"), "id")).distinct())
-            found = found.unionByName(confirm(likely(pairs, sketches), texts))
-        found = found.checkpoint()
+            members, pairs = against_hubs(deeper(large.join(sketches.select("id", "sketch"), "id")).distinct(), sketches)
+        found = confirm(found, texts).checkpoint()
         if not found.isEmpty():
             links = links.unionByName(found)
             labels = connected_components(links)
