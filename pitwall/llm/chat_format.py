@@ -27,7 +27,7 @@ class ChatTemplate:
     """
 
     open: str = "<|turn:"
-    role_end: str = "|>\n"
+    role_end: str = ":|>\n"
     close: str = "<|end|>\n"
     loss_roles: tuple[str, ...] = ("assistant",)
     moves: dict[str, tuple[str, ...]] = field(default_factory=lambda: {
@@ -36,19 +36,25 @@ class ChatTemplate:
     # A last question that nobody answered is in order; it has no loss.
     final: tuple[str, ...] = ("assistant", "user")
 
-    def _controls(self) -> str:
-        marks = {m.rstrip("\n") for m in (self.open, self.role_end, self.close)}
-        return "|".join(f"(?<={re.escape(m[0])})(?=\\\\*{re.escape(m[1:])})" for m in sorted(marks))
+    def __post_init__(self):
+        for a in self._marks():
+            for b in self._marks():
+                # Else a backslash in one mark could hide another from being read back.
+                if a != b and (b in a or any(a.endswith(b[:k]) for k in range(2, len(b)))):
+                    raise ValueError(f"marks {a!r} and {b!r} overlap")
+
+    def _marks(self) -> list[str]:
+        return sorted({m.rstrip("\n") for m in (self.open, self.role_end, self.close)})
 
     def escape(self, text: Column) -> Column:
         """``text`` with a backslash inside every control string."""
-        return F.regexp_replace(text, self._controls(), r"\\\\")
+        return F.regexp_replace(text, "|".join(
+            f"(?<={re.escape(m[0])})(?=\\\\*{re.escape(m[1:])})" for m in self._marks()), r"\\")
 
     def unescape(self, text: Column) -> Column:
         """What :func:`escape` was given."""
-        marks = {m.rstrip("\n") for m in (self.open, self.role_end, self.close)}
-        inside = "|".join(f"(?<={re.escape(m[0])})\\\\(?=\\\\*{re.escape(m[1:])})" for m in sorted(marks))
-        return F.regexp_replace(text, inside, "")
+        return F.regexp_replace(text, "|".join(
+            f"(?<={re.escape(m[0])})\\\\(?=\\\\*{re.escape(m[1:])})" for m in self._marks()), "")
 
     def in_order(self, roles: Column) -> Column:
         """Whether an array of roles is a path of the state machine to a final state."""
