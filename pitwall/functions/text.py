@@ -34,9 +34,3 @@ def name_key(c: Column | str) -> Column:
 def status_key(c: Column | str) -> Column:
     """Upper-cased, right-trimmed text: the form statuses are stored in."""
     return F.upper(F.rtrim(_col(c)))
-
-
-def status_allowed(c: Column | str) -> Column:
-    """NULL-safe: True when the normalised status is NULL or allowed."""
-    key = status_key(c)
-    return key.isNull() | key.isin(*ALLOWED_STATUSES)

@@ -48,7 +48,11 @@ def partitions_for(rows: int, rows_per_partition: int = 2_000_000) -> int:
     return max(1, -(-rows // rows_per_partition))
 
 
-def high_water_mark(df: DataFrame, id_col: str) -> int:
-    """Largest id in use (0 for an empty table)."""
-    value = df.agg(F.max(id_col)).head()[0]
-    return int(value or 0)
+def high_water_mark(df: DataFrame, id_col: str, *referencing: DataFrame) -> int:
+    """Largest id in use (0 for empty tables).
+
+    ``referencing`` tables carry ``id_col`` too.  Their ids count even where the
+    row they point at is gone, so a new row never takes over the children of a
+    deleted one.
+    """
+    return max(int(table.agg(F.max(id_col)).head()[0] or 0) for table in (df, *referencing))

@@ -140,9 +140,16 @@ def check_primary_key(get: TableGetter, tables=STORED_TABLES) -> DataFrame:
     return _union(parts)
 
 
+def _wall_clock(column: str) -> Column:
+    # From the fields, so that the session's time zone has no say.
+    field = lambda part, size: F.lpad(F.expr(f"extract({part} FROM {column})").cast("string"), size, "0")
+    return F.concat(F.to_date(column).cast("string"), F.lit(" "), field("HOUR", 2), F.lit(":"),
+                    field("MINUTE", 2), F.lit(":"), field("SECOND", 9))
+
+
 def _lap_group_key() -> Column:
     return F.concat_ws("|", *[F.col(c).cast("string") for c in LAP_NATURAL_KEY[:3]],
-                       F.date_format("date_time", "yyyy-MM-dd HH:mm:ss.SSSSSS"))
+                       _wall_clock("date_time"))
 
 
 def check_unique(get: TableGetter, tables=STORED_TABLES) -> DataFrame:

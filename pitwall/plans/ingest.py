@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from pitwall.operators import ingest
 from pitwall.operators.identity import high_water_mark, partitions_for
 from pitwall.session import new_run_dir
-from pitwall.sources.sinks import append_table, replace_table
+from pitwall.sources.sinks import replace_table
 from pitwall.sources.tables import load_tables
 
 
@@ -36,7 +36,7 @@ def identity_append_laps(spark: SparkSession, tables_dir: str) -> DataFrame:
 def _save_ingest(spark: SparkSession, result: DataFrame, run: str, log: bool) -> DataFrame:
     """Materialise the result once, then write the lap append, rejects and log."""
     result = replace_table(spark, result, f"{run}/result")
-    append_table(spark, ingest.accepted_laps(result), f"{run}/lap")
+    replace_table(spark, ingest.accepted_laps(result), f"{run}/lap")
     replace_table(spark, ingest.rejected_rows(result), f"{run}/rejected")
     if log:
         replace_table(spark, ingest.invalidation_log(result), f"{run}/invalidation_log")
@@ -106,7 +106,8 @@ def incremental_lap_batches(spark: SparkSession, tables_dir: str,
                                         partitions=partitions_for(sizes[day]))
         result = replace_table(spark, result.withColumn("round", F.lit(day)),
                                f"{run}/result/round={day.isoformat()}")
-        appended = append_table(spark, ingest.accepted_laps(result), f"{run}/lap")
+        replace_table(spark, ingest.accepted_laps(result), f"{run}/lap/round={day.isoformat()}")
+        appended = spark.read.parquet(f"{run}/lap").where(F.col("round").cast("date") <= F.lit(day))
         replace_table(spark, ingest.rejected_rows(result), f"{run}/rejected/round={day.isoformat()}")
         replace_table(spark, ingest.invalidation_log(result), f"{run}/invalidation_log/round={day.isoformat()}")
         last_id = max(last_id, high_water_mark(result, "id_lap"))

@@ -3,12 +3,14 @@ folder; the stored tables are read, never changed."""
 
 from __future__ import annotations
 
+from collections.abc import Iterable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pitwall.operators import maintenance
 from pitwall.session import new_run_dir
-from pitwall.sources.sinks import append_table, replace_table
+from pitwall.sources.sinks import replace_table
 from pitwall.sources.tables import load_tables
 
 
@@ -36,22 +38,27 @@ def validate_lap_splits(spark: SparkSession, tables_dir: str, out_dir: str | Non
     return log
 
 
-def _team_one_drivers(spark: SparkSession, tables_dir: str) -> DataFrame:
-    # The drivers to delete: every driver of team 1.
-    return load_tables(spark, tables_dir).driver.where(F.col("id_team") == 1).select("id_driver")
+def _drivers_to_delete(driver: DataFrame, ids: Iterable[int] | DataFrame | None) -> DataFrame:
+    # Given as numbers or as a table with id_driver; team 1's drivers by default.
+    if ids is None:
+        return driver.where(F.col("id_team") == 1).select("id_driver")
+    if isinstance(ids, DataFrame):
+        return ids.select("id_driver").distinct()
+    return driver.sparkSession.createDataFrame([(int(i),) for i in set(ids)], "id_driver long")
 
 
-def vacated_parents(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Teams and nationalities left without drivers if team 1's drivers go."""
+def vacated_parents(spark: SparkSession, tables_dir: str, ids: Iterable[int] | DataFrame | None = None) -> DataFrame:
+    """Teams and nationalities left without drivers if the drivers ``ids`` go (default: team 1's)."""
     t = load_tables(spark, tables_dir)
-    return maintenance.vacated_parents(t.driver, t.team, t.nationality, _team_one_drivers(spark, tables_dir))
+    return maintenance.vacated_parents(t.driver, t.team, t.nationality, _drivers_to_delete(t.driver, ids))
 
 
-def driver_removal(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Delete team 1's drivers, prune vacated parents, rewrite the tables."""
+def driver_removal(spark: SparkSession, tables_dir: str, out_dir: str | None = None,
+                   ids: Iterable[int] | DataFrame | None = None) -> DataFrame:
+    """Delete the drivers ``ids`` (default: team 1's), prune vacated parents, rewrite the tables."""
     t = load_tables(spark, tables_dir)
     run = out_dir or new_run_dir(spark, "driver_removal")
-    ids = replace_table(spark, _team_one_drivers(spark, tables_dir), f"{run}/deleted_ids")
+    ids = replace_table(spark, _drivers_to_delete(t.driver, ids), f"{run}/deleted_ids")
     driver, team, nationality = maintenance.remove_drivers(t.driver, t.team, t.nationality, ids)
     driver = replace_table(spark, driver, f"{run}/driver")
     team = replace_table(spark, team, f"{run}/team")
@@ -66,12 +73,12 @@ def driver_registration(spark: SparkSession, tables_dir: str, out_dir: str | Non
     """Register every requested driver and report each request's outcome."""
     t = load_tables(spark, tables_dir)
     run = out_dir or new_run_dir(spark, "driver_registration")
-    out = maintenance.register_drivers(t.driver_request, t.driver, t.team, t.nationality)
+    out = maintenance.register_drivers(t.driver_request, t.driver, t.team, t.nationality, t.lap)
     report = replace_table(spark, out["report"], f"{run}/report")
     # Parents first, so an interrupted run leaves no driver pointing nowhere.
-    append_table(spark, out["new_countries"], f"{run}/nationality")
-    append_table(spark, out["new_teams"], f"{run}/team")
-    append_table(spark, out["new_drivers"], f"{run}/driver")
+    replace_table(spark, out["new_countries"], f"{run}/nationality")
+    replace_table(spark, out["new_teams"], f"{run}/team")
+    replace_table(spark, out["new_drivers"], f"{run}/driver")
     replace_table(spark, out["rejected"], f"{run}/rejected")
     return report
 
@@ -82,7 +89,7 @@ def engine_versioning(spark: SparkSession, tables_dir: str, out_dir: str | None
     run = out_dir or new_run_dir(spark, "engine_versioning")
     report, new_rows = maintenance.version_engines(t.engine, t.engine_change)
     report = replace_table(spark, report, f"{run}/report")
-    append_table(spark, report.where(F.col("outcome") == "versioned").select(
+    replace_table(spark, report.where(F.col("outcome") == "versioned").select(
         F.col("new_id_engine").alias("id_engine"), "bhp", "engine_signature", "engine_type",
         "displacement", "turbo"), f"{run}/engine")
     replace_table(spark, report.where(F.col("outcome") != "versioned").select("seq", "id_engine", "outcome"),

@@ -10,7 +10,7 @@ from pitwall.functions.sql_functions import register_sql_functions
 from pitwall.operators import analytics, leaderboards, model, sessions, usage
 from pitwall.sources.tables import load_tables
 from pitwall.sources.sinks import replace_table
-from pitwall.session import new_run_dir
+from pitwall.session import checkpoint_root
 
 
 def race_length(spark: SparkSession, tables_dir: str, id_driver: int = 1,
@@ -61,11 +61,14 @@ def car_search(spark: SparkSession, tables_dir: str, engine_type: str | None = "
                displacement: int | None = 3000, min_weight: int = 0, max_weight: int = 100000,
                min_bhp: int = 0, max_bhp: int = 30000, out_dir: str | None = None) -> DataFrame:
     """Search cars by specification and save the hits as ``filtered_cars``,
-    replacing the previous result."""
+    replacing the previous result.
+
+    Without ``out_dir`` the result has one fixed place under the session's
+    shared folder."""
     t = load_tables(spark, tables_dir)
     hits = analytics.filter_cars(t.car, t.engine, engine_type, turbo, drivetrain, displacement,
                                  min_weight, max_weight, min_bhp, max_bhp)
-    target = f"{out_dir or new_run_dir(spark, 'car_search')}/filtered_cars"
+    target = f"{out_dir or f'{checkpoint_root(spark)}/pitwall/car_search'}/filtered_cars"
     return replace_table(spark, hits, target)
 
 

@@ -1,9 +1,10 @@
 """Writing results.
 
 Parquet files are immutable, so a result replaces its predecessor by being
-written whole to its target folder (``DROP`` then ``SELECT INTO``), and an
-append adds files to a folder.  Both read the written data back, which also
-cuts the lineage of long plans.
+written whole to its target folder (``DROP`` then ``SELECT INTO``).  Rows to
+append are a folder of their own per run, so a repeated run replaces them
+instead of adding them twice.  Results are read back, which also cuts the
+lineage of long plans.
 """
 
 from __future__ import annotations
@@ -18,13 +19,3 @@ def replace_table(spark: SparkSession, df: DataFrame, path: str) -> DataFrame:
     """
     df.write.mode("overwrite").parquet(path)
     return spark.read.schema(df.schema).parquet(path)
-
-
-def append_table(spark: SparkSession, df: DataFrame, path: str) -> DataFrame:
-    """Add ``df``'s rows to the table at ``path``; return the whole table."""
-    df.write.mode("append").parquet(path)
-    return spark.read.schema(df.schema).parquet(path)
-
-
-def read_table(spark: SparkSession, df_schema, path: str) -> DataFrame:
-    return spark.read.schema(df_schema).parquet(path)

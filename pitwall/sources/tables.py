@@ -44,18 +44,13 @@ def verify_schema(found: T.StructType, declared: T.StructType, table: str) -> No
 def typed_scan(spark: SparkSession, path: str, table: str, verify: bool = True) -> DataFrame:
     """Read ``table`` stored at ``path`` under its declared schema.
 
-    The footer check runs once per path and session; later scans of the
-    same path reuse the verdict.
+    Every file's footer is checked, on every call: a table's files may have been
+    replaced, or written by different jobs.
     """
     declared = SCHEMAS[table]
     if verify:
-        sc = spark.sparkContext
-        verified = getattr(sc, "_pitwall_verified", None)
-        if verified is None:
-            verified = sc._pitwall_verified = set()
-        if (path, table) not in verified:
-            verify_schema(spark.read.parquet(path).schema, declared, table)
-            verified.add((path, table))
+        for file in spark.read.schema(declared).parquet(path).inputFiles():
+            verify_schema(spark.read.parquet(file).schema, declared, table)
     return spark.read.schema(declared).parquet(path)
 
 

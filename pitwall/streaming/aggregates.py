@@ -62,7 +62,9 @@ def track_hourly_counts(feed_stream: DataFrame) -> DataFrame:
     all_valid = F.coalesce(clock_is_valid("laptime") & clock_is_valid("split1") & clock_is_valid("split2")
                            & clock_is_valid("split3"), F.lit(False))
     failing = all_valid & split_check_fails()
-    return rows.groupBy("id_track", F.date_trunc("hour", "date_time").cast("timestamp_ntz").alias("hour")).agg(
+    # From the fields, so that the session's time zone has no say.
+    hour = F.expr("CAST(to_date(date_time) AS TIMESTAMP_NTZ) + make_dt_interval(0, extract(HOUR FROM date_time))")
+    return rows.groupBy("id_track", hour.alias("hour")).agg(
         F.count("*").alias("laps"), F.size(F.collect_set("id_driver")).cast("long").alias("drivers"),
         F.sum(failing.cast("long")).alias("failing"))
 

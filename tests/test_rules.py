@@ -174,7 +174,9 @@ def test_driver_registration_rules(spark):
         {"seq": 8, "driver_name": "Fy Go"},
         {"seq": 9, "driver_name": "Gu Ha", "country_name": "OZ", "flag_url": "flags/ignored.png"},
         {"seq": 10, "driver_name": "Hy Io", "team_name": "x" * 256}])
-    out = maintenance.register_drivers(req, drivers, teams, nations)
+    # The lap's driver was deleted; nobody new may take over the lap.
+    laps = frame(spark, "lap", [{"id_lap": 1, "id_driver": 70}])
+    out = maintenance.register_drivers(req, drivers, teams, nations, laps)
     got = {r.seq: r for r in out["report"].collect()}
     assert got[1].outcome == "accepted" and got[1].id_nationality == 2 and got[1].id_team == 3
     assert got[1].nationality_name == "France" and not got[1].created_country
@@ -184,7 +186,7 @@ def test_driver_registration_rules(spark):
     assert got[8].id_team is None and got[8].id_nationality is None
     assert got[9].id_nationality == got[4].id_nationality and not got[9].created_country
     assert got[10].reason == "too_long"
-    assert sorted(r.id_driver for r in out["new_drivers"].collect()) == [6, 7, 8, 9]
+    assert sorted(r.id_driver for r in out["new_drivers"].collect()) == [71, 72, 73, 74]
     countries = {r.country_name: r.flag_url for r in out["new_countries"].collect()}
     assert countries == {"Oz": "flags/oz.png"}
 
