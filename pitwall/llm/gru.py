@@ -12,6 +12,8 @@ import numpy as np
 HIDDEN = 24
 CLASS_WORDS = 64
 WINDOW = 32
+# A small corpus is read again and again until it has given so many windows.
+LEAST_STEPS = 400
 
 
 def log_softmax(x: np.ndarray) -> np.ndarray:
@@ -142,6 +144,8 @@ class GruModel:
         first, second = ({k: np.zeros_like(v) for k, v in self.p.items()} for _ in range(2))
         order = sorted((i for i in range(len(texts)) if len(texts[i])), key=lambda i: len(texts[i]))
         batches = [order[i:i + batch] for i in range(0, len(order), batch)]
+        windows = sum(-(-len(texts[b[-1]]) // WINDOW) for b in batches)
+        epochs = max(epochs, -(-LEAST_STEPS // max(1, windows)))
         for epoch in range(epochs):
             for b in rng.permutation(len(batches)):
                 rows = [texts[i] for i in batches[b]]
@@ -158,6 +162,6 @@ class GruModel:
                         g *= np.float32(min(1.0, 1 / (norm + 1e-8)))
                         first[k] += 0.1 * (g - first[k])
                         second[k] += 0.01 * (g * g - second[k])
-                        self.p[k] -= np.float32(rate / (1 + epoch) / (1 - 0.9 ** step)) * first[k] / (
+                        self.p[k] -= np.float32(rate * (1 - 0.9 * epoch / epochs) / (1 - 0.9 ** step)) * first[k] / (
                             np.sqrt(second[k] / np.float32(1 - 0.99 ** step)) + np.float32(1e-6))
         return self
