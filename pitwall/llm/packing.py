@@ -257,7 +257,9 @@ def _epoch(pieces: DataFrame, capacity: int) -> DataFrame:
         return first[KEYS].assign(grp=grp, island=number, bin=where, room=room, n_bins=len(packing.bins))[
             ["grp", "island", *KEYS, "bin", "n_bins", "room"]]
 
-    return pieces.groupBy("grp", "island").applyInPandas(island, ISLAND_ROWS)
+    # The rows are few bytes but much work, so their tasks aren't left to be merged by size.
+    tasks = int(pieces.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return pieces.repartition(tasks, "grp", "island").groupBy("grp", "island").applyInPandas(island, ISLAND_ROWS)
 
 
 def pack_groups(pieces: DataFrame, capacity: int, islands: int = ISLANDS) -> DataFrame:

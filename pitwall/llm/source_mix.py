@@ -93,11 +93,13 @@ def round_parts(units: DataFrame, most_units: int, block: int = BLOCK) -> DataFr
     sum moves by less than the one unit that is left at the tree's root.
     """
     done, level = [], 0
+    # The rows are few bytes but much work, so their tasks aren't left to be merged by size.
+    tasks = int(units.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     while most_units > 1:
         blocks = -(-most_units // block)
         # Big units meet first: what is left to wait at the end is small.
         met = (units.withColumn("block", F.pmod(F.xxhash64("id", F.lit(level)), F.ceil(F.col("n_units") / block)))
-               .groupBy("source", "block")
+               .repartition(tasks, "source", "block").groupBy("source", "block")
                .agg(F.sort_array(F.collect_list(F.struct("size", "id", "part")), asc=False).alias("units"),
                     F.first("n_units").alias("n_units"))
                .select("source", F.ceil(F.col("n_units") / block).alias("n_units"), F.array_min(F.transform(
