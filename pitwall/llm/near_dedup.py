@@ -11,7 +11,9 @@ Nodes are compared in rounds.  First everyone in a node is held against the
 node's smallest id, which settles large groups of copies in time linear in
 their size.  Then the few members outside a node's main component are held
 against everyone there; where they are many, the node's members walk further
-down.  Every link is confirmed on the full sets.
+down.  Families of edited copies around the threshold never part that way, so
+after a few steps the remaining nodes are compared exhaustively, in blocks and
+on finer sketches.  Every link is confirmed on the full sets.
 """
 
 from __future__ import annotations
@@ -41,19 +43,35 @@ FEW = 24
 # the threshold that is more than 4.5 standard deviations below the mean.
 LEAST_AGREEING = 32
 
+# Steps after which nodes that are still large are compared exhaustively.
+DEEPEST = 2
+# Positions of the finer sketch used there, and in how many of them a pair must
+# agree: 4 standard deviations below the mean at the threshold.
+FINE_POSITIONS = 512
+LEAST_FINE = 345
+# Members of a node that one task holds against as many others.
+BLOCK = 1024
+
 _RNG = np.random.default_rng(20240229)
 FACTORS = _RNG.integers(1, 1 << 31, POSITIONS, dtype=np.uint32) * np.uint32(2) + np.uint32(1)
 SHIFTS = _RNG.integers(0, 1 << 32, POSITIONS, dtype=np.uint32)
+FINE_FACTORS = _RNG.integers(1, 1 << 31, FINE_POSITIONS, dtype=np.uint32) * np.uint32(2) + np.uint32(1)
+FINE_SHIFTS = _RNG.integers(0, 1 << 32, FINE_POSITIONS, dtype=np.uint32)
 
 
-def sketch(shingles: np.ndarray) -> np.ndarray:
+def sketch(shingles: np.ndarray, factors: np.ndarray = FACTORS, shifts: np.ndarray = SHIFTS) -> np.ndarray:
     """The smallest value of the set under each of the sketch's hash functions."""
-    values, least = (shingles >> np.uint64(32)).astype(np.uint32), np.full(POSITIONS, 0xFFFFFFFF, np.uint32)
+    values, least = (shingles >> np.uint64(32)).astype(np.uint32), np.full(len(factors), 0xFFFFFFFF, np.uint32)
     for at in range(0, len(values), 2048):
-        least = np.minimum(least, (values[at:at + 2048, None] * FACTORS + SHIFTS).min(axis=0))
+        least = np.minimum(least, (values[at:at + 2048, None] * factors + shifts).min(axis=0))
     return least
 
 
+def fine_sketch(shingles: np.ndarray) -> np.ndarray:
+    """One byte of the smallest value under each of many more hash functions."""
+    return (sketch(shingles, FINE_FACTORS, FINE_SHIFTS) >> np.uint32(8)).astype(np.uint8)
+
+
 def walk(sketches: np.ndarray, rows: np.ndarray, keys: np.ndarray, steps: int) -> tuple[np.ndarray, np.ndarray]:
     """Children after ``steps`` steps of the walkers ``rows`` from the nodes ``keys``.
 
@@ -135,7 +153,7 @@ def confirm(pairs: DataFrame, texts: DataFrame) -> DataFrame:
     def linked(first: pd.Series, second: pd.Series) -> pd.Series:
         out, held, held_set = [], None, None
         for a, b in zip(first, second):
-            if a is not held:
+            if a != held:
                 held, held_set = a, shingle_set(a, SHINGLE)
             other = shingle_set(b, SHINGLE)
             common = len(np.intersect1d(held_set, other, assume_unique=True))
@@ -183,6 +201,46 @@ def across_components(members: DataFrame, labels: DataFrame) -> tuple[DataFrame,
     return pairs, still.filter("not few").select("key", "id")
 
 
+def exhaustive_pairs(members: DataFrame, texts: DataFrame, labels: DataFrame) -> DataFrame:
+    """Likely pairs (a, b, agreeing) of node members in different components.
+
+    Everyone outside a node's main component is held against all its members.
+    Both sides are dealt into blocks, so a task's memory doesn't grow with the
+    node, and a pair is given by the smallest node it meets in alone.
+    """
+    def fine(column: pd.Series) -> pd.Series:
+        return pd.Series([fine_sketch(shingle_set(t, SHINGLE)).tobytes() for t in column], dtype=object)
+
+    nodes_of = members.groupBy("id").agg(F.collect_set("key").alias("keys"))
+    known = (texts.join(nodes_of, "id").select("id", "keys", F.pandas_udf(fine, "binary")("text").alias("sketch"))
+             .join(labels, "id", "left").withColumn("component", F.coalesce("component", "id")).checkpoint())
+    placed = known.select("id", "component", F.explode("keys").alias("key"))
+    mains = (placed.groupBy("key", "component").count().groupBy("key")
+             .agg(F.max(F.struct("count", "component")).alias("most"), F.sum("count").alias("n"))
+             .filter("n > most.count")
+             .select("key", F.col("most.component").alias("main"), F.ceil(F.col("n") / BLOCK).alias("blocks"),
+                     F.ceil((F.col("n") - F.col("most.count")) / BLOCK).alias("minor_blocks")))
+    rows = placed.join(mains, "key").withColumn("minor", F.expr("component <> main"))
+    block = lambda count: F.pmod(F.xxhash64("id"), F.col(count))
+    every = lambda count: F.explode(F.sequence(F.lit(0).cast("long"), F.col(count) - 1))
+    cells = (rows.select("key", "id", F.lit(False).alias("minor"), block("blocks").alias("i"), every("minor_blocks").alias("j"))
+             .unionByName(rows.filter("minor").select("key", "id", "minor", every("blocks").alias("i"), block("minor_blocks").alias("j"))))
+
+    def compare(cell: pd.DataFrame) -> pd.DataFrame:
+        key, few, all_ = cell.key.iloc[0], cell[cell.minor], cell[~cell.minor]
+        sketches = np.frombuffer(b"".join(all_.sketch), np.uint8).reshape(-1, FINE_POSITIONS)
+        ids, components, keys = all_.id.to_numpy(), all_.component.to_numpy(), [set(k) for k in all_["keys"]]
+        out = []
+        for a, component, mine, own in zip(few.id, few.component, few.sketch, few["keys"]):
+            agreeing = np.count_nonzero(sketches == np.frombuffer(mine, np.uint8), axis=1)
+            own = set(own)
+            out += [(a, ids[at], agreeing[at]) for at in np.flatnonzero((agreeing >= LEAST_FINE) & (components != component))
+                    if min(own & keys[at]) == key]
+        return pd.DataFrame(out, columns=["a", "b", "agreeing"])
+
+    return cells.join(known, "id").groupBy("key", "i", "j").applyInPandas(compare, "a long, b long, agreeing long")
+
+
 def still_apart(pairs: DataFrame, labels: DataFrame) -> DataFrame:
     """The pairs (a, b) that known links don't connect."""
     side = lambda x: labels.select(F.col("id").alias(x), F.col("component").alias(f"c_{x}"))
@@ -203,18 +261,28 @@ def link_classes(classes: DataFrame, texts: DataFrame) -> DataFrame:
     best = pairs.groupBy("b").agg(F.max(F.struct(F.bit_count("same"), -F.col("a"))).alias("m")).select((-F.col("m.col2")).alias("a"), "b")
     links = confirm(best, texts).checkpoint()
     labels = connected_components(links)
-    while True:
-        across, large = across_components(members, labels)
-        found = still_apart(pairs, labels).unionByName(likely(agreement(across, sketches)).select("a", "b")).distinct()
-        more = not large.isEmpty()
-        if more:
-            members, pairs = against_hubs(deeper(large.join(sketches.select("id", "sketch"), "id")).distinct(), sketches)
+
+    def connect(found: DataFrame) -> None:
+        nonlocal links, labels
         found = confirm(found, texts).checkpoint()
         if not found.isEmpty():
             links = links.unionByName(found)
             labels = connected_components(links)
-        if not more:
+
+    for depth in range(DEEPEST + 1):
+        across, large = across_components(members, labels)
+        found = still_apart(pairs, labels).unionByName(likely(agreement(across, sketches)).select("a", "b")).distinct()
+        if large.isEmpty():
+            connect(found)
             return labels
+        if depth < DEEPEST:
+            members, pairs = against_hubs(deeper(large.join(sketches.select("id", "sketch"), "id")).distinct(), sketches)
+        connect(found)
+    rest = exhaustive_pairs(large, texts, labels).checkpoint()
+    # The likeliest partner first: once it is linked, the others say nothing new.
+    connect(rest.groupBy("a").agg(F.max(F.struct("agreeing", "b")).alias("m")).select("a", F.col("m.b").alias("b")))
+    connect(still_apart(rest, labels).select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct())
+    return labels
 
 
 def near_duplicates(docs: DataFrame) -> DataFrame:
