@@ -7,6 +7,19 @@ from pyspark.sql import functions as F
 
 from pitwall.session import checkpoint_root
 
+PARTITION_ROWS = 50_000
+
+
+def keep(table: DataFrame) -> DataFrame:
+    """Checkpoint ``table`` and read it back in no more partitions than its rows need.
+
+    Every later shuffle writes files for each partition it reads, which for
+    small tables of many partitions outweigh the rows themselves.
+    """
+    saved = table.checkpoint()
+    least = saved.sparkSession.sparkContext.defaultParallelism
+    return saved.coalesce(max(least, -(-saved.count() // PARTITION_ROWS)))
+
 
 def connected_components(links: DataFrame) -> DataFrame:
     """Columns id and component (its smallest id) for every id in ``links`` (a, b).
@@ -18,16 +31,15 @@ def connected_components(links: DataFrame) -> DataFrame:
     """
     checkpoint_root(links.sparkSession)
     # a is the larger id of every link.
-    edges = (links.filter("a <> b").select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b"))
-             .distinct().checkpoint())
+    edges = keep(links.filter("a <> b").select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct())
     while True:
         both = edges.unionByName(edges.select(F.col("b").alias("a"), F.col("a").alias("b")))
         least = both.groupBy("a").agg(F.least(F.min("b"), F.first("a")).alias("m"))
-        large = both.filter("b > a").join(least, "a").select(F.col("b").alias("a"), F.col("m").alias("b")).distinct()
+        large = both.filter("b > a").join(least, "a").select(F.col("b").alias("a"), F.col("m").alias("b"))
         smallest = large.groupBy("a").agg(F.min("b").alias("m"))
         small = large.join(smallest, "a").select(F.explode(F.array(
             F.struct("a", F.col("m").alias("b")), F.struct(F.col("b").alias("a"), F.col("m").alias("b")))).alias("e"))
-        edges = small.select("e.*").filter("a <> b").distinct().checkpoint()
+        edges = keep(small.select("e.*").filter("a <> b").distinct())
         # Only stars are left once every id is either a centre or tied to one id alone.
         places = edges.select("a").unionByName(edges.select(F.col("b").alias("a")).distinct())
         if places.groupBy("a").count().filter("count > 1").isEmpty():

@@ -25,7 +25,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pitwall.llm.components import connected_components
+from pitwall.llm.components import connected_components, keep
 from pitwall.llm.words import MIX, mix, prepare_python, read_table, shingle_set
 from pitwall.session import checkpoint_root
 
@@ -44,7 +44,7 @@ FEW = 24
 LEAST_AGREEING = 32
 
 # Steps after which nodes that are still large are compared exhaustively.
-DEEPEST = 2
+DEEPEST = 1
 # Positions of the finer sketch used there, and in how many of them a pair must
 # agree: 4 standard deviations below the mean at the threshold.
 FINE_POSITIONS = 512
@@ -172,11 +172,11 @@ def against_hubs(reached: DataFrame, sketches: DataFrame) -> tuple[DataFrame, Da
     node's hub, the smallest id there.
     """
     busy = reached.groupBy("key").agg(F.min("id").alias("hub"), F.count("*").alias("n")).filter("n > 1")
-    members = reached.join(busy.select("key", "hub"), "key").checkpoint()
-    agreed = agreement(members.select(F.col("hub").alias("a"), F.col("id").alias("b")), sketches).checkpoint()
+    members = keep(reached.join(busy.select("key", "hub"), "key"))
+    agreed = keep(agreement(members.select(F.col("hub").alias("a"), F.col("id").alias("b")), sketches))
     shared = agreed.select(F.col("a").alias("hub"), F.col("b").alias("id"), "same")
     members = members.join(shared, ["hub", "id"], "left").select("key", "id", F.coalesce("same", F.lit(-1)).alias("same"))
-    return members.checkpoint(), likely(agreed)
+    return keep(members), likely(agreed)
 
 
 def across_components(members: DataFrame, labels: DataFrame) -> tuple[DataFrame, DataFrame]:
@@ -190,9 +190,9 @@ def across_components(members: DataFrame, labels: DataFrame) -> tuple[DataFrame,
     labelled = members.join(labels, "id", "left").withColumn("component", F.coalesce("component", "id"))
     nodes = (labelled.groupBy("key", "component").count().groupBy("key")
              .agg(F.max(F.struct("count", "component")).alias("most"), F.sum("count").alias("n")).filter("n > most.count"))
-    still = labelled.join(nodes, "key").select(
+    still = keep(labelled.join(nodes, "key").select(
         "key", "id", "same", "component", (F.col("component") != F.col("most.component")).alias("minor"),
-        (F.col("n") - F.col("most.count") <= FEW).alias("few")).checkpoint()
+        (F.col("n") - F.col("most.count") <= FEW).alias("few")))
     others = still.filter("few and minor").groupBy("key").agg(F.collect_list(F.struct("id", "component", "same")).alias("others"))
     apart = POSITIONS - LEAST_AGREEING
     near = F.expr(f"filter(others, o -> o.component <> component and bit_count(o.same ^ same) <= {apart})")
@@ -212,8 +212,8 @@ def exhaustive_pairs(members: DataFrame, texts: DataFrame, labels: DataFrame) ->
         return pd.Series([fine_sketch(shingle_set(t, SHINGLE)).tobytes() for t in column], dtype=object)
 
     nodes_of = members.groupBy("id").agg(F.collect_set("key").alias("keys"))
-    known = (texts.join(nodes_of, "id").select("id", "keys", F.pandas_udf(fine, "binary")("text").alias("sketch"))
-             .join(labels, "id", "left").withColumn("component", F.coalesce("component", "id")).checkpoint())
+    known = keep(texts.join(nodes_of, "id").select("id", "keys", F.pandas_udf(fine, "binary")("text").alias("sketch"))
+             .join(labels, "id", "left").withColumn("component", F.coalesce("component", "id")))
     placed = known.select("id", "component", F.explode("keys").alias("key"))
     mains = (placed.groupBy("key", "component").count().groupBy("key")
              .agg(F.max(F.struct("count", "component")).alias("most"), F.sum("count").alias("n"))
@@ -250,21 +250,21 @@ def still_apart(pairs: DataFrame, labels: DataFrame) -> DataFrame:
 
 def link_classes(classes: DataFrame, texts: DataFrame) -> DataFrame:
     """Component of every class that is linked with another (id, component)."""
-    reached = nodes(classes).checkpoint()
+    reached = keep(nodes(classes))
     # Only documents that share a node are ever compared; fetch their texts once.
-    suspects = (reached.join(reached.groupBy("key").count().filter("count > 1"), "key", "left_semi")
-                .select("id").distinct().checkpoint())
-    sketches = classes.join(suspects, "id", "left_semi").checkpoint()
+    suspects = keep(reached.join(reached.groupBy("key").count().filter("count > 1"), "key", "left_semi")
+                .select("id").distinct())
+    sketches = keep(classes.join(suspects, "id", "left_semi"))
     members, pairs = against_hubs(reached, sketches)
-    texts = texts.join(suspects, "id", "left_semi").checkpoint()
+    texts = keep(texts.join(suspects, "id", "left_semi"))
     # Everyone's most similar hub first; this alone connects most copies.
     best = pairs.groupBy("b").agg(F.max(F.struct(F.bit_count("same"), -F.col("a"))).alias("m")).select((-F.col("m.col2")).alias("a"), "b")
-    links = confirm(best, texts).checkpoint()
+    links = keep(confirm(best, texts))
     labels = connected_components(links)
 
     def connect(found: DataFrame) -> None:
         nonlocal links, labels
-        found = confirm(found, texts).checkpoint()
+        found = keep(confirm(found, texts))
         if not found.isEmpty():
             links = links.unionByName(found)
             labels = connected_components(links)
@@ -278,7 +278,7 @@ def link_classes(classes: DataFrame, texts: DataFrame) -> DataFrame:
         if depth < DEEPEST:
             members, pairs = against_hubs(deeper(large.join(sketches.select("id", "sketch"), "id")).distinct(), sketches)
         connect(found)
-    rest = exhaustive_pairs(large, texts, labels).checkpoint()
+    rest = keep(exhaustive_pairs(large, texts, labels))
     # The likeliest partner first: once it is linked, the others say nothing new.
     connect(rest.groupBy("a").agg(F.max(F.struct("agreeing", "b")).alias("m")).select("a", F.col("m.b").alias("b")))
     connect(still_apart(rest, labels).select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct())
@@ -297,10 +297,10 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     spark = docs.sparkSession
     checkpoint_root(spark)
     prepare_python(spark)
-    described = describe(docs).checkpoint()
+    described = keep(describe(docs))
     full = described.filter("n_shingles > 0 and id is not null")
     # Sets with one digest are equal, so any one of their sketches will do.
-    classes = full.groupBy("digest").agg(F.min(F.struct("id", "n_shingles", "sketch")).alias("c")).select("digest", "c.*").checkpoint()
+    classes = keep(full.groupBy("digest").agg(F.min(F.struct("id", "n_shingles", "sketch")).alias("c")).select("digest", "c.*"))
     labels = link_classes(classes.select("id", "n_shingles", "sketch"), docs.select(F.col("doc_id").alias("id"), "text"))
     named = (classes.select("digest", "id").join(labels, "id", "left")
              .select("digest", F.coalesce("component", "id").alias("component")))
