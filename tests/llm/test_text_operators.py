@@ -208,3 +208,17 @@ def test_likelihood_counts_and_beats_unigrams(spark, none):
     held = [r for r in scored if r.held_out]
     assert sum(r.score for r in held) > 0.7 * sum(r.base_score for r in held)
     assert lm_score.score_documents(none).count() == 0
+
+
+def test_families_of_edited_copies_are_compared_exhaustively(spark):
+    # Made-up texts: one base with more and more words replaced, in one node.
+    words = [f"w{i}" for i in range(150)]
+    texts = [" ".join(f"x{n}" if i in range(3, 3 + 9 * (n % 7), 9) else w for i, w in enumerate(words)) for n in range(40)]
+    rows = spark.createDataFrame(list(enumerate(texts)), "id long, text string")
+    members = rows.selectExpr("id", "explode(array(7L, 9L)) as key")
+    labels = spark.createDataFrame([], "id long, component long")
+    found = [tuple(sorted((r.a, r.b))) for r in near_dedup.exhaustive_pairs(members, rows, labels).collect()]
+    sets = [set(near_dedup.shingle_set(t).tolist()) for t in texts]
+    linked = {(a, b) for a in range(40) for b in range(a + 1, 40)
+              if 100 * len(sets[a] & sets[b]) >= 75 * len(sets[a] | sets[b])}
+    assert linked and linked <= set(found)
