@@ -10,6 +10,7 @@ aggregates first so that a hot key never lands whole in one task.
 from __future__ import annotations
 
 from collections.abc import Callable
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -90,13 +91,18 @@ def _row_key(table: str) -> Column:
 
 def _explode_failures(df: DataFrame, table: str, tests: dict[str, Column],
                       extra: dict[str, Callable[[str], Column]] | None = None) -> DataFrame:
-    """One pass over ``df``: a row per (row, failing test name)."""
+    """One pass over ``df``: a row per (row, failing test name).
+
+    A test that gives NULL passes.  Sound rows are dropped first, in the scan
+    where it can tell.
+    """
     extra = extra or {}
     failures = F.filter(F.array(*[
         F.when(test, F.struct(F.lit(name).alias("name"),
                               *[fn(name).alias(k) for k, fn in extra.items()]))
         for name, test in tests.items()]), lambda x: x.isNotNull())
-    return (df.select(_row_key(table).alias("row_key"), F.explode(failures).alias("f"))
+    return (df.where(reduce(Column.__or__, tests.values()))
+              .select(_row_key(table).alias("row_key"), F.explode(failures).alias("f"))
               .select(F.lit(table).alias("table_name"), "f.*", "row_key"))
 
 
@@ -121,9 +127,7 @@ def _domain_tests(table: str) -> dict[str, Column]:
 
 def check_type_domain(get: TableGetter, tables=STORED_TABLES) -> DataFrame:
     """(table_name, column_name, row_key) for values outside their types."""
-    parts = [_explode_failures(get(t), t, {c: F.coalesce(test, F.lit(False))
-                                            for c, test in _domain_tests(t).items()})
-             for t in tables if _domain_tests(t)]
+    parts = [_explode_failures(get(t), t, _domain_tests(t)) for t in tables if _domain_tests(t)]
     return _union(parts).withColumnRenamed("name", "column_name") \
         .select("table_name", "column_name", "row_key").distinct()
 
@@ -188,24 +192,29 @@ def check_unique(get: TableGetter, tables=STORED_TABLES) -> DataFrame:
 def check_foreign_keys(get: TableGetter, references=FOREIGN_KEYS) -> DataFrame:
     """(table_name, column_name, row_key, missing_id) for dangling references.
 
-    The distinct referenced ids are checked against the parent first; only the
-    few missing ids are then joined back to the child rows.
+    All references of a table are checked together.  Its distinct ids are held
+    against the parents first; only the few missing ones are joined back.
     """
     parts = []
-    for child, column, parent in references:
-        rows = get(child).where(F.col(column).isNotNull())
-        parent_ids = get(parent).select(F.col(PRIMARY_KEYS[parent]).alias(column))
-        missing = rows.select(column).distinct().join(parent_ids, column, "left_anti")
-        parts.append(rows.join(missing, column, "left_semi").select(
-            F.lit(child).alias("table_name"), F.lit(column).alias("column_name"),
-            _row_key(child).alias("row_key"), F.col(column).alias("missing_id")))
+    for child in dict.fromkeys(child for child, _, _ in references):
+        parents = {column: parent for table, column, parent in references if table == child}
+        used = F.explode(F.array(*[F.struct(F.lit(c).alias("column_name"), F.col(c).alias("missing_id"))
+                                   for c in parents]))
+        rows = (get(child).select(_row_key(child).alias("row_key"), used.alias("used"))
+                          .select("row_key", "used.*").where(F.col("missing_id").isNotNull()))
+        known = _union([get(parent).select(F.lit(c).alias("column_name"), F.col(PRIMARY_KEYS[parent]).alias("missing_id"))
+                        for c, parent in parents.items()])
+        pair = ["column_name", "missing_id"]
+        missing = rows.select(*pair).distinct().join(known, pair, "left_anti")
+        parts.append(rows.join(missing, pair, "left_semi").select(
+            F.lit(child).alias("table_name"), "column_name", "row_key", "missing_id"))
     return _union(parts)
 
 
 def check_value_rules(get: TableGetter, tables=("track", "engine", "car", "lap")) -> DataFrame:
     """(table_name, rule_name, row_key, value) for broken check rules."""
     parts = [_explode_failures(get(t), t,
-                               {c: F.coalesce(~rule(c), F.lit(False)) for c, rule in VALUE_RULES[t].items()},
+                               {c: ~rule(c) for c, rule in VALUE_RULES[t].items()},
                                extra={"value": lambda c: F.col(c).cast("string")})
              for t in tables]
     return _union(parts).withColumnRenamed("name", "rule_name") \
@@ -216,11 +225,11 @@ def _row_rules(table: str) -> dict[str, Column]:
     """Every row-level audit rule of ``table``, named as in the audit."""
     tests = {f"not_null:{c}": F.col(c).isNull() for c in required_columns(table)}
     for c, rule in VALUE_RULES.get(table, {}).items():
-        tests[f"check:{c}"] = F.coalesce(~rule(c), F.lit(False))
+        tests[f"check:{c}"] = ~rule(c)
     for c, limit in TEXT_LIMITS.get(table, {}).items():
-        tests[f"length:{c}"] = F.coalesce(F.length(c) > limit, F.lit(False))
+        tests[f"length:{c}"] = F.length(c) > limit
     for c in BYTE_COLUMNS.get(table, ()):
-        tests[f"length:{c}"] = F.coalesce(F.col(c) > 255, F.lit(False))
+        tests[f"length:{c}"] = F.col(c) > 255
     return tests
 
 

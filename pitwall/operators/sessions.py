@@ -1,21 +1,21 @@
 """Time-ordered lap analysis: gaps, sessions, stints, rolling form and
 record progressions.
 
-Every ordered pass goes through ``pitwall.operators.sequence``: a window per
-(key, day) plus a small window over day summaries, so the busiest driver or
-track is spread over as many tasks as it has active days.
+No window holds all laps of a driver or track.  Laps are put in order within a
+day and summed up there; a second window joins the few rows that each day
+leaves.  So the busiest key is spread over as many tasks as it has active days.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from pitwall.functions.clock import clock_text, ms_between
 from pitwall.functions.laps import is_valid_lap
 from pitwall.functions.sqltext import clock_sql, valid_lap_sql
 from pitwall.functions.text import status_key
-from pitwall.operators.sequence import prior_aggregate, prior_last_k, previous_row, running_count
+from pitwall.operators.sequence import prior_last_k, previous_row
 
 ORDER = ["date_time", "id_lap"]
 
@@ -37,35 +37,57 @@ def consecutive_lap_gaps(lap: DataFrame) -> DataFrame:
                        gap.alias("gap_ms"), clock_text(gap).alias("gap_clock"))
 
 
-def _split_at_gaps(laps: DataFrame, keys: list[str], out: str) -> DataFrame:
-    """Number runs of laps per key; a run breaks after a gap over 30 minutes."""
-    laps = previous_row(laps, keys, ORDER, _day(), [])
-    starts = F.col("_prev").isNull() | (F.col("date_time") > F.col("_prev.date_time") + session_gap())
-    return running_count(laps, keys, ORDER, _day(), starts, out).drop("_prev")
+def join_runs(pieces: DataFrame, keys: list[str], out: str, *totals: F.Column) -> DataFrame:
+    """Join runs of laps (start_time, end_time) unless over 30 minutes lie between them.
+
+    The joined runs are numbered in time order as ``out``.  The pieces of one
+    key must not overlap.
+    """
+    in_time = Window.partitionBy(*keys).orderBy("start_time")
+    before = F.lag("end_time").over(in_time)
+    opens = before.isNull() | (F.col("start_time") > before + session_gap())
+    numbered = pieces.withColumn("_opens", opens.cast("int")).withColumn(
+        out, F.sum("_opens").over(in_time.rowsBetween(Window.unboundedPreceding, 0)).cast("int"))
+    return numbered.groupBy(*keys, out).agg(
+        F.min("start_time").alias("start_time"), F.max("end_time").alias("end_time"), *totals)
+
+
+def daily_runs(laps: DataFrame, keys: list[str], *totals: F.Column) -> DataFrame:
+    """Runs of laps within each day, broken by gaps over 30 minutes.
+
+    A day has at most 48 of them per key, so what follows handles few rows
+    however many laps a driver has.
+    """
+    in_day = Window.partitionBy(*keys, "_day").orderBy(*ORDER)
+    before = F.lag("date_time").over(in_day)
+    opens = before.isNull() | (F.col("date_time") > before + session_gap())
+    numbered = laps.withColumn("_day", _day()).withColumn("_opens", opens.cast("int")).withColumn(
+        "_run", F.sum("_opens").over(in_day.rowsBetween(Window.unboundedPreceding, 0)))
+    return numbered.groupBy(*keys, "_day", "_run").agg(
+        F.min("date_time").alias("start_time"), F.max("date_time").alias("end_time"), *totals)
 
 
 def driver_sessions(lap: DataFrame) -> DataFrame:
     """Sessions of each driver, split at gaps over 30 minutes, summarised."""
-    laps = lap.select("id_lap", "id_driver", "id_track", "id_car", "date_time", "laptime_ms",
-                      F.when(F.coalesce(status_key("lap_info") != "DSQ", F.lit(True)),
-                             F.col("laptime_ms")).alias("_undisqualified_ms"))
-    numbered = _split_at_gaps(laps, ["id_driver"], "session_no")
-    return numbered.groupBy("id_driver", F.col("session_no").cast("int").alias("session_no")).agg(
-        F.min("date_time").alias("start_time"), F.max("date_time").alias("end_time"),
-        F.count("*").alias("lap_count"), F.countDistinct("id_track").alias("tracks"),
-        F.countDistinct("id_car").alias("cars"), F.sum("laptime_ms").alias("length_ms"),
-        F.min("_undisqualified_ms").alias("best_ms"))
+    undisqualified = F.when(F.coalesce(status_key("lap_info") != "DSQ", F.lit(True)), F.col("laptime_ms"))
+    runs = daily_runs(lap, ["id_driver"], F.count("*").alias("laps"),
+                      F.collect_set("id_track").alias("track_ids"), F.collect_set("id_car").alias("car_ids"),
+                      F.sum("laptime_ms").alias("ms"), F.min(undisqualified).alias("best"))
+    distinct = lambda ids: F.size(F.array_distinct(F.flatten(F.collect_list(ids)))).cast("long")
+    return join_runs(runs, ["id_driver"], "session_no", F.sum("laps").alias("lap_count"),
+                     distinct("track_ids").alias("tracks"), distinct("car_ids").alias("cars"),
+                     F.sum("ms").alias("length_ms"), F.min("best").alias("best_ms"))
 
 
 def stint_summary(lap: DataFrame) -> DataFrame:
     """Stints of one driver on one track in one car, and their pace."""
     keys = ["id_driver", "id_track", "id_car"]
-    numbered = _split_at_gaps(lap.select(*keys, "id_lap", "date_time", "laptime_ms"), keys, "stint_no")
     order = F.struct("date_time", "id_lap")
-    return numbered.groupBy(*keys, F.col("stint_no").cast("int").alias("stint_no")).agg(
-        F.min("date_time").alias("start_time"), F.max("date_time").alias("end_time"),
-        F.count("*").alias("laps"), F.min_by("laptime_ms", order).alias("first_ms"),
-        F.max_by("laptime_ms", order).alias("last_ms"), F.min("laptime_ms").alias("fastest_ms"))
+    runs = daily_runs(lap, keys, F.count("*").alias("n"), F.min_by("laptime_ms", order).alias("first"),
+                      F.max_by("laptime_ms", order).alias("last"), F.min("laptime_ms").alias("fastest"))
+    return join_runs(runs, keys, "stint_no", F.sum("n").alias("laps"),
+                     F.min_by("first", "start_time").alias("first_ms"),
+                     F.max_by("last", "start_time").alias("last_ms"), F.min("fastest").alias("fastest_ms"))
 
 
 def driver_form_rolling(lap: DataFrame, window: int = 5) -> DataFrame:
@@ -81,14 +103,25 @@ def driver_form_rolling(lap: DataFrame, window: int = 5) -> DataFrame:
 
 
 def track_record_progression(lap: DataFrame) -> DataFrame:
-    """Valid laps that set a new track record, in time order."""
-    laps = lap.where(is_valid_lap()).select("id_track", "id_lap", "id_driver", "date_time", "laptime_ms")
-    with_best = prior_aggregate(laps, ["id_track"], ORDER, _day(), F.col("laptime_ms"), "min", "_record")
-    records = with_best.where(F.col("_record").isNull() | (F.col("laptime_ms") < F.col("_record")))
-    numbered = running_count(records, ["id_track"], ORDER, _day(), F.lit(True), "record_no")
-    return numbered.select("id_track", F.col("record_no").cast("int").alias("record_no"), "id_lap",
-                           "id_driver", "date_time", "laptime_ms",
-                           (F.col("_record") - F.col("laptime_ms")).alias("improvement_ms"))
+    """Valid laps that set a new track record, in time order.
+
+    The best lap of every track and hour comes first.  Only laps below the best
+    of all earlier hours can be records, so few rows are put in order.
+    """
+    laps = (lap.where(is_valid_lap()).select("id_track", "id_lap", "id_driver", "date_time", "laptime_ms")
+               .withColumn("_day", _day()).withColumn("_hour", F.hour("date_time")))
+    hour = ["id_track", "_day", "_hour"]
+    earlier_hours = (Window.partitionBy("id_track").orderBy("_day", "_hour")
+                           .rowsBetween(Window.unboundedPreceding, -1))
+    bests = laps.groupBy(*hour).agg(F.min("laptime_ms").alias("_best")).select(
+        *hour, F.min("_best").over(earlier_hours).alias("_before"))
+    below = F.col("_before").isNull() | (F.col("laptime_ms") < F.col("_before"))
+    in_time = Window.partitionBy("id_track").orderBy(*ORDER)
+    record = F.min("laptime_ms").over(in_time.rowsBetween(Window.unboundedPreceding, -1))
+    records = (laps.join(bests, hour, "left").where(below).withColumn("_record", record)
+                   .where(F.col("_record").isNull() | (F.col("laptime_ms") < F.col("_record"))))
+    return records.select("id_track", F.row_number().over(in_time).alias("record_no"), "id_lap", "id_driver",
+                          "date_time", "laptime_ms", (F.col("_record") - F.col("laptime_ms")).alias("improvement_ms"))
 
 
 CONSECUTIVE_LAP_GAPS_SQL = f"""

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from pitwall.functions.clock import clock_text, epoch_micros, ms_between
 from pitwall.functions.sqltext import clock_sql
+from pitwall.operators.ingest import within_span
 from pitwall.sources.schemas import LAP_NATURAL_KEY
 
 
@@ -140,7 +141,7 @@ def feed_duplicates(lap_feed: DataFrame, lap: DataFrame) -> DataFrame:
     key = list(LAP_NATURAL_KEY)
     rows = lap_feed.groupBy(*lap_feed.columns).agg(F.count("*").alias("copies"))
     per_key = rows.groupBy(*key).agg(F.count("*").alias("_variants"))
-    stored = (lap.select(*key).join(lap_feed.select(*key).distinct(), key, "left_semi")
+    stored = (lap.select(*key).where(within_span(lap_feed)).join(lap_feed.select(*key).distinct(), key, "left_semi")
                  .distinct().withColumn("stored", F.lit(True)))
     out = (rows.join(per_key, key).join(stored, key, "left")
                .withColumn("stored", F.coalesce("stored", F.lit(False)))

@@ -8,12 +8,13 @@ stored lap files together with the run's ``lap`` folder.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from pitwall.operators import ingest
 from pitwall.operators.identity import high_water_mark, partitions_for
 from pitwall.session import new_run_dir
+from pitwall.sources.schemas import LAP_NATURAL_KEY
 from pitwall.sources.sinks import replace_table
 from pitwall.sources.tables import load_tables
 
@@ -51,6 +52,12 @@ def lap_ingest_batch(spark: SparkSession, tables_dir: str, out_dir: str | None =
     return _save_ingest(spark, result, out_dir or new_run_dir(spark, "lap_ingest_batch"), log=True)
 
 
+def lap_table_after_ingest(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """The lap table once the feed is ingested: all laps stored before and those it adds."""
+    result = lap_ingest_batch(spark, tables_dir, out_dir)
+    return load_tables(spark, tables_dir).lap.unionByName(ingest.accepted_laps(result))
+
+
 def validated_append_laps(spark: SparkSession, tables_dir: str, strict: bool = False,
                           out_dir: str | None = None) -> DataFrame:
     """Append the feed rows that meet every stored-lap rule.
@@ -71,9 +78,7 @@ def validated_append_laps(spark: SparkSession, tables_dir: str, strict: bool = F
 def ingest_reject_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per arrival day: accepted, rejected by reason, disqualified."""
     t = load_tables(spark, tables_dir)
-    result = ingest.ingest_feed(t.lap_feed, t.lap, t.driver, t.track, t.car,
-                                high_water_mark(t.lap, "id_lap"))
-    return ingest.ingest_summary(result)
+    return ingest.ingest_summary(ingest.classify_feed(t.lap_feed, t.lap, t.driver, t.track, t.car))
 
 
 def incremental_lap_batches(spark: SparkSession, tables_dir: str,
@@ -91,27 +96,27 @@ def incremental_lap_batches(spark: SparkSession, tables_dir: str,
     screened = ingest.screen_feed(t.lap_feed, t.driver, t.track, t.car) \
         .withColumn("round", F.to_date("received_at"))
     screened = replace_table(spark, screened, f"{run}/screened")
-    collisions = replace_table(spark, ingest.stored_collisions(screened, t.lap, span_from=t.lap_feed),
+    collisions = replace_table(spark, ingest.stored_collisions(screened, t.lap, ingest.within_span(t.lap_feed)),
                                f"{run}/stored_collisions")
     # One row per arrival day: the rounds and their sizes.
     sizes = {r["round"]: r["rows"] for r in
              screened.groupBy("round").agg(F.count("*").alias("rows")).orderBy("round").collect()}
     rounds = sorted(sizes)
     last_id = high_water_mark(t.lap, "id_lap")
-    key = ["id_driver", "id_track", "id_car", "date_time"]
     taken = collisions
     for day in rounds:
         todays = screened.where(F.col("round") == F.lit(day)).drop("round")
+        used = Observation()
         result = ingest.number_accepted(ingest.settle_duplicates(todays, taken), last_id,
-                                        partitions=partitions_for(sizes[day]))
-        result = replace_table(spark, result.withColumn("round", F.lit(day)),
-                               f"{run}/result/round={day.isoformat()}")
-        replace_table(spark, ingest.accepted_laps(result), f"{run}/lap/round={day.isoformat()}")
-        appended = spark.read.parquet(f"{run}/lap").where(F.col("round").cast("date") <= F.lit(day))
-        replace_table(spark, ingest.rejected_rows(result), f"{run}/rejected/round={day.isoformat()}")
-        replace_table(spark, ingest.invalidation_log(result), f"{run}/invalidation_log/round={day.isoformat()}")
-        last_id = max(last_id, high_water_mark(result, "id_lap"))
-        taken = collisions.unionByName(appended.select(*key))
+                                        partitions=partitions_for(sizes[day])).observe(used, F.max("id_lap").alias("id"))
+        result.write.mode("overwrite").parquet(f"{run}/result/round={day.isoformat()}")
+        last_id = used.get["id"] or last_id
+        done = spark.read.schema(result.schema.add("round", "date")).parquet(f"{run}/result")
+        done = done.where(F.col("round") <= F.lit(day))
+        taken = collisions.unionByName(ingest.accepted_laps(done).select(*LAP_NATURAL_KEY))
     out = spark.read.parquet(f"{run}/result")
+    replace_table(spark, ingest.accepted_laps(out), f"{run}/lap")
+    replace_table(spark, ingest.rejected_rows(out), f"{run}/rejected")
+    replace_table(spark, ingest.invalidation_log(out), f"{run}/invalidation_log")
     return out.select(F.col("round").cast("date").alias("round"), "outcome", "reason", "id_lap", "batch_id",
                       "received_at", "id_driver", "id_track", "id_car", "date_time", "lap_info")

@@ -24,6 +24,7 @@ from pitwall.functions.clock import clock_is_valid
 from pitwall.functions.laps import split_check_fails
 from pitwall.functions.text import status_key
 from pitwall.operators.ingest import PARSED_FEED_SQL, parsed_clocks
+from pitwall.operators.sessions import join_runs
 from pitwall.session import ship_library
 from pitwall.sources.schemas import LAP_NATURAL_KEY
 from pitwall.streaming.sinks import init_epochs, latest_rows, read_epochs, write_epoch
@@ -52,21 +53,20 @@ def _run_changelog(agg: DataFrame, sink: str, checkpoint: str, schema: T.StructT
 
 HOURLY_SCHEMA = T.StructType([
     T.StructField("id_track", T.LongType()), T.StructField("hour", T.TimestampNTZType()),
-    T.StructField("laps", T.LongType()), T.StructField("drivers", T.LongType()),
+    T.StructField("id_driver", T.LongType()), T.StructField("laps", T.LongType()),
     T.StructField("failing", T.LongType())])
 
 
 def track_hourly_counts(feed_stream: DataFrame) -> DataFrame:
-    """Streaming laps, distinct drivers and split failures per track and hour."""
+    """Streaming laps and split failures per track, hour and driver."""
     rows = parsed_clocks(feed_stream.dropDuplicates())
     all_valid = F.coalesce(clock_is_valid("laptime") & clock_is_valid("split1") & clock_is_valid("split2")
                            & clock_is_valid("split3"), F.lit(False))
     failing = all_valid & split_check_fails()
     # From the fields, so that the session's time zone has no say.
     hour = F.expr("CAST(to_date(date_time) AS TIMESTAMP_NTZ) + make_dt_interval(0, extract(HOUR FROM date_time))")
-    return rows.groupBy("id_track", hour.alias("hour")).agg(
-        F.count("*").alias("laps"), F.size(F.collect_set("id_driver")).cast("long").alias("drivers"),
-        F.sum(failing.cast("long")).alias("failing"))
+    return rows.groupBy("id_track", hour.alias("hour"), "id_driver").agg(
+        F.count("*").alias("laps"), F.sum(failing.cast("long")).alias("failing"))
 
 
 def start_track_hourly_counts(feed_stream: DataFrame, sink: str, checkpoint: str,
@@ -75,7 +75,10 @@ def start_track_hourly_counts(feed_stream: DataFrame, sink: str, checkpoint: str
 
 
 def track_hourly_result(spark: SparkSession, sink: str) -> DataFrame:
-    return latest_rows(read_epochs(spark, sink, HOURLY_SCHEMA), ["id_track", "hour"])
+    """Laps, distinct drivers and split failures per track and hour."""
+    latest = latest_rows(read_epochs(spark, sink, HOURLY_SCHEMA), ["id_track", "hour", "id_driver"])
+    return latest.groupBy("id_track", "hour").agg(
+        F.sum("laps").alias("laps"), F.count("id_driver").alias("drivers"), F.sum("failing").alias("failing"))
 
 
 # ----------------------------------------------------- personal best laps
@@ -117,9 +120,9 @@ _STATE_SCHEMA = "starts array<timestamp_ntz>, ends array<timestamp_ntz>, laps ar
 
 
 def _merge_sessions(key, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    """Fold a driver's new lap times into their sessions.
+    """Fold a driver's new lap times of one day into that day's sessions.
 
-    The state holds the driver's sessions as (start, end, laps).  New laps
+    The state holds the day's sessions as (start, end, laps).  New laps
     become one-lap sessions; sessions then merge wherever the next starts at
     most 30 minutes after the previous ends.  Emits the sessions that are new
     or changed, and marks removed the ones merged away.
@@ -155,10 +158,11 @@ def _merge_sessions(key, batches: Iterator[pd.DataFrame], state: GroupState) ->
 
 
 def driver_sessions(feed_stream: DataFrame) -> DataFrame:
-    """Streaming sessions per driver from distinct natural keys of feed laps."""
+    """Streaming sessions per driver and day from distinct natural keys of feed laps."""
     ship_library(feed_stream.sparkSession)
-    laps = feed_stream.dropDuplicates(list(LAP_NATURAL_KEY)).select("id_driver", "date_time")
-    return laps.groupBy("id_driver").applyInPandasWithState(
+    laps = feed_stream.dropDuplicates(list(LAP_NATURAL_KEY)).select(
+        "id_driver", "date_time", F.to_date("date_time").alias("day"))
+    return laps.groupBy("id_driver", "day").applyInPandasWithState(
         _merge_sessions, SESSION_SCHEMA, _STATE_SCHEMA, "update", GroupStateTimeout.NoTimeout)
 
 
@@ -168,8 +172,10 @@ def start_driver_sessions(feed_stream: DataFrame, sink: str, checkpoint: str,
 
 
 def driver_session_result(spark: SparkSession, sink: str) -> DataFrame:
+    """Sessions of every driver; those that go on past midnight are joined here."""
     latest = latest_rows(read_epochs(spark, sink, SESSION_SCHEMA), ["id_driver", "start_time"])
-    return latest.where(~F.col("removed")).select("id_driver", "start_time", "end_time", "laps")
+    return join_runs(latest.where(~F.col("removed")), ["id_driver"], "session_no",
+                     F.sum("laps").alias("laps")).drop("session_no")
 
 
 def _parsed_distinct_feed_sql() -> str:
