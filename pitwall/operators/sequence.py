@@ -69,14 +69,6 @@ def previous_row(df: DataFrame, keys: Sequence[str], order: Sequence[str], bucke
     return prior_aggregate(df, keys, order, bucket, F.struct(*fields), "max", out)
 
 
-def running_count(df: DataFrame, keys: Sequence[str], order: Sequence[str], bucket: Column,
-                  flag: Column, out: str) -> DataFrame:
-    """Add ``out``: number of rows up to and including this one where ``flag``."""
-    counted = prior_aggregate(df, keys, order, bucket, flag.cast("long"), "sum", "_prior_count")
-    return (counted.withColumn(out, F.col("_prior_count") + flag.cast("long"))
-                   .drop("_prior_count"))
-
-
 def prior_last_k(df: DataFrame, keys: Sequence[str], order: Sequence[str], bucket: Column,
                  value: Column, k: int, out: str) -> DataFrame:
     """Add array ``out``: ``value`` of up to ``k`` preceding rows, oldest first."""

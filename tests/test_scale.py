@@ -9,14 +9,15 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from pitwall.functions.sql_functions import register_sql_functions
-from pitwall.operators import analytics, leaderboards, model, sessions
-from pitwall.operators.sequence import prior_aggregate, prior_last_k, previous_row, rank_by_value, running_count
+from pitwall.operators import analytics, integrity, leaderboards, model, sessions
+from pitwall.operators.sequence import prior_aggregate, prior_last_k, previous_row, rank_by_value
 from pitwall.plans import ingest as ingest_jobs
 from pitwall.plans import reports
 from pitwall.sources.tables import load_tables
 
 from tests.conftest import data_dir
 from tests.oracle import normalized
+from tests.rows import frame
 
 
 @pytest.fixture(scope="module")
@@ -37,17 +38,13 @@ def test_prior_aggregates_match_plain_windows(skewed):
     expected = skewed.select("seq", F.min("v").over(w).alias("mn"), F.coalesce(F.sum("v").over(w), F.lit(0))
                              .alias("sm"), F.lag("seq").over(Window.partitionBy("k").orderBy(*order)).alias("prev"),
                              F.collect_list("v").over(Window.partitionBy("k").orderBy(*order).rowsBetween(-3, -1))
-                             .alias("last3"),
-                             F.sum((F.col("v") > 50).cast("long")).over(Window.partitionBy("k").orderBy(*order)
-                                                                        .rowsBetween(Window.unboundedPreceding, 0))
-                             .alias("cnt"))
+                             .alias("last3"))
     bucket = F.to_date("t")
     got = prior_aggregate(skewed, ["k"], order, bucket, F.col("v"), "min", "mn")
     got = prior_aggregate(got, ["k"], order, bucket, F.col("v"), "sum", "sm")
     got = previous_row(got, ["k"], order, bucket, ["seq"], "p")
     got = prior_last_k(got, ["k"], order, bucket, F.col("v"), 3, "last3")
-    got = running_count(got, ["k"], order, bucket, F.col("v") > 50, "cnt")
-    got = got.select("seq", "mn", "sm", F.col("p.seq").alias("prev"), "last3", "cnt")
+    got = got.select("seq", "mn", "sm", F.col("p.seq").alias("prev"), "last3")
     assert normalized(got.collect()) == normalized(expected.collect())
 
 
@@ -73,6 +70,16 @@ def test_ordered_jobs_plan_without_python_or_cartesian(spark, job):
         assert banned not in plan
 
 
+def test_laps_are_scanned_no_more_than_needed(spark):
+    lap = load_tables(spark, data_dir("sf0.001")).lap
+    scans = lambda df: _plan(df).count("FileScan parquet")
+    assert scans(sessions.driver_sessions(lap)) == scans(sessions.stint_summary(lap)) == 1
+    assert scans(sessions.track_record_progression(lap)) == 2
+    get = lambda table: lap if table == "lap" else frame(spark, table, [])
+    assert scans(integrity.integrity_audit(get)) <= 6
+    assert "PushedFilters: [Or(" in _plan(integrity.check_not_null(get, ["lap"]))
+
+
 def test_lap_windows_are_split_by_day(spark):
     lap = load_tables(spark, data_dir("sf0.001")).lap
     plan = _plan(sessions.consecutive_lap_gaps(lap))
