@@ -7,13 +7,15 @@ class, in which each word has its share of the corpus counts.
 
 from __future__ import annotations
 
+from collections.abc import Iterable
+from math import isqrt
+
 import numpy as np
 
 HIDDEN = 24
+# Least words of a class; with many head words, classes grow as their number does.
 CLASS_WORDS = 64
 WINDOW = 32
-# A small corpus is read again and again until it has given so many windows.
-LEAST_STEPS = 400
 
 
 def log_softmax(x: np.ndarray) -> np.ndarray:
@@ -28,16 +30,17 @@ class GruModel:
         """``counts`` are the corpus counts of the head words, then of all rare ones together."""
         rng = np.random.default_rng(seed)
         self.rare, self.hidden = len(counts) - 1, hidden
-        self.classes = -(-self.rare // CLASS_WORDS) + 1
+        self.class_words = max(CLASS_WORDS, isqrt(self.rare))
+        self.classes = -(-self.rare // self.class_words) + 1
         scale = 1 / np.sqrt(hidden)
         draw = lambda *shape: rng.uniform(-scale, scale, shape).astype(np.float32)
         # Start from the corpus frequencies: classes, and words within them.
-        smooth = np.append(counts[:-1], np.zeros((self.classes - 1) * CLASS_WORDS - self.rare)).reshape(-1, CLASS_WORDS)
+        smooth = np.append(counts[:-1], np.zeros((self.classes - 1) * self.class_words - self.rare)).reshape(-1, self.class_words)
         weight = np.append(smooth.sum(axis=1), counts[-1]) + 0.5
         self.p = {
             "word": draw(len(counts), 3 * hidden), "state": draw(hidden, 3 * hidden), "bias": np.zeros(3 * hidden, np.float32),
             "class": draw(hidden, self.classes) * np.float32(0.1), "class_bias": np.log(weight / weight.sum()).astype(np.float32),
-            "out": draw(self.classes - 1, hidden, CLASS_WORDS) * np.float32(0.1),
+            "out": draw(self.classes - 1, hidden, self.class_words) * np.float32(0.1),
             "out_bias": np.log((smooth + 0.01) / (smooth + 0.01).sum(axis=1, keepdims=True)).astype(np.float32)}
 
     def run(self, words: np.ndarray, state: np.ndarray, keep: bool = False) -> tuple[np.ndarray, list]:
@@ -58,14 +61,14 @@ class GruModel:
 
     def log_probs(self, states: np.ndarray, targets: np.ndarray) -> np.ndarray:
         """Natural log probability of each target; of the rare class alone for rare words."""
-        cls = np.where(targets == self.rare, self.classes - 1, targets // CLASS_WORDS)
+        cls = np.where(targets == self.rare, self.classes - 1, targets // self.class_words)
         rows = np.arange(len(targets))
         out = log_softmax(states @ self.p["class"] + self.p["class_bias"])[rows, cls]
         order = np.argsort(cls, kind="stable")
         for c, where in enumerate(np.split(order, np.searchsorted(cls[order], np.arange(1, self.classes)))[:-1]):
             if len(where):
                 words = log_softmax(states[where] @ self.p["out"][c] + self.p["out_bias"][c])
-                out[where] += words[np.arange(len(where)), targets[where] % CLASS_WORDS]
+                out[where] += words[np.arange(len(where)), targets[where] % self.class_words]
         return out
 
     def score(self, texts: list[np.ndarray], window: int = 64) -> np.ndarray:
@@ -102,7 +105,7 @@ class GruModel:
         grads = {k: np.zeros_like(v) for k, v in p.items()}
         step, column = np.nonzero(targets >= 0)
         words, seen = targets[step, column], states[1:][step, column]
-        cls = np.where(words == self.rare, self.classes - 1, words // CLASS_WORDS)
+        cls = np.where(words == self.rare, self.classes - 1, words // self.class_words)
         share = np.float32(1 / max(1, len(words)))
         logs = log_softmax(seen @ p["class"] + p["class_bias"])
         loss = -logs[np.arange(len(words)), cls].sum()
@@ -115,7 +118,7 @@ class GruModel:
             where = np.flatnonzero(cls == c)
             if len(where):
                 logs = log_softmax(seen[where] @ p["out"][c] + p["out_bias"][c])
-                at = np.arange(len(where)), words[where] % CLASS_WORDS
+                at = np.arange(len(where)), words[where] % self.class_words
                 loss -= logs[at].sum()
                 error = np.exp(logs)
                 error[at] -= 1
@@ -138,30 +141,57 @@ class GruModel:
         grads["bias"] = given.sum(axis=(0, 1))
         return grads, states[-1], float(loss)
 
-    def fit(self, texts: list[np.ndarray], batch: int = 48, epochs: int = 2, rate: float = 0.01, seed: int = 0) -> GruModel:
-        """Truncated backpropagation through time: gradients stop at a window's start, states don't."""
-        rng, step = np.random.default_rng(seed), 0
+    def weights(self) -> np.ndarray:
+        """All weights in one row."""
+        return np.concatenate([v.ravel() for v in self.p.values()])
+
+    def set_weights(self, row: np.ndarray) -> GruModel:
+        ends = np.cumsum([v.size for v in self.p.values()])
+        self.p = {k: part.reshape(v.shape).astype(np.float32)
+                  for (k, v), part in zip(self.p.items(), np.split(row, ends[:-1]))}
+        return self
+
+    def fit(self, groups: Iterable[list[np.ndarray]], least_steps: int = 0, batch: int = 96, rate: float = 0.01, seed: int = 0) -> int:
+        """Learn from every text of every group; returns the number of words read.
+
+        Truncated backpropagation through time: gradients stop at a window's
+        start, states don't.  The last group is read again until ``least_steps``
+        windows were learnt from.
+        """
+        rng, step, read = np.random.default_rng(seed), 0, 0
         first, second = ({k: np.zeros_like(v) for k, v in self.p.items()} for _ in range(2))
-        order = sorted((i for i in range(len(texts)) if len(texts[i])), key=lambda i: len(texts[i]))
-        batches = [order[i:i + batch] for i in range(0, len(order), batch)]
-        windows = sum(-(-len(texts[b[-1]]) // WINDOW) for b in batches)
-        epochs = max(epochs, -(-LEAST_STEPS // max(1, windows)))
-        for epoch in range(epochs):
+
+        def learn(texts: list[np.ndarray]) -> None:
+            nonlocal step
+            order = sorted(range(len(texts)), key=lambda i: -len(texts[i]))
+            batches = [order[i:i + batch] for i in range(0, len(order), batch)]
             for b in rng.permutation(len(batches)):
                 rows = [texts[i] for i in batches[b]]
-                words = np.full((max(map(len, rows)), len(rows)), -1, np.int64)
-                for column, row in enumerate(rows):
-                    words[:len(row), column] = row
-                inputs = np.vstack([np.full((1, len(rows)), self.rare), np.maximum(words[:-1], 0)])
+                sizes, last = np.array([len(r) for r in rows]), np.full(len(rows), self.rare)
                 state = np.zeros((len(rows), self.hidden), np.float32)
-                for at in range(0, len(words), WINDOW):
-                    grads, state, _ = self.gradients(inputs[at:at + WINDOW], words[at:at + WINDOW], state)
+                for at in range(0, len(rows[0]), WINDOW):
+                    # Longest first, so texts that have ended drop out at the end.
+                    active = int(np.count_nonzero(sizes > at))
+                    words = np.full((min(WINDOW, len(rows[0]) - at), active), -1, np.int64)
+                    for column, row in enumerate(rows[:active]):
+                        part = row[at:at + WINDOW]
+                        words[:len(part), column] = part
+                    inputs = np.vstack([last[None, :active], np.maximum(words[:-1], 0)])
+                    grads, state, _ = self.gradients(inputs, words, state[:active])
+                    last = np.maximum(words[-1], 0)
                     step += 1
-                    norm = np.sqrt(sum(float((g * g).sum()) for g in grads.values()))
+                    norm = np.sqrt(sum(float(np.vdot(g, g)) for g in grads.values()))
                     for k, g in grads.items():
                         g *= np.float32(min(1.0, 1 / (norm + 1e-8)))
-                        first[k] += 0.1 * (g - first[k])
-                        second[k] += 0.01 * (g * g - second[k])
-                        self.p[k] -= np.float32(rate * (1 - 0.9 * epoch / epochs) / (1 - 0.9 ** step)) * first[k] / (
+                        first[k] += np.float32(0.1) * (g - first[k])
+                        second[k] += np.float32(0.01) * (g * g - second[k])
+                        self.p[k] -= np.float32(rate / (1 - 0.9 ** step)) * first[k] / (
                             np.sqrt(second[k] / np.float32(1 - 0.99 ** step)) + np.float32(1e-6))
-        return self
+
+        texts: list[np.ndarray] = []
+        for texts in groups:
+            read += sum(map(len, texts))
+            learn(texts)
+        while texts and step < least_steps:
+            learn(texts)
+        return read

@@ -1,14 +1,21 @@
 """Log-likelihood of whole documents, by a unigram and a recurrent model.
 
 Every word of the training documents is counted.  The recurrent model knows
-the most frequent words one by one and all others as one class, in which a
-word has its smoothed share of the counts.  Tasks hold the counts of the
-hundred thousand most frequent words; those of the others come by a join.
+the most frequent words one by one, the more the larger the corpus, and all
+others as one class, in which a word has its smoothed share of the counts.
+Tasks hold the counts of the hundred thousand most frequent words or more;
+those of the others come by a join.
+
+The recurrent model learns from every training document, where it lies.  The
+documents are dealt into rounds; in each, every task goes on from the same
+weights with its own documents, and the weights of all tasks are averaged.
 """
 
 from __future__ import annotations
 
+import copy
 from collections.abc import Iterator
+from math import isqrt
 
 import numpy as np
 import pandas as pd
@@ -19,11 +26,14 @@ from pitwall.llm.gru import GruModel
 from pitwall.llm.words import prepare_python, read_table, word_hashes
 from pitwall.session import checkpoint_root
 
-# Words with an output of their own, and words whose counts every task holds.
+# Least number of words with an output of their own, and of words whose counts every task holds.
 HEAD_WORDS = 2048
 HELD_WORDS = 100_000
-# The recurrent weights are fitted on at most this many texts, picked by a hash.
-TRAINING_TEXTS = 2_000
+# How often the tasks' weights are averaged while the training documents are read once.
+ROUNDS = 4
+# Windows that a task learns from in a round at least, and tokens that are worth a task.
+LEAST_STEPS = 100
+TASK_TOKENS = 250_000
 SMOOTHING = 0.1
 # Stands for the end of a text, which counts as one token.
 END = np.uint64(0x656E64)
@@ -41,6 +51,14 @@ def held_out(doc_id: Column) -> Column:
     return F.coalesce(F.crc32(doc_id.cast("string").cast("binary")) % 10 == 0, F.lit(False))
 
 
+def head_words(total: int) -> int:
+    """Words with an output of their own in a corpus of ``total`` tokens.
+
+    Their number grows with the root of the corpus, so each keeps enough examples.
+    """
+    return max(HEAD_WORDS, 2 * isqrt(total))
+
+
 def count_tokens(docs: DataFrame) -> DataFrame:
     """How often each token (word, a hash) occurs in column ``text``."""
 
@@ -58,7 +76,7 @@ class Vocabulary:
 
     def __init__(self, words: np.ndarray, counts: np.ndarray, total: int, distinct: int):
         self.total, self.distinct = total, distinct
-        self.head = min(HEAD_WORDS, len(words))
+        self.head = min(head_words(total), len(words))
         order = np.argsort(words)
         self.words, self.place, self.counts = words[order], order, counts[order]
         self.head_count = int(counts[:self.head].sum())
@@ -87,18 +105,52 @@ class Vocabulary:
 def learn(docs: DataFrame, counts: DataFrame) -> tuple[Vocabulary, GruModel]:
     """A vocabulary and a fitted model from documents (doc_id, text) and their token counts."""
     sums = counts.agg(F.sum("n"), F.count("*")).head()
-    top = counts.orderBy(F.desc("n"), "word").limit(HELD_WORDS).toPandas()
-    vocabulary = Vocabulary(top.word.to_numpy(np.int64).view(np.uint64), top.n.to_numpy(np.int64), int(sums[0] or 0), int(sums[1]))
-    # Ids are put in order first, so that only the picked texts move.
-    picked = docs.select("doc_id").orderBy(F.xxhash64("doc_id"), "doc_id").limit(TRAINING_TEXTS)
-    sample = docs.join(F.broadcast(picked), "doc_id", "left_semi")
-
-    def ids(texts: pd.Series) -> pd.Series:
-        return pd.Series([vocabulary.ids(vocabulary.find(tokens(t))[0]).tolist() for t in texts], dtype=object)
-
-    rows = sample.select(F.pandas_udf(ids, "array<int>")("text").alias("ids")).collect()
-    frequency = np.append(top.n.to_numpy(np.float64)[:vocabulary.head], max(0, vocabulary.total - vocabulary.head_count))
-    return vocabulary, GruModel(frequency).fit([np.array(r.ids, np.int64) for r in rows])
+    total = int(sums[0] or 0)
+    top = counts.orderBy(F.desc("n"), "word").limit(max(HELD_WORDS, head_words(total))).toPandas()
+    vocabulary = Vocabulary(top.word.to_numpy(np.int64).view(np.uint64), top.n.to_numpy(np.int64), total, int(sums[1]))
+    frequency = np.append(top.n.to_numpy(np.float64)[:vocabulary.head], max(0, total - vocabulary.head_count))
+    model = GruModel(frequency)
+    for turn in range(ROUNDS):
+        mine = docs.filter(F.pmod(F.xxhash64("doc_id", "text"), F.lit(ROUNDS)) == turn).select("text")
+        model = train_round(mine, vocabulary, model, total // ROUNDS, 0.01 * (1 - 0.9 * turn / ROUNDS))
+    return vocabulary, model
+
+
+def train_round(docs: DataFrame, vocabulary: Vocabulary, model: GruModel, size: int, rate: float) -> GruModel:
+    """``model`` after every text of ``docs``, about ``size`` tokens: the mean of what the tasks learnt.
+
+    A task's weights count by the number of tokens it read.
+    """
+    shared = docs.sparkSession.sparkContext.broadcast((vocabulary, model))
+
+    def learn(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        vocabulary, start = shared.value
+        own = copy.copy(start).set_weights(start.weights())
+
+        def groups() -> Iterator[list[np.ndarray]]:
+            texts, held = [], 0
+            for batch in batches:
+                for text in batch.text:
+                    texts.append(vocabulary.ids(vocabulary.find(tokens(text))[0]).astype(np.int32))
+                    held += len(texts[-1])
+                    if held >= GROUP_TOKENS:
+                        yield texts
+                        texts, held = [], 0
+            if texts:
+                yield texts
+
+        read = own.fit(groups(), LEAST_STEPS, rate=rate)
+        if read:
+            yield pd.DataFrame({"n": [read], "weights": [own.weights().tobytes()]})
+
+    def add(a: tuple | None, b: tuple | None) -> tuple | None:
+        return a or b if a is None or b is None else (a[0] + b[0], a[1] + b[1])
+
+    learnt = docs.coalesce(max(1, size // TASK_TOKENS)).mapInPandas(learn, "n long, weights binary").rdd.map(
+        lambda r: (r.n, np.frombuffer(r.weights, np.float32) * np.float64(r.n)))
+    found = learnt.treeAggregate(None, add, add, depth=3)
+    shared.unpersist()
+    return model if found is None else model.set_weights(found[1] / found[0])
 
 
 SCORED = ("n_tokens long, held_known long, held_base double, model double, rare_held double, rare array<long>")

@@ -222,3 +222,14 @@ def test_families_of_edited_copies_are_compared_exhaustively(spark):
     linked = {(a, b) for a in range(40) for b in range(a + 1, 40)
               if 100 * len(sets[a] & sets[b]) >= 75 * len(sets[a] | sets[b])}
     assert linked and linked <= set(found)
+
+
+def test_likelihood_learns_from_every_training_document(spark):
+    """The recurrent weights of a word move only if a text with it was learnt from."""
+    docs = spark.createDataFrame([(i, f"w{i}") for i in range(2500)], "doc_id long, text string").repartition(4)
+    vocabulary, model = lm_score.learn(docs, lm_score.count_tokens(docs).cache())
+    fresh = gru.GruModel(np.ones(vocabulary.head + 1))
+    moved = (model.p["word"] != fresh.p["word"]).any(axis=1)
+    # Nothing follows the end of a text, the most frequent token.
+    assert moved[1:].all() and len(moved) == 2049
+    assert lm_score.head_words(10 ** 10) > lm_score.head_words(10 ** 8) > lm_score.HEAD_WORDS
