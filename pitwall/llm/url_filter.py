@@ -73,7 +73,7 @@ def rejected_branches(templates: DataFrame) -> DataFrame:
     Needs host, template and bad: 1 for a page known to be bad, 0 for a good
     one, null for an unknown one.  A branch whose share is close to its
     siblings' (same host and depth) counts with them; all shares are smoothed
-    towards the overall one.
+    towards the overall one.  A branch without known pages is never rejected.
     """
     branches = templates.groupBy("host", "template").agg(
         F.count("*").alias("n_pages"), F.count("bad").cast("double").alias("known"),
@@ -90,7 +90,8 @@ def rejected_branches(templates: DataFrame) -> DataFrame:
     return (share.withColumn("merged", alike)
             .withColumn("bad_share", F.when(alike, smooth(F.col("all_bad"), F.col("all_known")))
                         .otherwise(smooth(F.col("bad"), F.col("known"))))
-            .select("host", "template", "n_pages", "merged", "bad_share", (F.col("bad_share") >= REJECT_FROM).alias("rejected")))
+            .select("host", "template", "n_pages", "merged", "bad_share",
+                    ((F.col("known") > 0) & (F.col("bad_share") >= REJECT_FROM)).alias("rejected")))
 
 
 def filter_urls(pages: DataFrame, url: str = "url", bad: Column | None = None, rules=RULES) -> DataFrame:

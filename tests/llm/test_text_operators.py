@@ -233,3 +233,11 @@ def test_likelihood_learns_from_every_training_document(spark):
     # Nothing follows the end of a text, the most frequent token.
     assert moved[1:].all() and len(moved) == 2049
     assert lm_score.head_words(10 ** 10) > lm_score.head_words(10 ** 8) > lm_score.HEAD_WORDS
+
+
+def test_templates_without_known_pages_are_allowed(spark):
+    """Nearly all pages that a rule decides are blocked, which says nothing of other hosts."""
+    urls = [f"http://hot.net/{i}" for i in range(200)] + [f"http://other.com/news/{i}" for i in range(5)]
+    pages = spark.createDataFrame([(i, u) for i, u in enumerate(urls)], "page_id long, url string")
+    found = collections.Counter((r.host, r.verdict) for r in url_filter.filter_urls(pages).collect())
+    assert found == {("hot.net", "block"): 200, ("other.com", "allow"): 5}
