@@ -14,12 +14,14 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pitwall.llm.words import read_table
+from pitwall.session import checkpoint_root
 
 # Host and path start, and what to do with the URLs that fit.
 RULES = (("net/", "block"), ("example.net/en/", "allow"), ("example.com/de/", "block"), ("org/fr/", "allow"))
-# A segment that fewer than this share of the host's pages have at its depth is variable.
-LITERAL_SHARE = 0.05
+# A segment with fewer pages in its branch is variable.
 LITERAL_PAGES = 3
+# Where most values are rare, a literal segment has this many times a value's mean number of pages.
+STANDS_OUT = 10
 # Branches merge unless their shares differ by more than this many standard errors.
 SAME_BRANCH = 2.0
 # Pages that the overall share counts for in each template's share.
@@ -48,23 +50,44 @@ def fitting_rule(host: Column, path: Column, rules=RULES) -> Column:
     return F.coalesce(*found) if found else F.lit(None).cast("struct<rule:string,verdict:string>")
 
 
+def literal_segments(paths: DataFrame) -> DataFrame:
+    """The segments (host, template, segment) that are branches of their own.
+
+    Needs these columns and n, a number of pages; ``template`` is the branch
+    that the segment stands in.  Where most pages of a branch have values that
+    recur, every recurring one is literal.  Where most values are rare, such as
+    names of articles, only those are that have far more pages than usual.
+    """
+    counts = paths.filter("segment is not null").groupBy("host", "template", "segment").agg(F.sum("n").alias("count"))
+    recurs = F.col("count") >= LITERAL_PAGES
+    branches = counts.groupBy("host", "template").agg(
+        F.sum("count").alias("all"), F.count("*").alias("values"), F.sum(F.when(recurs, F.col("count")).otherwise(0)).alias("recurring"))
+    return (counts.filter(recurs & ~F.col("segment").rlike(r"^\d+(\.\w+)?$")).join(branches, ["host", "template"])
+            .filter((2 * F.col("recurring") >= F.col("all")) | (F.col("count") * F.col("values") >= STANDS_OUT * F.col("all")))
+            .select("host", "template", "segment", F.lit(True).alias("literal")))
+
+
 def path_templates(pages: DataFrame) -> DataFrame:
     """``pages`` (host, path, ...) with ``template``: the path with ``*`` for variable segments.
 
-    A host keeps at most 1 / LITERAL_SHARE literal segments per depth, so the
-    table of them stays small however many pages a host has.
+    The tree grows by one depth at a time, so each segment is judged among the
+    pages of its own branch.  Depths that hardly any page reaches are variable.
     """
+    checkpoint_root(pages.sparkSession)
     parts = F.filter(F.split("path", "/"), lambda s: s != "")
-    seen = pages.select("host", F.posexplode(parts).alias("depth", "segment"))
-    counts = seen.groupBy("host", "depth", "segment").count()
-    depths = counts.groupBy("host", "depth").agg(F.sum("count").alias("all"))
-    literal = (counts.join(depths, ["host", "depth"])
-               .filter((F.col("count") >= LITERAL_PAGES) & (F.col("count") >= LITERAL_SHARE * F.col("all")))
-               .filter(~F.col("segment").rlike(r"^\d+(\.\w+)?$"))
-               .groupBy("host").agg(F.collect_set(F.concat_ws("/", F.col("depth").cast("string"), "segment")).alias("literal")))
-    known = F.coalesce("literal", F.array().cast("array<string>"))
-    template = F.transform(parts, lambda s, i: F.when(F.array_contains(known, F.concat_ws("/", i.cast("string"), s)), s).otherwise("*"))
-    return pages.join(literal, "host", "left").withColumn("template", F.concat(F.lit("/"), F.array_join(template, "/"))).drop("literal")
+    paths = pages.groupBy("host", "path").agg(F.count("*").alias("n")).select(
+        "host", "path", "n", parts.alias("parts"), F.lit("").alias("template")).checkpoint()
+    sizes = paths.groupBy(F.size("parts").alias("size")).agg(F.sum("n").alias("n")).collect()
+    depth = 0
+    while sum(r.n for r in sizes if r["size"] > depth) >= LITERAL_PAGES:
+        here = paths.withColumn("segment", F.get("parts", F.lit(depth)))
+        step = F.concat("template", F.lit("/"), F.when(F.col("literal"), F.col("segment")).otherwise("*"))
+        paths = here.join(literal_segments(here), ["host", "template", "segment"], "left").select(
+            "host", "path", "n", "parts", F.when(F.col("segment").isNull(), F.col("template")).otherwise(step).alias("template")).checkpoint()
+        depth += 1
+    rest = F.repeat(F.lit("/*"), F.greatest(F.size("parts") - depth, F.lit(0)))
+    whole = F.when(F.size("parts") == 0, "/").otherwise(F.concat("template", rest))
+    return pages.join(paths.select("host", "path", whole.alias("template")), ["host", "path"])
 
 
 def rejected_branches(templates: DataFrame) -> DataFrame:

@@ -241,3 +241,13 @@ def test_templates_without_known_pages_are_allowed(spark):
     pages = spark.createDataFrame([(i, u) for i, u in enumerate(urls)], "page_id long, url string")
     found = collections.Counter((r.host, r.verdict) for r in url_filter.filter_urls(pages).collect())
     assert found == {("hot.net", "block"): 200, ("other.com", "allow"): 5}
+
+
+def test_small_sections_of_a_large_host_are_judged_apart(spark):
+    """Thirty sections with 3% of the pages each; only one of them is known to be bad."""
+    urls = [f"http://example.com/{'de' if i % 30 == 0 else f's{i % 30}x'}/{i}" for i in range(900)]
+    urls += [f"http://example.com/title-{i}" for i in range(900)] + ["http://example.com/" + "a/" * 40]
+    pages = spark.createDataFrame([(i, u) for i, u in enumerate(urls)], "page_id long, url string")
+    found = {r.page_id: (r.template, r.verdict) for r in url_filter.filter_urls(pages).collect()}
+    assert found[0] == ("/de/*", "block") and found[1] == ("/s1x/*", "allow") and found[900] == ("/*", "allow")
+    assert {v for i, (_, v) in found.items() if i >= 900 or i % 30} == {"allow"} and len(found) == len(urls)
