@@ -4,9 +4,9 @@ Pages of a host are written from a template.  Their streams of tags, with a
 slot for each text, are aligned one after another: what only some pages have
 becomes an optional group, what recurs side by side becomes a repeated group.
 The result is a regular expression without alternatives, the host's wrapper.
-Its text slots tell what is the article and what is furniture: the slots
-inside an article container if the wrapper has one, else all slots outside
-menus, forms and the like whose text is not the same on every page.
+Its text slots tell what is the article and what is furniture.  A page with an
+article container has its text there; on any other page it is in all slots
+outside menus, forms and the like whose text is not the same on every page.
 """
 
 from __future__ import annotations
@@ -137,10 +137,9 @@ def is_furniture(slot: str) -> bool:
 
 
 def article_slots(wrapper: list[str], constant: set[str]) -> list[str]:
-    """The slots of a wrapper that hold the main text."""
+    """The slots of a wrapper that can hold the main text, inside article containers and outside."""
     slots = sorted(set(re.findall(r"[^\s()?+]+", " ".join(wrapper))))
-    free = [s for s in slots if not is_furniture(s)]
-    return [s for s in free if is_article(s)] or [s for s in free if s not in constant]
+    return [s for s in slots if not is_furniture(s) and (is_article(s) or s not in constant)]
 
 
 def wrappers(pages: DataFrame) -> DataFrame:
@@ -216,11 +215,15 @@ def main_text(pages: DataFrame, url: str = "url", page: str = "html", out: str =
         F.col("host").alias("_host"), F.col("slots").alias("_slots")).checkpoint()
 
     def read(html_pages: pd.Series, slots: pd.Series) -> pd.Series:
-        known: dict[str, set[str]] = {}
+        known: dict[str, dict[str, bool]] = {}
         texts = []
         for content, names in zip(html_pages, slots):
-            main = known.setdefault(names, set(json.loads(names)))
-            texts.append("\n".join(text for slot, text in read_blocks(content) if slot in main))
+            if names not in known:
+                known[names] = {slot: is_article(slot) for slot in json.loads(names)}
+            main = [(known[names][slot], text) for slot, text in read_blocks(content) if slot in known[names]]
+            # Pages of one host can have different layouts.
+            marked = any(article for article, _ in main)
+            texts.append("\n".join(text for article, text in main if article or not marked))
         return pd.Series(texts, dtype=object)
 
     joined = pages.withColumn("_host", host).join(found, "_host")

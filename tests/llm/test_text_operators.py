@@ -251,3 +251,11 @@ def test_small_sections_of_a_large_host_are_judged_apart(spark):
     found = {r.page_id: (r.template, r.verdict) for r in url_filter.filter_urls(pages).collect()}
     assert found[0] == ("/de/*", "block") and found[1] == ("/s1x/*", "allow") and found[900] == ("/*", "allow")
     assert {v for i, (_, v) in found.items() if i >= 900 or i % 30} == {"allow"} and len(found) == len(urls)
+
+
+def test_pages_of_a_host_with_two_layouts(spark):
+    """One page with an article container doesn't empty the pages without one."""
+    rows = [(0, "http://a.com/0", "<div>teaser</div><article><p>marked</article>")]
+    rows += [(i, f"http://a.com/{i}", f"<nav>menu</nav><div><p>plain {i}</div><section>same</section>") for i in range(1, 6)]
+    found = {r.page_id: r.text for r in page_text.main_text(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()}
+    assert found == {0: "marked"} | {i: f"plain {i}" for i in range(1, 6)}
