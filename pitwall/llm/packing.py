@@ -8,8 +8,8 @@ pieces with them, and puts the displaced pieces back where they fit best.
 Pieces are dealt into groups of some thousand.  Each group is packed by
 several islands, separate tasks with their own random choices; after an epoch
 every island gets its neighbour's best packing and goes on from both.  What
-lies in badly filled sequences at the end is pooled over groups and packed
-again, until one group is left.
+lies in badly filled sequences at the end is dealt into new groups of the same
+size and packed again, until one group is left or that saves no more sequences.
 """
 
 from __future__ import annotations
@@ -28,6 +28,7 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from pitwall.llm.words import find_words, prepare_python, read_table
+from pitwall.operators.identity import assign_ids
 from pitwall.session import checkpoint_root
 
 CAPACITY = 4096
@@ -38,8 +39,6 @@ POPULATION = 3
 GENERATIONS = 6
 # Sequences at least this full are inherited and, in the end, kept.
 WELL_FILLED = 0.99
-# Groups whose badly filled sequences are packed again together.
-POOLED_GROUPS = 16
 REMEMBERED_WORDS = 1_200_000
 
 PIECES = "doc_id long, piece int, start long, length long, tokens binary"
@@ -285,24 +284,30 @@ def pack(pieces: DataFrame, capacity: int = CAPACITY, group_pieces: int = GROUP_
     checkpoint_root(pieces.sparkSession)
     prepare_python(pieces.sparkSession)
     pieces = pieces.select(*KEYS).checkpoint()
-    groups = max(1, -(-pieces.count() // group_pieces))
-    waiting = pieces.withColumn("grp", F.pmod(F.xxhash64("doc_id", "piece"), F.lit(groups)))
-    packed, level = [], 0
+    sequences = lambda rows: rows.select("grp", "bin").distinct().count()
+    waiting, loose, packed, level = pieces, None, [], 0
     while True:
-        found = pack_groups(waiting, capacity).checkpoint()
-        settled = F.lit(True) if groups == 1 else F.col("room") <= (1 - WELL_FILLED) * capacity
-        packed.append(found.filter(settled).withColumn("level", F.lit(level)))
+        groups = max(1, -(-waiting.count() // group_pieces))
+        # Numbered in an order that changes by level, so that groups are mixed and equal in size.
+        placed = assign_ids(waiting, [F.xxhash64(F.lit(level), *KEYS), *[F.col(k) for k in KEYS]], 0, "place")
+        dealt = placed.select(*KEYS, F.pmod("place", F.lit(groups)).alias("grp"))
+        found = pack_groups(dealt, capacity).withColumn("level", F.lit(level)).checkpoint()
+        if loose is not None and sequences(found) >= sequences(loose):
+            packed.append(loose)
+            break
+        full = F.col("room") <= (1 - WELL_FILLED) * capacity
+        packed.append(found if groups == 1 else found.filter(full))
         if groups == 1:
             break
-        groups, level = -(-groups // POOLED_GROUPS), level + 1
-        waiting = found.filter(~settled).select(*KEYS, F.pmod("grp", F.lit(groups)).alias("grp"))
+        loose, level = found.filter(~full), level + 1
+        waiting = loose.select(*KEYS)
     rows = packed[0]
     for part in packed[1:]:
         rows = rows.unionByName(part)
 
     # A sequence's pieces are few: at most ``capacity``, each at least one token.
     members = rows.groupBy("level", "grp", "bin").agg(F.sort_array(F.collect_list(F.struct(*KEYS))).alias("members"))
-    number = F.col("level") * F.lit(1 << 56) + F.col("grp") * F.lit(1 << 16) + F.col("bin")
+    number = F.col("level") * F.lit(1 << 56) + F.col("grp") * F.lit(1 << 28) + F.col("bin")
     offsets = F.aggregate("members", F.array(F.lit(0).cast("long")),
                           lambda seen, m: F.concat(seen, F.array(F.element_at(seen, -1) + m["length"])))
     return (members.select(number.alias("sequence_id"), F.arrays_zip("members", F.slice(offsets, 1, F.size("members")).alias("offset")).alias("m"))

@@ -259,3 +259,18 @@ def test_pages_of_a_host_with_two_layouts(spark):
     rows += [(i, f"http://a.com/{i}", f"<nav>menu</nav><div><p>plain {i}</div><section>same</section>") for i in range(1, 6)]
     found = {r.page_id: r.text for r in page_text.main_text(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()}
     assert found == {0: "marked"} | {i: f"plain {i}" for i in range(1, 6)}
+
+
+def test_pieces_that_fit_nowhere_stay_in_small_groups(spark, monkeypatch):
+    """No group grows with the number of pieces that can't be combined."""
+    sizes, pack_groups = [], packing.pack_groups
+
+    def seen(pieces, capacity):
+        sizes.append(pieces.groupBy("grp").count().agg(F.max("count")).head()[0])
+        return pack_groups(pieces, capacity)
+
+    monkeypatch.setattr(packing, "pack_groups", seen)
+    pieces = spark.range(200).selectExpr("id as doc_id", "0 as piece", "0L as start", "if(id < 180, 3000L, 500L) as length")
+    placed = packing.pack(pieces, group_pieces=20).groupBy("sequence_id").agg(F.sum("length").alias("n")).collect()
+    assert len(placed) == 180 and max(r.n for r in placed) <= packing.CAPACITY
+    assert max(sizes) <= 20
