@@ -1,7 +1,7 @@
 """Document fingerprints that show which passages differ between two versions.
 
 A fingerprint is an invertible Bloom lookup table of a text's distinct
-passages, its lines.  Each passage's digest is added into three
+passages, the sentences of its lines.  Each passage's digest is added into three
 cells; a cell keeps a count and the XOR of its digests and of their checks.
 Subtracting two tables cancels what both texts have.  A cell left with a single
 digest gives it away; removing it from its other cells uncovers more, until
@@ -22,6 +22,8 @@ HASHES = 3
 BASE_WIDTH = 4
 # Rounds of uncovering; each empties most of what is left.
 ROUNDS = 12
+# Where a text is cut: at line ends and after sentences.
+PASSAGE_END = r"\n|(?<=[.!?])\s+|(?<=[。！？])"
 CELL = "struct<n:int,key:bigint,check:bigint>"
 # Passages that share a table when two large sets are compared, on average.
 PART_PASSAGES = 24
@@ -34,7 +36,7 @@ def named(value: Column, body: Callable[[Column], Column]) -> Column:
 
 def passages(text: Column) -> Column:
     """Digests of a text's distinct passages; none for a null or blank text."""
-    parts = F.filter(F.transform(F.split(F.coalesce(text, F.lit("")), "\n"), F.trim), lambda p: p != "")
+    parts = F.filter(F.transform(F.split(F.coalesce(text, F.lit("")), PASSAGE_END), F.trim), lambda p: p != "")
     return F.array_distinct(F.transform(parts, lambda p: F.xxhash64(p)))
 
 

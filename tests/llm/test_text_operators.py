@@ -274,3 +274,9 @@ def test_pieces_that_fit_nowhere_stay_in_small_groups(spark, monkeypatch):
     placed = packing.pack(pieces, group_pieces=20).groupBy("sequence_id").agg(F.sum("length").alias("n")).collect()
     assert len(placed) == 180 and max(r.n for r in placed) <= packing.CAPACITY
     assert max(sizes) <= 20
+
+
+def test_version_sketch_tells_sentences_of_one_line_apart(spark):
+    frame = spark.createDataFrame([("One is. Two is! Three is? Four", "One is. Two is! Three was? Four")], "a string, b string")
+    near = version_sketch.likeness(version_sketch.passages(F.col("a")), version_sketch.passages(F.col("b")))
+    assert frame.select(near.alias("n")).head().n == pytest.approx(0.75)
