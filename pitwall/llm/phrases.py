@@ -33,7 +33,7 @@ SPACES = re.compile(b"  +")
 # Texts are hashed together in parts of about this many bytes.
 PART_BYTES = 1 << 20
 # Runs of words that a task sums up before it hands them on.
-HELD_RUNS = 2_000_000
+HELD_RUNS = 1_000_000
 # Size of the filters that keep rare runs out of the shuffles, in bits.  On more
 # data a filter lets more rare runs pass, which costs time but changes no result.
 FILTER_BITS = 1 << 26
@@ -152,8 +152,8 @@ def summed(held: list[tuple[np.ndarray, np.ndarray, np.ndarray]]) -> pd.DataFram
     prints = prints[order]
     first = np.flatnonzero(np.append(True, prints[1:] != prints[:-1]))
     return pd.DataFrame({"print": prints[first].view(np.int64), "n": np.diff(np.append(first, len(prints))),
-                         "pointer": np.minimum.reduceat(pointers[order].view(np.int64), first),
-                         "checks": np.add.reduceat(checks[order], first)})
+                         "pointer": np.minimum.reduceat(pointers[order], first),
+                         "checks": np.add.reduceat(checks[order], first, dtype=np.int64)})
 
 
 def count_runs(docs: DataFrame, sizes: tuple[int, ...], shorter: np.ndarray | None, mask: int) -> DataFrame:
@@ -171,7 +171,9 @@ def count_runs(docs: DataFrame, sizes: tuple[int, ...], shorter: np.ndarray | No
                 if shared.value is not None:
                     for first in (0, 1):
                         runs = runs[passes(shared.value, part.fingerprints(runs + first, size - 1))]
-                held.append((part.fingerprints(runs, size), part.checksums(runs, size), part.pointers[runs]))
+                # Checksums and pointers fit into 32 bits.
+                held.append((part.fingerprints(runs, size), part.checksums(runs, size).astype(np.int32),
+                             part.pointers[runs].astype(np.int32)))
                 n_held += len(runs)
             if n_held >= HELD_RUNS:
                 yield summed(held)
