@@ -34,9 +34,12 @@ SPACES = re.compile(b"  +")
 PART_BYTES = 1 << 20
 # Runs of words that a task sums up before it hands them on.
 HELD_RUNS = 1_000_000
-# Size of the filters that keep rare runs out of the shuffles, in bits.  On more
-# data a filter lets more rare runs pass, which costs time but changes no result.
-FILTER_BITS = 1 << 26
+# Filters keep rare runs out of the shuffles.  They have this many bits for each value
+# in them, up to a largest size of 16 MB; a fuller one lets more rare runs pass, which
+# costs time but changes no result.
+VALUE_BITS = 16
+MOST_BITS = 1 << 27
+BLOCK_BITS = 1 << 16
 CHECK_BITS = 24
 
 
@@ -130,19 +133,27 @@ def prepared(docs: DataFrame, text: str, lang: str) -> DataFrame:
 
 
 def make_filter(values: DataFrame) -> np.ndarray:
-    """A filter of fixed size that every value of the one long column of ``values`` passes."""
-    slot = F.col(values.columns[0]).bitwiseAND(F.lit(FILTER_BITS - 1))
-    words = values.select(slot.alias("slot")).groupBy(F.expr("shiftright(slot, 6)").alias("word")).agg(
-        F.expr("bit_or(shiftleft(1L, cast(slot & 63 AS int)))").alias("bits")).toPandas()
-    bits = np.zeros(FILTER_BITS // 64, np.uint64)
-    bits[words.word.to_numpy(np.int64)] = words.bits.to_numpy(np.int64).view(np.uint64)
+    """A filter of bounded size that every value of the one long column of ``values`` passes."""
+    size = min(MOST_BITS, max(BLOCK_BITS, 1 << (VALUE_BITS * values.count()).bit_length()))
+
+    def pack(key: tuple, rows: pd.DataFrame) -> pd.DataFrame:
+        bits = np.zeros(BLOCK_BITS, bool)
+        bits[rows.slot.to_numpy() % BLOCK_BITS] = True
+        return pd.DataFrame({"block": key, "bits": [np.packbits(bits, bitorder="little").tobytes()]})
+
+    slots = values.select(F.col(values.columns[0]).bitwiseAND(F.lit(size - 1)).alias("slot")).distinct()
+    blocks = slots.groupBy(F.floor(F.col("slot") / BLOCK_BITS).alias("block")).applyInPandas(pack, "block long, bits binary")
+    bits = np.zeros(size // 8, np.uint8)
+    for row in blocks.toLocalIterator():
+        at = row.block * BLOCK_BITS // 8
+        bits[at:at + BLOCK_BITS // 8] = np.frombuffer(row.bits, np.uint8)
     return bits
 
 
 def passes(bits: np.ndarray, values: np.ndarray) -> np.ndarray:
     """Whether each value may be among those that the filter was made of."""
-    slots = (values & np.uint64(FILTER_BITS - 1)).astype(np.int64)
-    return (bits[slots >> 6] >> (slots & 63).astype(np.uint64) & np.uint64(1)).astype(bool)
+    slots = (values & np.uint64(8 * len(bits) - 1)).astype(np.int64)
+    return (bits[slots >> 3] >> (slots & 7).astype(np.uint8) & 1).astype(bool)
 
 
 def summed(held: list[tuple[np.ndarray, np.ndarray, np.ndarray]]) -> pd.DataFrame:
