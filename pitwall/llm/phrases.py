@@ -141,7 +141,9 @@ def make_filter(values: DataFrame) -> np.ndarray:
         bits[rows.slot.to_numpy() % BLOCK_BITS] = True
         return pd.DataFrame({"block": key, "bits": [np.packbits(bits, bitorder="little").tobytes()]})
 
-    slots = values.select(F.col(values.columns[0]).bitwiseAND(F.lit(size - 1)).alias("slot")).distinct()
+    value = F.col(values.columns[0])
+    slots = values.select(F.explode(F.array(*[v.bitwiseAND(F.lit(size - 1)) for v in (value, F.shiftrightunsigned(value, 32))]))
+                          .alias("slot")).distinct()
     blocks = slots.groupBy(F.floor(F.col("slot") / BLOCK_BITS).alias("block")).applyInPandas(pack, "block long, bits binary")
     bits = np.zeros(size // 8, np.uint8)
     for row in blocks.toLocalIterator():
@@ -152,8 +154,11 @@ def make_filter(values: DataFrame) -> np.ndarray:
 
 def passes(bits: np.ndarray, values: np.ndarray) -> np.ndarray:
     """Whether each value may be among those that the filter was made of."""
-    slots = (values & np.uint64(8 * len(bits) - 1)).astype(np.int64)
-    return (bits[slots >> 3] >> (slots & 7).astype(np.uint8) & 1).astype(bool)
+    found = np.ones(len(values), bool)
+    for part in (values, values >> np.uint64(32)):
+        slots = (part & np.uint64(8 * len(bits) - 1)).astype(np.int64)
+        found &= (bits[slots >> 3] >> (slots & 7).astype(np.uint8) & 1).astype(bool)
+    return found
 
 
 def summed(held: list[tuple[np.ndarray, np.ndarray, np.ndarray]]) -> pd.DataFrame:
@@ -167,8 +172,8 @@ def summed(held: list[tuple[np.ndarray, np.ndarray, np.ndarray]]) -> pd.DataFram
                          "checks": np.add.reduceat(checks[order], first, dtype=np.int64)})
 
 
-def count_runs(docs: DataFrame, sizes: tuple[int, ...], shorter: np.ndarray | None, mask: int) -> DataFrame:
-    """How often each fingerprint occurs, a pointer to a text with it, and the sum of all checksums.
+def count_runs(docs: DataFrame, size: int, shorter: np.ndarray | None, mask: int) -> DataFrame:
+    """How often each fingerprint of ``size`` words occurs, a pointer to a text with it, and the sum of all checksums.
 
     With a filter of frequent ``shorter`` runs, only runs made of two of them count.
     """
@@ -177,15 +182,14 @@ def count_runs(docs: DataFrame, sizes: tuple[int, ...], shorter: np.ndarray | No
     def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         held, n_held = [], 0
         for part in parts(batches, mask):
-            for size in sizes:
-                runs = part.runs(size)
-                if shared.value is not None:
-                    for first in (0, 1):
-                        runs = runs[passes(shared.value, part.fingerprints(runs + first, size - 1))]
-                # Checksums and pointers fit into 32 bits.
-                held.append((part.fingerprints(runs, size), part.checksums(runs, size).astype(np.int32),
-                             part.pointers[runs].astype(np.int32)))
-                n_held += len(runs)
+            runs = part.runs(size)
+            if shared.value is not None:
+                for first in (0, 1):
+                    runs = runs[passes(shared.value, part.fingerprints(runs + first, size - 1))]
+            # Checksums and pointers fit into 32 bits.
+            held.append((part.fingerprints(runs, size), part.checksums(runs, size).astype(np.int32),
+                         part.pointers[runs].astype(np.int32)))
+            n_held += len(runs)
             if n_held >= HELD_RUNS:
                 yield summed(held)
                 held, n_held = [], 0
@@ -238,9 +242,10 @@ def count_phrases(docs: DataFrame, text: str = "text", lang: str = "lang", most:
     prepare_python(docs.sparkSession)
     docs = prepared(docs, text, lang)
     enough = F.col("n") >= least
-    frequent = last = count_runs(docs, (1, 2), None, mask).where(enough).checkpoint()
-    for size in range(3, most + 1):
-        last = count_runs(docs, (size,), make_filter(last.select("print")), mask).where(enough).checkpoint()
+    frequent = count_runs(docs, 1, None, mask).where(enough).checkpoint()
+    last = frequent
+    for size in range(2, most + 1):
+        last = count_runs(docs, size, make_filter(last.select("print")), mask).where(enough).checkpoint()
         frequent = frequent.unionByName(last)
     wanted = make_filter(frequent.select(F.col("print").bitwiseXOR(F.col("pointer")).alias("key")))
     read = read_runs(docs, most, wanted, True, mask).groupBy(
