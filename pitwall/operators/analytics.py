@@ -17,37 +17,68 @@ from pitwall.functions.sqltext import clock_sql, share_sql
 from pitwall.functions.text import ALLOWED_DRIVETRAINS, name_key, status_key
 
 
+def laps_in_ranges(lap: DataFrame, ranges: DataFrame) -> DataFrame:
+    """``timed`` (laps with a time) and ``length_ms`` (their sum) of a driver on a track, per range.
+
+    ``ranges`` has ``id_driver, id_track, start, end``, all inclusive; ranges
+    without a timed lap are left out.  What a range costs doesn't depend on its length: running
+    totals over days are looked up at its first and last day, and only the laps
+    of these two days are compared with the exact times.
+    """
+    driven, key = ["id_driver", "id_track"], ["id_driver", "id_track", "start", "end"]
+    ranges = ranges.select(*key).distinct().where(F.col("start") <= F.col("end"))
+    timed = lap.where(F.col("laptime_ms").isNotNull()).select(
+        *driven, "date_time", "laptime_ms", F.to_date("date_time").alias("_day"))
+    # Both ends of every range: laps before its first day are taken from those before its last.
+    ends = ranges.select(*key, F.explode(F.array(
+        F.struct(F.to_date("start").alias("_day"), F.lit(-1).alias("_sign")),
+        F.struct(F.to_date("end").alias("_day"), F.lit(1).alias("_sign")))).alias("_at")).select(*key, "_at.*")
+    days = timed.groupBy(*driven, "_day").agg(F.count("*").alias("_n"), F.sum("laptime_ms").alias("_ms"))
+    both = ends.withColumn("_order", F.lit(0)).unionByName(days.withColumn("_order", F.lit(1)), allowMissingColumns=True)
+    before = Window.partitionBy(*driven).orderBy("_day", "_order").rowsBetween(Window.unboundedPreceding, 0)
+    whole = both.withColumn("_n", F.sum("_n").over(before)).withColumn("_ms", F.sum("_ms").over(before)).where("_order = 0")
+    edges = ends.join(timed, [*driven, "_day"]).where(
+        F.when(F.col("_sign") < 0, F.col("date_time") < F.col("start")).otherwise(F.col("date_time") <= F.col("end")))
+    edges = edges.select(*key, "_sign", F.lit(1).cast("long").alias("_n"), F.col("laptime_ms").alias("_ms"))
+    return whole.select(*edges.columns).unionByName(edges).groupBy(*key).agg(
+        F.sum(F.col("_sign") * F.col("_n")).alias("timed"), F.sum(F.col("_sign") * F.col("_ms")).alias("length_ms")).where("timed > 0")
+
+
 def race_length(lap: DataFrame, track: DataFrame, requests: DataFrame) -> DataFrame:
     """Total lap time of a driver on a named track within an inclusive range.
 
     ``requests`` has ``id_driver, track_name, start, end``.  Every lap of the
     driver on that track with ``start <= date_time <= end`` counts, in any car
     and with any status; the driver table is not consulted.  Adds
-    ``length_ms`` (64-bit sum) and ``length_clock``; both are NULL when no lap
-    matches, the track is unknown or ``start`` is after ``end``.
+    ``length_ms`` (64-bit sum) and ``length_clock``; both are NULL when no timed
+    lap matches, the track is unknown or ``start`` is after ``end``.
     """
+    keys = ["id_driver", "track_name", "start", "end"]
     # The track table is a small fixed dimension, so it is broadcast.
     tracks = F.broadcast(track.select("id_track", name_key("track_name").alias("_track_key")))
-    req = (requests.withColumn("_track_key", name_key("track_name"))
-                   .join(tracks, "_track_key", "left"))
-    keys = ["id_driver", "track_name", "start", "end"]
-    # Each request is expanded to the days it spans, so a lap meets only the
-    # requests covering its day: a busy driver's laps spread over one join
-    # key per day instead of facing every request of the driver and track.
-    spans = (req.select(*keys, "id_track").distinct().where(F.col("start") <= F.col("end"))
-                .select(*keys, "id_track", F.explode(F.sequence(F.to_date("start"), F.to_date("end")))
-                        .alias("_day")))
-    laps = lap.select(F.col("id_driver").alias("_d"), F.col("id_track").alias("_t"), "date_time", "laptime_ms",
-                      F.to_date("date_time").alias("_lap_day"))
-    matched = (spans.join(laps, (F.col("id_driver") == F.col("_d")) & (F.col("id_track") == F.col("_t"))
-                          & (F.col("_day") == F.col("_lap_day"))
-                          & F.col("date_time").between(F.col("start"), F.col("end")), "inner")
-                    .groupBy(*keys).agg(F.count("*").alias("_laps"), F.sum("laptime_ms").alias("_sum")))
-    out = requests.join(matched, keys, "left")
-    length = F.when(F.col("_laps") > 0, F.col("_sum"))
-    return (out.withColumn("length_ms", length.cast("long"))
-               .withColumn("length_clock", clock_text("length_ms"))
-               .drop("_laps", "_sum"))
+    asked = requests.select(*keys, name_key("track_name").alias("_track_key")).distinct().join(tracks, "_track_key")
+    found = laps_in_ranges(lap, asked)
+    lengths = asked.join(found, ["id_driver", "id_track", "start", "end"]).groupBy(*keys).agg(
+        F.sum("length_ms").cast("long").alias("length_ms"))
+    return requests.join(lengths, keys, "left").withColumn("length_clock", clock_text("length_ms"))
+
+
+def race_length_per_ruling(lap: DataFrame, track: DataFrame, lap_ruling: DataFrame) -> DataFrame:
+    """For every ruling and track, the driver's race length within the ruling's own range."""
+    # The tracks are a small fixed dimension, so they are literals of the plan.
+    tracks = F.array(*[F.struct(F.lit(r.id_track).alias("id_track"), F.lit(r.track_name).alias("track_name"))
+                       for r in track.select("id_track", "track_name").collect()])
+    asked = lap_ruling.select("seq", "id_driver", F.col("start_time").alias("start"), F.col("end_time").alias("end"),
+                              F.explode(tracks).alias("track")).select("*", "track.*")
+    return race_length(lap, track, asked).select("seq", "id_track", "length_ms", "length_clock")
+
+
+RACE_LENGTH_PER_RULING_SQL = f"""
+WITH r AS (SELECT seq, t.id_track, (
+    SELECT CAST(sum(l.laptime_ms) AS BIGINT) FROM lap l JOIN track n USING (id_track)
+    WHERE l.id_driver = lap_ruling.id_driver AND l.date_time BETWEEN start_time AND end_time
+      AND lower(rtrim(n.track_name)) = lower(rtrim(t.track_name))) AS length_ms FROM lap_ruling, track t)
+SELECT seq, id_track, length_ms, {clock_sql('length_ms')} AS length_clock FROM r"""
 
 
 def race_length_monthly(lap: DataFrame, track: DataFrame) -> DataFrame:

@@ -221,6 +221,13 @@ def check_value_rules(get: TableGetter, tables=("track", "engine", "car", "lap")
         .select("table_name", "rule_name", "row_key", "value").distinct()
 
 
+def breaks_row_rules(table: str) -> Column:
+    """Whether a row breaks any rule on its own values: required columns, type limits or value rules."""
+    tests = [F.col(c).isNull() for c in required_columns(table)]
+    tests += [*_domain_tests(table).values(), *[~rule(c) for c, rule in VALUE_RULES.get(table, {}).items()]]
+    return reduce(Column.__or__, [F.coalesce(test, F.lit(False)) for test in tests])
+
+
 def _row_rules(table: str) -> dict[str, Column]:
     """Every row-level audit rule of ``table``, named as in the audit."""
     tests = {f"not_null:{c}": F.col(c).isNull() for c in required_columns(table)}

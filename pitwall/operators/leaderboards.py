@@ -8,7 +8,7 @@ before the shuffle, and from ``rank_by_value`` over distinct values.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from pitwall.functions.clock import clock_text
@@ -89,6 +89,30 @@ def gap_to_leader(lap: DataFrame) -> DataFrame:
         clock_text(gap).alias("gap_clock"))
 
 
+def qualifying_grid(lap: DataFrame) -> DataFrame:
+    """Starting grid of every track and day: the last part reached counts, then the best time in it."""
+    part = F.when(status_key("lap_info").isin("Q1", "Q2", "Q3"), status_key("lap_info"))
+    laps = lap.where(part.isNotNull() & F.col("laptime_ms").isNotNull() & ~split_check_fails())
+    best = {q: F.min(F.when(part == q, F.col("laptime_ms"))).alias(f"{q.lower()}_ms") for q in ("Q1", "Q2", "Q3")}
+    times = laps.groupBy("id_track", F.to_date("date_time").alias("day"), "id_driver").agg(*best.values())
+    order = [F.col("q3_ms").isNull(), F.when(F.col("q3_ms").isNull(), F.col("q2_ms").isNull()),
+             F.coalesce("q3_ms", "q2_ms", "q1_ms")]
+    return times.select("id_track", "day", "id_driver", F.rank().over(
+        Window.partitionBy("id_track", "day").orderBy(*order)).alias("position"), "q1_ms", "q2_ms", "q3_ms")
+
+
+QUALIFYING_GRID_SQL = """
+WITH q AS (SELECT id_track, CAST(date_time AS DATE) AS day, id_driver, CAST(right(upper(rtrim(lap_info)), 1) AS INT) AS part,
+                  min(laptime_ms) AS ms
+           FROM lap WHERE upper(rtrim(lap_info)) IN ('Q1', 'Q2', 'Q3') AND laptime_ms IS NOT NULL
+             AND coalesce(abs(laptime_ms - (split1_ms + split2_ms + split3_ms)) <= 6, true) GROUP BY ALL),
+d AS (SELECT id_track, day, id_driver, max(part) AS part, arg_max(ms, part) AS ms, max(ms) FILTER (part = 1) AS q1_ms,
+             max(ms) FILTER (part = 2) AS q2_ms, max(ms) FILTER (part = 3) AS q3_ms FROM q GROUP BY ALL)
+SELECT id_track, day, id_driver, CAST(1 + (
+    SELECT count(*) FROM d e WHERE e.id_track = d.id_track AND e.day = d.day
+      AND (e.part > d.part OR e.part = d.part AND e.ms < d.ms)) AS INT) AS position, q1_ms, q2_ms, q3_ms FROM d"""
+
+
 def sector_leaders(lap: DataFrame) -> DataFrame:
     """Per track and sector, the best split and every driver holding it."""
     sectors = valid_laps(lap).select(

@@ -15,7 +15,7 @@ from pitwall.functions.clock import clock_text, ms_between
 from pitwall.functions.laps import is_valid_lap
 from pitwall.functions.sqltext import clock_sql, valid_lap_sql
 from pitwall.functions.text import status_key
-from pitwall.operators.sequence import prior_last_k, previous_row
+from pitwall.operators.sequence import prior_aggregate, prior_last_k, previous_row
 
 ORDER = ["date_time", "id_lap"]
 
@@ -37,6 +37,25 @@ def consecutive_lap_gaps(lap: DataFrame) -> DataFrame:
                        gap.alias("gap_ms"), clock_text(gap).alias("gap_clock"))
 
 
+def overlapping_laps(lap: DataFrame) -> DataFrame:
+    """Laps that began while an earlier lap of their driver was still running.
+
+    ``busy_until`` is the latest end of the driver's earlier laps, however far
+    back they began.  Laps without a positive time are left out.
+    """
+    laps = lap.where("laptime_ms > 0").select("id_lap", "id_driver", "date_time", "laptime_ms")
+    end = F.expr("date_time + laptime_ms * INTERVAL '0.001' SECOND")
+    return prior_aggregate(laps, ["id_driver"], ORDER, _day(), end, "max", "busy_until").where(
+        "date_time < busy_until").select("id_lap", "id_driver", "date_time", "busy_until")
+
+
+OVERLAPPING_LAPS_SQL = """
+SELECT * FROM (
+    SELECT id_lap, id_driver, date_time, max(date_time + to_milliseconds(laptime_ms)) OVER (
+        PARTITION BY id_driver ORDER BY date_time, id_lap ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS busy_until
+    FROM lap WHERE laptime_ms > 0) WHERE date_time < busy_until"""
+
+
 def join_runs(pieces: DataFrame, keys: list[str], out: str, *totals: F.Column) -> DataFrame:
     """Join runs of laps (start_time, end_time) unless over 30 minutes lie between them.
 

@@ -157,6 +157,39 @@ def late_laps(lap_feed: DataFrame, threshold_ms: int = 3_600_000) -> DataFrame:
                        ms_between("received_at", "date_time").alias("lateness_ms"))
 
 
+# What the lap sheet takes through a lap's driver and car: the table that leads there, and the columns.
+SHEET_COLUMNS = {
+    "team": ("driver", ["team_name"]), "nationality": ("driver", ["country_name"]),
+    "manufacturer": ("car", ["manufacturer_name"]), "engine": ("car", ["engine_type", "bhp", "displacement", "turbo"]),
+}
+
+
+def lap_sheet(get) -> DataFrame:
+    """Every lap with its track, driver, team, country, car, manufacturer and engine.
+
+    All values are as stored.  Columns that depend on a missing row are NULL.
+    """
+    wide = {}
+    for table in ("driver", "car"):
+        wide[table] = get(table)
+        for parent, (child, columns) in SHEET_COLUMNS.items():
+            if child == table:
+                wide[table] = wide[table].join(get(parent).select(f"id_{parent}", *columns), f"id_{parent}", "left")
+    sheet = get("lap").join(get("track"), "id_track", "left")
+    for table, rows in wide.items():
+        own = [c for c in rows.columns if not c.startswith("id_")]
+        sheet = sheet.join(rows.select(f"id_{table}", *own), f"id_{table}", "left")
+    return sheet.select(*get("lap").columns, "track_name", "track_length", "driver_name", "team_name", "country_name", "car_name",
+                        "manufacturer_name", "drivetrain", "curb_weight", "engine_type", "bhp", "displacement", "turbo")
+
+
+LAP_SHEET_SQL = """
+SELECT l.*, track_name, track_length, driver_name, team_name, country_name, car_name, manufacturer_name, drivetrain,
+       curb_weight, engine_type, bhp, displacement, turbo
+FROM lap l LEFT JOIN track USING (id_track) LEFT JOIN driver d USING (id_driver) LEFT JOIN team USING (id_team)
+LEFT JOIN nationality USING (id_nationality) LEFT JOIN car c USING (id_car) LEFT JOIN manufacturer USING (id_manufacturer)
+LEFT JOIN engine USING (id_engine)"""
+
 CAR_USAGE_SQL = """
 SELECT c.id_car, c.car_name, count(l.id_car) AS laps, count(DISTINCT l.id_driver) AS drivers,
        count(DISTINCT l.id_track) AS tracks, min(l.date_time) AS first_lap, max(l.date_time) AS last_lap

@@ -7,7 +7,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 
 from pitwall.functions.sql_functions import register_sql_functions
-from pitwall.operators import analytics, leaderboards, model, sessions, usage
+from pitwall.operators import analytics, leaderboards, model, ratings, sessions, usage
 from pitwall.sources.tables import load_tables
 from pitwall.sources.sinks import replace_table
 from pitwall.session import checkpoint_root
@@ -29,6 +29,27 @@ def race_length_monthly(spark: SparkSession, tables_dir: str) -> DataFrame:
     return analytics.race_length_monthly(t.lap, t.track)
 
 
+def race_length_per_ruling(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Race length on every track within the time range of every stewards' ruling."""
+    t = load_tables(spark, tables_dir)
+    return analytics.race_length_per_ruling(t.lap, t.track, t.lap_ruling)
+
+
+def overlapping_laps(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Laps that began before the driver's earlier laps had ended."""
+    return sessions.overlapping_laps(load_tables(spark, tables_dir).lap)
+
+
+def qualifying_grid(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Starting grid of every track and day."""
+    return leaderboards.qualifying_grid(load_tables(spark, tables_dir).lap)
+
+
+def pace_ratings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Pace of every track, driver and car, each freed of the other two."""
+    return ratings.pace_ratings(load_tables(spark, tables_dir).lap)
+
+
 def race_length_daily(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Daily lap count and total lap time per driver and track."""
     t = load_tables(spark, tables_dir)
