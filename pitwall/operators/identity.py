@@ -10,12 +10,13 @@ input was split, because they depend only on the sort order.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from pitwall.session import checkpoint_root
+from pitwall.sources.schemas import PRIMARY_KEYS, SCHEMAS
 
 
 def assign_ids(df: DataFrame, order: Sequence[Column], last_id: Column | int, out: str,
@@ -56,3 +57,14 @@ def high_water_mark(df: DataFrame, id_col: str, *referencing: DataFrame) -> int:
     deleted one.
     """
     return max(int(table.agg(F.max(id_col)).head()[0] or 0) for table in (df, *referencing))
+
+
+def last_used_ids(get: Callable[[str], DataFrame]) -> dict[str, int]:
+    """For every stored table, the largest id that it or any other table holds or refers to (0 for none)."""
+    last = dict.fromkeys(PRIMARY_KEYS, 0)
+    for table, schema in SCHEMAS.items():
+        named = {parent: key for parent, key in PRIMARY_KEYS.items() if key in schema.fieldNames()}
+        if named:
+            found = get(table).agg(*[F.max(key).alias(parent) for parent, key in named.items()]).head()
+            last |= {parent: max(last[parent], found[parent] or 0) for parent in named}
+    return last

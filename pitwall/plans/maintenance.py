@@ -38,7 +38,7 @@ def validate_lap_splits(spark: SparkSession, tables_dir: str, out_dir: str | Non
     return log
 
 
-def _drivers_to_delete(driver: DataFrame, ids: Iterable[int] | DataFrame | None) -> DataFrame:
+def drivers_to_delete(driver: DataFrame, ids: Iterable[int] | DataFrame | None) -> DataFrame:
     # Given as numbers or as a table with id_driver; team 1's drivers by default.
     if ids is None:
         return driver.where(F.col("id_team") == 1).select("id_driver")
@@ -50,7 +50,7 @@ def _drivers_to_delete(driver: DataFrame, ids: Iterable[int] | DataFrame | None)
 def vacated_parents(spark: SparkSession, tables_dir: str, ids: Iterable[int] | DataFrame | None = None) -> DataFrame:
     """Teams and nationalities left without drivers if the drivers ``ids`` go (default: team 1's)."""
     t = load_tables(spark, tables_dir)
-    return maintenance.vacated_parents(t.driver, t.team, t.nationality, _drivers_to_delete(t.driver, ids))
+    return maintenance.vacated_parents(t.driver, t.team, t.nationality, drivers_to_delete(t.driver, ids))
 
 
 def driver_removal(spark: SparkSession, tables_dir: str, out_dir: str | None = None,
@@ -58,7 +58,7 @@ def driver_removal(spark: SparkSession, tables_dir: str, out_dir: str | None = N
     """Delete the drivers ``ids`` (default: team 1's), prune vacated parents, rewrite the tables."""
     t = load_tables(spark, tables_dir)
     run = out_dir or new_run_dir(spark, "driver_removal")
-    ids = replace_table(spark, _drivers_to_delete(t.driver, ids), f"{run}/deleted_ids")
+    ids = replace_table(spark, drivers_to_delete(t.driver, ids), f"{run}/deleted_ids")
     driver, team, nationality = maintenance.remove_drivers(t.driver, t.team, t.nationality, ids)
     driver = replace_table(spark, driver, f"{run}/driver")
     team = replace_table(spark, team, f"{run}/team")

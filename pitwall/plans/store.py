@@ -6,16 +6,21 @@ Results go to a fresh run folder below ``spark.checkpoint.dir``, or to
 
 from __future__ import annotations
 
+import uuid
+from collections.abc import Iterable
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pitwall.operators import constraints, maintenance, merging, usage
+from pitwall.operators import constraints, ingest, maintenance, merging, usage
+from pitwall.operators.identity import last_used_ids
+from pitwall.plans.maintenance import drivers_to_delete
 from pitwall.session import new_run_dir
 from pitwall.sources.schemas import PRIMARY_KEYS, STORED_TABLES
 from pitwall.sources.sinks import replace_table
 from pitwall.sources.tables import load_tables
+from pitwall.sources.versions import commit_tables, current_version, open_tables
 
 
 def load_with_constraints(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -54,3 +59,53 @@ def lap_sheet(spark: SparkSession, tables_dir: str, out_dir: str | None = None)
     """Write one wide table of all laps with everything that is known of their track, driver and car."""
     sheet = usage.lap_sheet(load_tables(spark, tables_dir).__getitem__)
     return replace_table(spark, sheet, f"{out_dir or new_run_dir(spark, 'lap_sheet')}/lap_sheet")
+
+
+def apply_all_changes(spark: SparkSession, tables_dir: str, out_dir: str | None = None,
+                      ids: Iterable[int] | DataFrame | None = None) -> DataFrame:
+    """Apply all pending changes in one run and count what each table gained and lost.
+
+    In this order, each on what the one before left: the drivers ``ids`` are deleted
+    (default: team 1's), requested drivers registered, engines versioned, the lap
+    feed ingested and stewards' rulings applied.  The five changed tables become
+    current together, at the very end.  Run again with the same ``out_dir``, the job
+    goes on from there; its new ids also lie above those of rows deleted since.
+    """
+    store = out_dir or new_run_dir(spark, "apply_all_changes")
+    run = f"{store}/runs/{uuid.uuid4().hex}"
+    t = open_tables(spark, store, load_tables(spark, tables_dir))
+    last = last_used_ids(t.__getitem__)
+    last |= {name: max(last[name], row.last_id) for name, row in current_version(spark, store).items()}
+
+    def keep(name: str, df: DataFrame) -> DataFrame:
+        return replace_table(spark, df, f"{run}/{name}")
+
+    gone = keep("deleted_ids", drivers_to_delete(t.driver, ids))
+    left = {name: keep(f"after_removal/{name}", df) for name, df in zip(
+        ("driver", "team", "nationality"), maintenance.remove_drivers(t.driver, t.team, t.nationality, gone))}
+    registered = maintenance.register_drivers(t.driver_request, left["driver"], left["team"], left["nationality"], t.lap, last)
+    new = {name: keep(f"new/{name}", registered[rows]) for name, rows in (
+        ("nationality", "new_countries"), ("team", "new_teams"), ("driver", "new_drivers"))}
+    keep("rejected/driver_request", registered["rejected"])
+    changes, engines = maintenance.version_engines(t.engine, t.engine_change, last["engine"])
+    new["engine"] = keep("new/engine", engines)
+    keep("rejected/engine_change", changes.where("outcome = 'rejected'").select("seq", "id_engine", "outcome"))
+    now = {name: keep(name, left.get(name, t[name]).unionByName(new[name])) for name in new}
+
+    fed = keep("ingest", ingest.ingest_feed(t.lap_feed, t.lap, now["driver"], t.track, t.car, last["lap"]))
+    keep("rejected/lap_feed", ingest.rejected_rows(fed))
+    keep("invalidation_log", ingest.invalidation_log(fed))
+    new["lap"] = ingest.accepted_laps(fed)
+    laps = t.lap.unionByName(new["lap"])
+    decisions = keep("decisions", maintenance.decide_rulings(laps, t.lap_ruling))
+    now["lap"] = keep("lap", maintenance.apply_rulings(laps, decisions))
+
+    rows, made = [], {}
+    for name in ("driver", "team", "nationality", "engine", "lap"):
+        before, added = t[name].count(), new[name].count()
+        removed = before - left[name].count() if name in left else 0
+        rows.append((name, before, removed, added, decisions.count() if name == "lap" else 0, before - removed + added))
+        made[name] = (f"{run}/{name}", last[name] + added)
+    commit_tables(spark, store, made)
+    return spark.createDataFrame(rows, "table_name string, rows_before long, rows_removed long, rows_added long, "
+                                       "rows_updated long, rows_after long")

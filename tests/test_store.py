@@ -2,6 +2,7 @@
 
 import collections
 import os
+from decimal import Decimal
 
 import duckdb
 import numpy as np
@@ -12,6 +13,7 @@ from pitwall.operators import analytics, constraints, leaderboards, merging, ses
 from pitwall.operators.integrity import FOREIGN_KEYS, UNIQUE_NAMES, integrity_audit
 from pitwall.plans import reports, store
 from pitwall.sources.schemas import LAP_NATURAL_KEY, PRIMARY_KEYS, SCHEMAS, STORED_TABLES
+from pitwall.sources import versions
 from pitwall.sources.tables import load_tables
 from tests.conftest import data_dir
 from tests.oracle import assert_matches_sql
@@ -120,3 +122,45 @@ def test_ratings_equal_a_dense_solution(spark):
     for effect, i in effects.items():
         assert found[effect].factor == pytest.approx(np.exp(exact[i]), rel=1e-5)
         assert found[effect].laps == a[:, i].sum()
+
+
+@pytest.fixture()
+def small_store(spark, scratch):
+    """Drivers 1 (team 1, the team's and country's last) and 2, and one change of every kind."""
+    track = {"id_track": 1, "track_name": "Loop", "track_length": Decimal(3)}
+    feed = {"batch_id": 1, "received_at": ts("2024-05-02 12:00:00"), "id_track": 1, "id_car": 1, "laptime": "00:01:30"}
+    tables = {
+        "track": [track], "nationality": [{"id_nationality": 1, "country_name": "Norway", "flag_url": "n"}, {"id_nationality": 2, "country_name": "Peru", "flag_url": "p"}],
+        "team": [{"id_team": 1, "team_name": "Ash"}, {"id_team": 2, "team_name": "Elm"}], "manufacturer": [],
+        "driver": [{"id_driver": 1, "id_team": 2, "id_nationality": 2, "driver_name": "Kim"}, {"id_driver": 2, "id_team": 1, "id_nationality": 1, "driver_name": "Lou"}],
+        "engine": [{"id_engine": 1, "bhp": 100, "engine_type": "V8", "displacement": 2000, "turbo": False}], "car": [{"id_car": 1, "id_engine": 8}],
+        "lap": [lap(1, driver=2), lap(2, driver=1)],
+        "lap_feed": [feed | {"id_driver": d, "date_time": ts(f"2024-05-02 1{d}:00:00")} for d in (1, 2)],
+        "driver_request": [{"seq": 1, "driver_name": "LOU ", "country_name": "Norway", "flag_url": "n", "team_name": "elm"}, {"seq": 2, "driver_name": "kim"}],
+        "lap_ruling": [{"seq": 1, "id_driver": d, "start_time": ts("2024-05-01"), "end_time": ts("2024-05-09"), "has_info": False} for d in (1, 2)],
+        "engine_change": [{"seq": 1, "id_engine": 1, "set_columns": ["bhp"], "bhp": 200, "modified_at": ts("2024-05-01")}]}
+    for name, rows in tables.items():
+        frame(spark, name, rows).write.parquet(f"{scratch}/tables/{name}.parquet")
+    return f"{scratch}/tables", f"{scratch}/store"
+
+
+def test_all_changes_build_on_each_other(spark, small_store, monkeypatch):
+    tables, folder = small_store
+    counts = {r.table_name: tuple(r)[1:] for r in store.apply_all_changes(spark, tables, out_dir=folder).collect()}
+    # Lou is deleted and registered anew; the feed's lap of the old Lou is refused, but rulings cover the stored one.
+    assert counts == {"driver": (2, 1, 1, 0, 2), "team": (2, 1, 0, 0, 1), "nationality": (2, 1, 1, 0, 2), "engine": (1, 0, 1, 0, 2), "lap": (2, 0, 1, 3, 3)}
+    version = versions.open_tables(spark, folder, load_tables(spark, tables))
+    assert {tuple(r) for r in version.driver.collect()} == {(1, 2, 2, "Kim"), (3, 2, 3, "LOU ")}
+    assert {r.id_engine for r in version.engine.collect()} == {1, 9}
+    assert {(r.id_lap, r.lap_info) for r in version.lap.collect()} == {(1, "DSQ"), (2, "DSQ"), (3, "DSQ")}
+
+    def broken(*args):
+        raise OSError("made up: the run ends before its commit")
+    monkeypatch.setattr(store, "commit_tables", broken)
+    with pytest.raises(OSError):
+        store.apply_all_changes(spark, tables, out_dir=folder, ids=[3])
+    assert versions.open_tables(spark, folder, load_tables(spark, tables)).driver.count() == 2
+    monkeypatch.undo()
+    # The newest driver has no laps, yet the one registered after the deletion gets a new id.
+    store.apply_all_changes(spark, tables, out_dir=folder, ids=[3])
+    assert {r.id_driver for r in versions.open_tables(spark, folder, load_tables(spark, tables)).driver.collect()} == {1, 4}
