@@ -47,8 +47,8 @@ LEAST_AGREEING = 32
 DEEPEST = 1
 # Positions of the finer sketch used there, and in how many of them a pair must
 # agree: 4 standard deviations below the mean at the threshold.
-FINE_POSITIONS = 512
-LEAST_FINE = 345
+FINE_POSITIONS = 2048
+LEAST_FINE = 1458
 # Members of a node that one task holds against as many others.
 BLOCK = 1024
 
