@@ -4,9 +4,9 @@ Pages of a host are written from a template.  Their streams of tags, with a
 slot for each text, are aligned one after another: what only some pages have
 becomes an optional group, what recurs side by side becomes a repeated group.
 The result is a regular expression without alternatives, the host's wrapper.
-Its text slots tell what is the article and what is furniture.  A page with an
-article container has its text there; on any other page it is in all slots
-outside menus, forms and the like whose text is not the same on every page.
+Each of its places collects what the pages show there.  A place that says the
+same on every page, or holds mostly links, is furniture, even if the article
+stands in a container of the same kind elsewhere on the page.
 """
 
 from __future__ import annotations
@@ -15,8 +15,8 @@ import difflib
 import html
 import json
 import re
-from collections import Counter
 from collections.abc import Iterator
+from typing import NamedTuple
 from zlib import crc32
 
 import pandas as pd
@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 
 from pitwall.llm.url_filter import host_and_path
 from pitwall.llm.words import prepare_python, read_table
-from pitwall.session import checkpoint_root
+from pitwall.session import new_run_dir
 
 # Elements whose content is no text of the page.
 SILENT = ("script", "style", "noscript", "template", "svg", "iframe", "object", "select", "textarea", "button")
@@ -48,35 +48,48 @@ TOKEN = re.compile(
     r"|<(?P<end>/?)(?P<tag>[a-zA-Z][\w:-]*)(?P<rest>(?:[^>\"']|\"[^\"]*\"|'[^']*')*)>|<[!?/][^>]*>|(?P<text>[^<]+|<)",
     re.DOTALL | re.IGNORECASE)
 MARKS = re.compile(r"\b(?:class|id|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s>]+))", re.IGNORECASE)
-# Pages that must show the same text in a slot before it counts as furniture.
+# Different pages that must show the same text in a place before it counts as furniture.
 CONSTANT_PAGES = 3
+# A place with more than this share of its characters in links is a menu.
+LINK_SHARE = 0.5
 
 
-def read_blocks(page: str | None) -> Iterator[tuple[str, str]]:
-    """Slot and text of every text block, in page order.
+class Block(NamedTuple):
+    slot: str
+    text: str
+    # Characters of the text that lie in links, as written.
+    linked: int
+
+
+def read_blocks(page: str | None) -> Iterator[Block]:
+    """Every text block, in page order.
 
     A slot is the path of containers, with their class words, and the block's
     own tag.  Unclosed and wrongly nested tags are taken as browsers do: an end
     tag closes the nearest open container of its name, or nothing.
     """
-    path, leaf, held = [], "", []
+    path, leaf, held, link, linked = [], "", [], False, 0
 
-    def flush() -> Iterator[tuple[str, str]]:
+    def flush() -> Iterator[Block]:
         text = " ".join(html.unescape("".join(held)).split())
         held.clear()
         if text:
-            yield "/".join([*(name for name, _ in path), leaf]), text
+            yield Block("/".join([*(name for name, _ in path), leaf]), text, min(linked, len(text)))
 
     for token in TOKEN.finditer(page or ""):
         if token["text"]:
             held.append(token["text"])
+            linked += link * len(token["text"])
             continue
         tag = (token["tag"] or "").lower()
+        if tag == "a":
+            link = not token["end"]
         if tag == "br":
             held.append(" ")
         if tag not in BLOCKS:
             continue
         yield from flush()
+        linked = 0
         leaf = "" if token["end"] else tag
         if tag in CONTAINERS:
             leaf = ""
@@ -90,42 +103,89 @@ def read_blocks(page: str | None) -> Iterator[tuple[str, str]]:
     yield from flush()
 
 
-def fold(tokens: list[str]) -> list[str]:
-    """Neighbouring copies of a group of up to four tokens become one repeated group."""
-    out = []
-    for token in tokens:
-        out.append(token)
+class Place(NamedTuple):
+    """One item of a wrapper, and what pages show there.
+
+    ``item`` is a slot, or a repeated group of items in the form ``(a b)+``.
+    ``low`` and ``high`` are the least and greatest checksum of its texts.
+    ``pages`` has the least checksums of the different pages that fill it, no
+    more than are needed to tell whether it is on enough of them.
+    """
+
+    item: str
+    optional: bool
+    low: int
+    high: int
+    pages: list[int]
+    linked: int
+    chars: int
+
+    def joined(self, other: Place) -> Place:
+        """Both places taken as one."""
+        return Place(self.item, self.optional or other.optional, min(self.low, other.low), max(self.high, other.high),
+                     sorted({*self.pages, *other.pages})[:CONSTANT_PAGES], self.linked + other.linked, self.chars + other.chars)
+
+    def holds_text(self) -> bool:
+        constant = self.low == self.high and len(self.pages) >= CONSTANT_PAGES
+        return not constant and self.linked <= LINK_SHARE * self.chars
+
+
+def fold(slots: list[str]) -> tuple[list[str], list[int]]:
+    """Items of a page's stream, and how many blocks each one covers.
+
+    Neighbouring copies of a group of up to four items become one repeated group.
+    """
+    items, sizes = [], []
+    for slot in slots:
+        items.append(slot)
+        sizes.append(1)
         again = True
         while again:
             again = False
             for size in range(1, 5):
-                last, before = out[-size:], out[-2 * size:-size]
-                if len(before) == size and last == before:
-                    out[-2 * size:] = [group(last, "+")]
-                    again = True
-                elif len(out) > size and out[-size - 1] == group(last, "+"):
-                    out[-size - 1:] = [group(last, "+")]
-                    again = True
-    return out
+                last = items[-size:]
+                if len(items) >= 2 * size and last == items[-2 * size:-size]:
+                    start = len(items) - 2 * size
+                elif len(items) > size and items[-size - 1] == repeated(last):
+                    start = len(items) - size - 1
+                else:
+                    continue
+                items[start:], sizes[start:] = [repeated(last)], [sum(sizes[start:])]
+                again = True
+    return items, sizes
+
+
+def repeated(items: list[str]) -> str:
+    return items[0] if len(items) == 1 and items[0].endswith(")+") else f"({' '.join(items)})+"
+
+
+def single(item: str) -> str:
+    """An item without its outer repetition, so that one copy and several can meet."""
+    return item[1:-2] if item.endswith(")+") else item
 
 
-def group(tokens: list[str], times: str) -> str:
-    body = " ".join(tokens)
-    return body if len(tokens) == 1 and body.endswith(")" + times) else f"({body}){times}"
+def matching(wrapper: list[str], page: list[str]) -> list[tuple[str, int, int, int, int]]:
+    """Stretches in which two lists of items agree or differ, as difflib's opcodes."""
+    return difflib.SequenceMatcher(None, [single(i) for i in wrapper], [single(i) for i in page], autojunk=False).get_opcodes()
 
 
-def align(wrapper: list[str], page: list[str]) -> list[str]:
-    """A wrapper that fits whatever either of two token streams fits."""
-    plain = lambda t: t[1:-2] if t.endswith((")?", ")+")) else t
+def align(wrapper: list[Place], page: list[Place]) -> list[Place]:
+    """A wrapper that fits whatever either of two wrappers fits.
+
+    Places that meet become one, repeated if either is; all others are optional.
+    """
     out = []
-    steps = difflib.SequenceMatcher(None, [plain(t) for t in wrapper], [plain(t) for t in page], autojunk=False)
-    for kind, a, b, c, d in steps.get_opcodes():
+    for kind, a, b, c, d in matching([p.item for p in wrapper], [p.item for p in page]):
         if kind == "equal":
-            # Of two forms of one group, the optional or repeated one fits both.
-            out += [x if x == y or x != plain(x) else y for x, y in zip(wrapper[a:b], page[c:d])]
+            out += [x.joined(y)._replace(item=max(x.item, y.item, key=len)) for x, y in zip(wrapper[a:b], page[c:d])]
         else:
-            out += [t if t.endswith(")?") else group([t], "?") for t in wrapper[a:b] + page[c:d]]
-    return fold(out)
+            out += [place._replace(optional=True) for place in wrapper[a:b] + page[c:d]]
+    return out
+
+
+def expression(wrapper: list[Place]) -> str:
+    """The wrapper as a regular expression over slots."""
+    return " ".join(f"({p.item})?" if p.optional else p.item for p in wrapper)
 
 
 def is_article(slot: str) -> bool:
@@ -136,98 +196,101 @@ def is_furniture(slot: str) -> bool:
     return any(FURNITURE & set(part.split(".")) for part in slot.split("/"))
 
 
-def article_slots(wrapper: list[str], constant: set[str]) -> list[str]:
-    """The slots of a wrapper that can hold the main text, inside article containers and outside."""
-    slots = sorted(set(re.findall(r"[^\s()?+]+", " ".join(wrapper))))
-    return [s for s in slots if not is_furniture(s) and (is_article(s) or s not in constant)]
+def page_places(page: str | None) -> list[Place]:
+    """A page's own stream as a wrapper that only this page fits."""
+    blocks = list(read_blocks(page))
+    code = crc32((page or "").encode("utf-8", "surrogatepass"))
+    places, at = [], 0
+    for item, size in zip(*fold([b.slot for b in blocks])):
+        part = blocks[at:at + size]
+        text = crc32("\n".join(b.text for b in part).encode("utf-8", "surrogatepass"))
+        places.append(Place(item, False, text, text, [code], sum(b.linked for b in part), sum(len(b.text) for b in part)))
+        at += size
+    return places
+
+
+def article_text(page: str | None, wrapper: list[str], holds: list[bool]) -> str:
+    """The text of those blocks that stand in the wrapper's text places.
+
+    A page with an article container has its text there.  On any other page it
+    is what stands outside menus, forms and the like in places that hold text;
+    if nothing does, as on a site of one repeated notice, in all places.
+    """
+    blocks = list(read_blocks(page))
+    items, sizes = fold([b.slot for b in blocks])
+    text_items = [True] * len(items)
+    for kind, a, b, c, d in matching(wrapper, items):
+        if kind == "equal":
+            text_items[c:d] = holds[a:b]
+    kept = [flag for flag, size in zip(text_items, sizes) for _ in range(size)]
+    open_blocks = [(b, flag) for b, flag in zip(blocks, kept) if not is_furniture(b.slot)]
+    main = ([b for b, _ in open_blocks if is_article(b.slot)] or [b for b, flag in open_blocks if flag]
+            or [b for b, _ in open_blocks])
+    return "\n".join(b.text for b in main)
 
 
 def wrappers(pages: DataFrame) -> DataFrame:
-    """host, wrapper and its article slots (JSON lists), from all pages (host, html).
+    """host, expression, and the wrapper's items with whether each holds text, from all pages (host, html).
 
-    Pages are first reduced to their folded streams, and equal ones counted, so
-    that a host brings as many rows as it has layouts.  Layouts are aligned in
-    sixteen shares per host, then the shares with each other.
+    Pages with equal streams are joined first, so that a host brings as many
+    rows as it has layouts.  Layouts are aligned in 256 shares per host, then
+    the shares with each other, the most frequent first.
     """
+    schema = "host string, layout string, n long, places string"
+
     def layouts(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            streams, texts = Counter(), {}
+            found: dict[tuple[str, str], tuple[int, list[Place]]] = {}
             for host, page in zip(batch.host, batch.html):
-                blocks = list(read_blocks(page))
-                streams[host, " ".join(fold([slot for slot, _ in blocks]))] += 1
-                for slot, text in blocks:
-                    if not is_furniture(slot) and not is_article(slot):
-                        low, high, n = texts.get((host, slot), (1 << 32, -1, 0))
-                        code = crc32(text.encode("utf-8", "surrogatepass"))
-                        texts[host, slot] = min(low, code), max(high, code), n + 1
-            rows = [(h, s, True, n, 0, 0) for (h, s), n in streams.items()]
-            rows += [(h, s, False, n, low, high) for (h, s), (low, high, n) in texts.items()]
-            yield pd.DataFrame(rows, columns=["host", "value", "stream", "n", "low", "high"])
-
-    seen = (pages.mapInPandas(layouts, "host string, value string, stream boolean, n long, low long, high long")
-            .groupBy("host", "value", "stream").agg(F.sum("n").alias("n"), F.min("low").alias("low"), F.max("high").alias("high"))
-            .withColumn("share", F.pmod(F.xxhash64("value"), F.lit(16))))
-    schema = "host string, value string, stream boolean, n long, low long, high long"
+                places = page_places(page)
+                key = host, " ".join(p.item for p in places)
+                n, known = found.get(key, (0, places))
+                found[key] = n + 1, [x.joined(y) for x, y in zip(known, places)] if n else places
+            yield pd.DataFrame([(*key, n, json.dumps(places)) for key, (n, places) in found.items()],
+                               columns=["host", "layout", "n", "places"])
 
     def merge(rows: pd.DataFrame) -> pd.DataFrame:
-        streams = rows[rows.stream].sort_values(["n", "value"], ascending=[False, True])
-        wrapper: list[str] = []
-        for i, value in enumerate(streams.value):
-            tokens = json.loads(value) if value.startswith("[") else split_stream(value)
-            wrapper = tokens if i == 0 else align(wrapper, tokens)
-        whole = pd.DataFrame({"host": [rows.host.iloc[0]], "value": [json.dumps(wrapper)], "stream": [True],
-                              "n": [int(streams.n.sum())], "low": [0], "high": [0]})
-        same = rows[~rows.stream & (rows.low == rows.high) & (rows.n >= CONSTANT_PAGES)]
-        return pd.concat([whole, same[whole.columns]]) if len(same) else whole
+        counts = rows.groupby("layout").n.transform("sum")
+        rows = rows.assign(total=counts).sort_values(["total", "layout", "places"], ascending=[False, True, True])
+        wrapper: list[Place] | None = None
+        for text in rows.places:
+            places = [Place(*values) for values in json.loads(text)]
+            wrapper = places if wrapper is None else align(wrapper, places)
+        return pd.DataFrame({"host": [rows.host.iloc[0]], "layout": [" ".join(p.item for p in wrapper)],
+                             "n": [int(rows.n.sum())], "places": [json.dumps(wrapper)]})
 
     def finish(rows: pd.DataFrame) -> pd.DataFrame:
-        merged = merge(rows)
-        wrapper = json.loads(merged.value.iloc[0])
-        slots = article_slots(wrapper, set(merged.value.iloc[1:]))
-        return pd.DataFrame({"host": [rows.host.iloc[0]], "wrapper": [" ".join(wrapper)], "slots": [json.dumps(slots)]})
-
-    return (seen.groupBy("host", "share").applyInPandas(merge, schema)
-            .groupBy("host").applyInPandas(finish, "host string, wrapper string, slots string"))
+        wrapper = [Place(*values) for values in json.loads(merge(rows).places.iloc[0])]
+        return pd.DataFrame({"host": [rows.host.iloc[0]], "expression": [expression(wrapper)],
+                             "wrapper": [json.dumps([[p.item for p in wrapper], [p.holds_text() for p in wrapper]])]})
 
-
-def split_stream(value: str) -> list[str]:
-    """Top-level tokens and groups of a folded stream."""
-    out, depth = [], 0
-    for part in value.split():
-        if depth:
-            out[-1] += " " + part
-        else:
-            out.append(part)
-        depth += part.count("(") - part.count(")")
-    return out
+    return (pages.mapInPandas(layouts, schema)
+            .groupBy("host", F.pmod(F.xxhash64("layout"), F.lit(256)).alias("share")).applyInPandas(merge, schema)
+            .groupBy("host").applyInPandas(finish, "host string, expression string, wrapper string"))
 
 
 def main_text(pages: DataFrame, url: str = "url", page: str = "html", out: str = "text") -> DataFrame:
     """``pages`` with the article's text in ``out``, one line per block.
 
-    A null or empty page has an empty text.  Pages without a host form a group
-    of their own.  A column already named ``out`` is replaced.
+    A null or empty page has an empty text, and equal pages of a host have
+    equal texts.  Pages without a host form a group of their own.  A column
+    already named ``out`` is replaced.
     """
-    prepare_python(pages.sparkSession)
-    checkpoint_root(pages.sparkSession)
+    spark = pages.sparkSession
+    prepare_python(spark)
     host = host_and_path(F.col(url))[0]
-    found = wrappers(pages.select(host.alias("host"), F.col(page).alias("html"))).select(
-        F.col("host").alias("_host"), F.col("slots").alias("_slots")).checkpoint()
-
-    def read(html_pages: pd.Series, slots: pd.Series) -> pd.Series:
-        known: dict[str, dict[str, bool]] = {}
-        texts = []
-        for content, names in zip(html_pages, slots):
-            if names not in known:
-                known[names] = {slot: is_article(slot) for slot in json.loads(names)}
-            main = [(known[names][slot], text) for slot, text in read_blocks(content) if slot in known[names]]
-            # Pages of one host can have different layouts.
-            marked = any(article for article, _ in main)
-            texts.append("\n".join(text for article, text in main if article or not marked))
-        return pd.Series(texts, dtype=object)
+    # Read back from files, the wrappers have a known size: Spark sends them to
+    # all tasks if they are small, and otherwise splits hosts with many pages.
+    path = new_run_dir(spark, "wrappers")
+    wrappers(pages.select(host.alias("host"), F.col(page).alias("html"))).write.parquet(path)
+    found = spark.read.parquet(path).select(F.col("host").alias("_host"), F.col("wrapper").alias("_wrapper"))
+
+    def read(html_pages: pd.Series, found_wrappers: pd.Series) -> pd.Series:
+        known = {text: json.loads(text) for text in found_wrappers.unique()}
+        return pd.Series([article_text(content, *known[text]) for content, text in zip(html_pages, found_wrappers)], dtype=object)
 
     joined = pages.withColumn("_host", host).join(found, "_host")
-    return joined.withColumn(out, F.pandas_udf(read, "string")(F.col(page), F.col("_slots"))).drop("_host", "_slots")
+    return joined.withColumn(out, F.pandas_udf(read, "string")(F.col(page), F.col("_wrapper"))).drop("_host", "_wrapper")
 
 
 def page_texts(spark: SparkSession, tables_dir: str) -> DataFrame:

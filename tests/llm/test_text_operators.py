@@ -280,3 +280,26 @@ def test_version_sketch_tells_sentences_of_one_line_apart(spark):
     frame = spark.createDataFrame([("One is. Two is! Three is? Four", "One is. Two is! Three was? Four")], "a string, b string")
     near = version_sketch.likeness(version_sketch.passages(F.col("a")), version_sketch.passages(F.col("b")))
     assert frame.select(near.alias("n")).head().n == pytest.approx(0.75)
+
+
+def test_equal_places_of_a_page_are_told_apart_by_alignment(spark):
+    """A slogan and the story stand in containers of one kind; only half of the pages have a picture line."""
+    body = "<div><p>our slogan</div>{}<section>{}</section><div><p>story {}</div><div><p><a href=x>more {}</a></div>"
+    rows = [(i, "http://a.com/x", body.format("<h2>picture</h2>" * (i % 2), f"title {i}", i, i)) for i in range(4)]
+    rows += [(i, "http://b.com/x", "<p>closed</p>") for i in (10, 11, 12)] + [(13, "http://c.com", "<p>la</p>" * 3)]
+    pages = spark.createDataFrame(rows, "page_id long, url string, html string")
+    found = {r.page_id: r.text.split("\n") for r in page_text.main_text(pages).collect()}
+    assert all("our slogan" not in found[i] and {f"title {i}", f"story {i}"} <= set(found[i]) for i in range(4))
+    assert found[10] == found[11] == found[12] == ["closed"] and found[13] == ["la"] * 3
+    assert page_text.main_text(pages.limit(0)).count() == 0
+    # Without alignment, no place is seen on enough pages to be known as constant.
+    places = [page_text.page_places(r[2]) for r in rows[:4]]
+    wrapper = page_text.align(page_text.align(places[0], places[1]), page_text.align(places[2], places[3]))
+    assert [p.holds_text() for p in wrapper][0] is False and len(wrapper) == len(places[1])
+    assert all(p.holds_text() for page in places for p in page if p.item == "div/p")
+
+
+def test_a_very_long_page(spark):
+    page = "<article>" + "".join(f"<p>part {i}</p>" for i in range(30_000)) + "</article>"
+    frame = spark.createDataFrame([(1, "http://a.com", page)], "page_id long, url string, html string")
+    assert page_text.main_text(frame).head().text.count("\n") == 29_999
