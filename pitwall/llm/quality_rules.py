@@ -4,7 +4,8 @@ Zstandard shortens ordinary prose by a factor that depends mostly on the
 text's length.  A text far above the factor usual for its length repeats
 itself or is filled with a few recurring symbols; one far below it is noise,
 keys or encoded data.  The factor is taken over the whole text and over fixed
-chunks, so that a long clean text can't hide a spoilt stretch.
+chunks with limits of their own, so that a long clean text can't hide a spoilt
+stretch.
 """
 
 from __future__ import annotations
@@ -29,9 +30,12 @@ BANDS = (
     (2048, 1.55, 2.22), (4096, 1.65, 2.33), (8192, 1.75, 2.42), (16384, 1.85, 2.50), (32768, 1.90, 2.57),
     (65536, 1.95, 2.63), (131072, 2.00, 2.70), (1048576, 2.00, 3.00),
 )
-CHUNK_BYTES = 8192
-# A text goes when more than this share of its full chunks is out of its band.
-CHUNK_SHARE = 0.3
+CHUNK_BYTES = 1024
+# Lowest and highest accepted ratio of a chunk.  Chunks of clean prose lie between 1.6 and 2.2,
+# encoded data at about 1.3.
+CHUNK_LIMITS = (1.45, 2.35)
+# A text goes when more than this share of its chunks is out of these limits.
+CHUNK_SHARE = 0.1
 
 SCHEMA = ("n_words long, word_chars long, n_symbols long, n_dup_lines long, n_repeat_words long, "
           "ratio double, n_chunks long, n_bad_chunks long, base_failed boolean, kept boolean")
@@ -68,8 +72,15 @@ def repeated_words(hashes: np.ndarray, size: int = REPEAT_WINDOW) -> int:
     return int(np.count_nonzero(np.cumsum(edges)))
 
 
-def judge(text: str | None, pack: zstandard.ZstdCompressor, bands=BANDS,
-          chunk_bytes: int = CHUNK_BYTES, chunk_share: float = CHUNK_SHARE) -> tuple:
+def split_chunks(raw: bytes, size: int) -> list[bytes]:
+    """Chunks of equal size that cover a longer text; the last one may overlap its neighbour."""
+    if len(raw) <= size:
+        return []
+    return [raw[at:at + size] for at in (*range(0, len(raw) - size, size), len(raw) - size)]
+
+
+def judge(text: str | None, pack: zstandard.ZstdCompressor, bands=BANDS, chunk_bytes: int = CHUNK_BYTES,
+          chunk_limits: tuple[float, float] = CHUNK_LIMITS, chunk_share: float = CHUNK_SHARE) -> tuple:
     text = text or ""
     raw = text.encode("utf-8", "surrogatepass")
     hashes = word_hashes(text)
@@ -78,22 +89,22 @@ def judge(text: str | None, pack: zstandard.ZstdCompressor, bands=BANDS,
     repeats = repeated_words(hashes)
     failed = n_words < 20 or 100 * repeats > 30 * n_words
     packed = len(pack.compress(raw)) if raw else 0
-    chunks = len(raw) // chunk_bytes
-    bad = sum(not in_band(chunk_bytes, len(pack.compress(raw[i * chunk_bytes:(i + 1) * chunk_bytes])), bands)
-              for i in range(chunks)) if chunks > 1 else 0
-    good = bool(raw) and in_band(len(raw), packed, bands) and bad <= chunk_share * chunks
+    chunks = split_chunks(raw, chunk_bytes)
+    low, high = chunk_limits
+    bad = sum(not low <= len(chunk) / len(pack.compress(chunk)) <= high for chunk in chunks)
+    good = bool(raw) and in_band(len(raw), packed, bands) and bad <= chunk_share * len(chunks)
     return (n_words, len(text) - sum(map(text.count, SPACES)), sum(map(text.count, SYMBOLS)),
-            len(lines) - len(set(lines)), repeats, len(raw) / packed if packed else 0.0, chunks, bad,
+            len(lines) - len(set(lines)), repeats, len(raw) / packed if packed else 0.0, len(chunks), bad,
             failed, good and not failed)
 
 
 def quality(text: Column, bands=BANDS, chunk_bytes: int = CHUNK_BYTES,
-            chunk_share: float = CHUNK_SHARE) -> Column:
+            chunk_limits: tuple[float, float] = CHUNK_LIMITS, chunk_share: float = CHUNK_SHARE) -> Column:
     """A struct of a text's counts, compression ratios and verdict (``kept``)."""
 
     def judged(texts: pd.Series) -> pd.DataFrame:
         pack = zstandard.ZstdCompressor(level=3)
-        rows = [judge(t, pack, bands, chunk_bytes, chunk_share) for t in texts]
+        rows = [judge(t, pack, bands, chunk_bytes, chunk_limits, chunk_share) for t in texts]
         return pd.DataFrame(rows, columns=[field.split()[0] for field in SCHEMA.split(", ")])
 
     return F.pandas_udf(judged, SCHEMA)(text)

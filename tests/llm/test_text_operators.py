@@ -1,5 +1,6 @@
 """Corpus operators against brute force and round trips, on small made-up texts."""
 
+import base64
 import collections
 import random
 import re
@@ -30,6 +31,7 @@ def docs(spark):
         words[rng.randrange(len(words))] = "edited"
         texts.append(" ".join(words))
     texts += [texts[0], texts[0].upper(), None, "", " \n\t", "one", "one", prose(rng, 9000), "é ß   x" * 9]
+    texts.append("a | b\n\n#1 <x>\n a | b\na | b\n \n" + prose(rng, 30))
     rows = [(i, t, rng.choice(["a", "b", None]), 7) for i, t in enumerate(texts)]
     return spark.createDataFrame(rows, SCHEMA).cache()
 
@@ -71,6 +73,10 @@ def test_quality_counts_and_verdicts(docs, none):
         windows = collections.Counter(tuple(words[i:i + 8]) for i in range(len(words) - 7))
         repeated = {j for i in range(len(words) - 7) if windows[tuple(words[i:i + 8])] > 1 for j in range(i, i + 8)}
         assert (q.n_words, q.word_chars, q.n_repeat_words) == (len(words), sum(map(len, words)), len(repeated))
+        assert q.n_symbols == len(re.findall(r"[#*$%&|<>]", text))
+        lines = [line for line in text.split("\n") if WORDS.search(line)]
+        assert q.n_dup_lines == sum(line in lines[:i] for i, line in enumerate(lines))
+        assert q.base_failed == (len(words) < 20 or 100 * len(repeated) > 30 * len(words))
     rng = random.Random(1)
     clean, spoilt = prose(rng, 3000), " ".join(rng.choices(["yes no maybe", "so it is"], k=3000))
     noise = " ".join("".join(chr(rng.randint(0x4E00, 0x9FFF)) for _ in range(9)) for _ in range(600))
@@ -303,3 +309,16 @@ def test_a_very_long_page(spark):
     page = "<article>" + "".join(f"<p>part {i}</p>" for i in range(30_000)) + "</article>"
     frame = spark.createDataFrame([(1, "http://a.com", page)], "page_id long, url string, html string")
     assert page_text.main_text(frame).head().text.count("\n") == 29_999
+
+
+def test_a_spoilt_stretch_of_a_clean_text_is_found(spark):
+    """A quarter of the text is encoded data (random bytes, made up here), also at the very end."""
+    rng = random.Random(4)
+    vocabulary = prose(rng, 400).split()
+    text = " ".join(rng.choices(vocabulary, k=1500))
+    noise = base64.b64encode(rng.randbytes(len(text) // 4)).decode()
+    made = spark.createDataFrame([(1, text), (2, text[:3000] + noise + text[3000:]), (3, text + noise)], "doc_id long, text string")
+    limits = {"bands": ((64, 0.0, 99.0),), "chunk_limits": (1.45, 3.0)}
+    assert [r.doc_id for r in quality_rules.keep_good(made, **limits).collect()] == [1]
+    chunks = quality_rules.split_chunks(b"abcdefgh", 3)
+    assert chunks == [b"abc", b"def", b"fgh"] and not quality_rules.split_chunks(b"abc", 3)
