@@ -3,15 +3,18 @@
 A table is never read with an inferred schema.  ``typed_scan`` first compares
 the Parquet footer with the declared schema and fails on a missing, extra or
 retyped column, then scans with the declared schema so Catalyst can push
-filters and column pruning into the reader.
+filters and column pruning into the reader.  A file that has passed is not
+looked at again until its size or time changes.
 """
 
 from __future__ import annotations
 
 import os
 from collections.abc import Iterable
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from pitwall.sources.schemas import SCHEMAS
@@ -41,17 +44,39 @@ def verify_schema(found: T.StructType, declared: T.StructType, table: str) -> No
         raise SchemaMismatch(f"{table}: " + "; ".join(problems))
 
 
+# Files (table, path, size, time) whose footers have passed in this process.
+_passed: set[tuple] = set()
+# Footers read at the same time; each is a Spark job of one short task.
+FOOTER_JOBS = 32
+
+
+def verify_files(spark: SparkSession, path: str, table: str) -> None:
+    """Compare the footer of every new or changed file at ``path`` with the declared schema."""
+    declared = SCHEMAS[table]
+    # Without their content, this only lists the files.
+    files = spark.read.format("binaryFile").load(path).select("path", "length", F.unix_micros("modificationTime"))
+    new = [file for file in ((table, *row) for row in files.collect()) if file not in _passed]
+
+    def verify(file: tuple) -> None:
+        verify_schema(spark.read.parquet(file[1]).schema, declared, table)
+        _passed.add(file)
+
+    if len(new) == 1:
+        verify(new[0])
+    elif new:
+        with ThreadPoolExecutor(FOOTER_JOBS) as pool:
+            list(pool.map(verify, new))
+
+
 def typed_scan(spark: SparkSession, path: str, table: str, verify: bool = True) -> DataFrame:
     """Read ``table`` stored at ``path`` under its declared schema.
 
-    Every file's footer is checked, on every call: a table's files may have been
-    replaced, or written by different jobs.
+    Every call looks for files that were added or replaced since the last one,
+    since different jobs may write them, and checks their footers.
     """
-    declared = SCHEMAS[table]
     if verify:
-        for file in spark.read.schema(declared).parquet(path).inputFiles():
-            verify_schema(spark.read.parquet(file).schema, declared, table)
-    return spark.read.schema(declared).parquet(path)
+        verify_files(spark, path, table)
+    return spark.read.schema(SCHEMAS[table]).parquet(path)
 
 
 class Tables:
