@@ -66,6 +66,57 @@ def track_driver_standings(lap: DataFrame, driver: DataFrame) -> DataFrame:
                           "driver_name"))
 
 
+def lap_chart(lap: DataFrame) -> DataFrame:
+    """Running order of every track and day, lap by lap.
+
+    Timed laps of any status are numbered per driver; ``race_ms`` is the time
+    that the driver has needed up to and with each of them.  Drivers level on it
+    share a position.  All windows are within one driver's day or one lap number.
+    """
+    driven = Window.partitionBy("id_track", "day", "id_driver").orderBy("date_time", "id_lap")
+    raced = lap.where(F.col("laptime_ms").isNotNull()).withColumn("day", F.to_date("date_time")).select(
+        "id_lap", "id_track", "day", "id_driver", F.row_number().over(driven).alias("lap_no"),
+        F.sum("laptime_ms").over(driven.rowsBetween(Window.unboundedPreceding, 0)).alias("race_ms"))
+    level = Window.partitionBy("id_track", "day", "lap_no")
+    return raced.withColumn("position", F.rank().over(level.orderBy("race_ms"))).withColumn(
+        "gap_ms", F.col("race_ms") - F.min("race_ms").over(level))
+
+
+LAP_CHART_SQL = """
+WITH n AS (SELECT id_lap, id_track, CAST(date_time AS DATE) AS day, id_driver, date_time, laptime_ms
+           FROM lap WHERE laptime_ms IS NOT NULL),
+r AS (SELECT id_lap, id_track, day, id_driver, CAST(count(*) OVER w AS INTEGER) AS lap_no, CAST(sum(laptime_ms) OVER w AS BIGINT) AS race_ms
+      FROM n WINDOW w AS (PARTITION BY id_track, day, id_driver ORDER BY date_time, id_lap ROWS UNBOUNDED PRECEDING))
+SELECT *, CAST(1 + (SELECT count(*) FROM r o WHERE (o.id_track, o.day, o.lap_no) = (r.id_track, r.day, r.lap_no)
+                    AND o.race_ms < r.race_ms) AS INTEGER) AS position,
+       race_ms - min(race_ms) OVER (PARTITION BY id_track, day, lap_no) AS gap_ms
+FROM r"""
+
+
+def teammate_duels(lap: DataFrame, driver: DataFrame) -> DataFrame:
+    """How often each of two teammates had the better lap where both set a valid one.
+
+    A duel is a track and day; ``avg_gap_ms`` is negative if ``id_driver`` is faster.
+    """
+    teams = driver.where(F.col("id_team").isNotNull()).select("id_driver", "id_team")
+    bests = valid_laps(lap).groupBy("id_driver", "id_track", F.to_date("date_time").alias("day")).agg(
+        F.min("laptime_ms").alias("best_ms")).join(teams, "id_driver")
+    rivals = bests.select("id_team", "id_track", "day", F.col("id_driver").alias("id_rival"), F.col("best_ms").alias("rival_ms"))
+    gap = F.col("best_ms") - F.col("rival_ms")
+    return bests.join(rivals, ["id_team", "id_track", "day"]).where("id_driver < id_rival").groupBy(
+        "id_driver", "id_rival", "id_team").agg(
+        F.count("*").alias("duels"), F.count_if(gap < 0).alias("wins"), F.count_if(gap > 0).alias("losses"), F.avg(gap).alias("avg_gap_ms"))
+
+
+TEAMMATE_DUELS_SQL = f"""
+WITH b AS (SELECT id_driver, id_team, id_track, CAST(date_time AS DATE) AS day, min(laptime_ms) AS ms
+           FROM lap JOIN driver USING (id_driver) WHERE {valid_lap_sql()} GROUP BY ALL)
+SELECT a.id_driver, r.id_driver AS id_rival, a.id_team, count(*) AS duels, count(*) FILTER (a.ms < r.ms) AS wins,
+       count(*) FILTER (a.ms > r.ms) AS losses, avg(a.ms - r.ms) AS avg_gap_ms
+FROM b a JOIN b r ON a.id_team = r.id_team AND a.id_track = r.id_track AND a.day = r.day AND a.id_driver < r.id_driver
+GROUP BY 1, 2, 3"""
+
+
 def track_day_leaders(lap: DataFrame) -> DataFrame:
     """Fastest valid lap of each track and day, every tied lap included."""
     laps = valid_laps(lap).withColumn("day", F.to_date("date_time"))

@@ -56,6 +56,35 @@ SELECT * FROM (
     FROM lap WHERE laptime_ms > 0) WHERE date_time < busy_until"""
 
 
+def track_traffic(lap: DataFrame) -> DataFrame:
+    """For every lap, how many laps of other drivers were running on its track as it began.
+
+    A lap runs from its start up to, not including, its end.  Starts count 1 and
+    ends -1; their running total over the track less that of the driver tells who
+    else is out.
+    """
+    end = F.expr("date_time + laptime_ms * INTERVAL '0.001' SECOND")
+    event = lambda at, step, asked: F.struct(at.alias("at"), F.lit(step).alias("step"), F.lit(asked).alias("asked"))
+    began = F.col("date_time")
+    events = lap.select("id_lap", "id_track", "id_driver", "date_time", F.explode(F.when(
+        F.col("laptime_ms") > 0, F.array(event(began, 0, 1), event(began, 1, 0), event(end, -1, 0))).otherwise(
+        F.array(event(began, 0, 1)))).alias("_event")).select("*", "_event.*").drop("_event")
+    # Whatever starts or ends at the very moment comes before the question.
+    order, day = ["at", "asked", "id_lap"], F.to_date("at")
+    out = prior_aggregate(events, ["id_track"], order, day, F.col("step"), "sum", "running")
+    out = prior_aggregate(out, ["id_track", "id_driver"], order, day, F.col("step"), "sum", "own")
+    return out.where("asked = 1").select("id_lap", "id_track", "date_time", (F.col("running") - F.col("own")).alias("others"))
+
+
+TRACK_TRAFFIC_SQL = """
+WITH runs AS (SELECT id_lap, id_track, id_driver, date_time, date_time + to_milliseconds(laptime_ms) AS ended
+              FROM lap WHERE laptime_ms > 0)
+SELECT l.id_lap, l.id_track, l.date_time, count(r.id_lap) AS others
+FROM lap l LEFT JOIN runs r ON r.id_track = l.id_track AND r.id_driver <> l.id_driver
+                           AND r.date_time <= l.date_time AND l.date_time < r.ended
+GROUP BY ALL"""
+
+
 def join_runs(pieces: DataFrame, keys: list[str], out: str, *totals: F.Column) -> DataFrame:
     """Join runs of laps (start_time, end_time) unless over 30 minutes lie between them.
 

@@ -40,6 +40,22 @@ def overlapping_laps(spark: SparkSession, tables_dir: str) -> DataFrame:
     return sessions.overlapping_laps(load_tables(spark, tables_dir).lap)
 
 
+def track_traffic(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Other drivers' laps that were running as each lap began."""
+    return sessions.track_traffic(load_tables(spark, tables_dir).lap)
+
+
+def lap_chart(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Running order of every track and day after every lap."""
+    return leaderboards.lap_chart(load_tables(spark, tables_dir).lap)
+
+
+def teammate_duels(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Wins, losses and mean gap of every pair of teammates."""
+    t = load_tables(spark, tables_dir)
+    return leaderboards.teammate_duels(t.lap, t.driver)
+
+
 def qualifying_grid(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Starting grid of every track and day."""
     return leaderboards.qualifying_grid(load_tables(spark, tables_dir).lap)
