@@ -319,16 +319,17 @@ def tokenizer_path(folder: str | None = None) -> str:
 
 
 def pack_documents(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
-    """Place and token checksum of every piece of ``docs``."""
+    """Place and token checksum of every piece of ``docs``, rows with a null or repeated id included."""
     checkpoint_root(docs.sparkSession)
     pieces = (token_pieces(docs, tokenizer_path(tokenizer_dir))
               .select(*KEYS, F.crc32("tokens").alias("ids_crc32")).checkpoint())
     placed = pack(pieces)
     # Rows that repeat an id have a place each: number them on both sides.
     turn = lambda *order: F.row_number().over(Window.partitionBy(*KEYS).orderBy(*order))
-    return (pieces.withColumn("turn", turn("ids_crc32"))
-            .join(placed.withColumn("turn", turn("sequence_id", "offset")), [*KEYS, "turn"])
-            .select("doc_id", "piece", "start", "length", "ids_crc32", "sequence_id", "offset"))
+    known = pieces.select(F.struct(*KEYS, turn("ids_crc32").alias("turn")).alias("known"), "ids_crc32")
+    places = placed.withColumn("turn", turn("sequence_id", "offset"))
+    same = [F.col(f"known.{key}").eqNullSafe(F.col(key)) for key in (*KEYS, "turn")]
+    return places.join(known, same).select("doc_id", "piece", "start", "length", "ids_crc32", "sequence_id", "offset")
 
 
 def document_packing(spark: SparkSession, tables_dir: str) -> DataFrame:
