@@ -13,7 +13,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pitwall.operators import constraints, ingest, maintenance, merging, usage
+from pitwall.operators import constraints, ingest, maintenance, merging, sheet as sheets, usage
 from pitwall.operators.identity import last_used_ids
 from pitwall.plans.maintenance import drivers_to_delete
 from pitwall.session import new_run_dir
@@ -61,6 +61,17 @@ def lap_sheet(spark: SparkSession, tables_dir: str, out_dir: str | None = None)
     return replace_table(spark, sheet, f"{out_dir or new_run_dir(spark, 'lap_sheet')}/lap_sheet")
 
 
+def import_lap_sheet(spark: SparkSession, sheet: DataFrame, out_dir: str | None = None) -> DataFrame:
+    """Fill eight new tables from a sheet of laps; list the tracks, drivers, cars and other rows it created.
+
+    ``sheet`` has a unique ``line`` and the stored tables' columns other than ids.
+    Lines that can't become a lap are set aside in ``incomplete``.
+    """
+    run = out_dir or new_run_dir(spark, "import_lap_sheet")
+    replace_table(spark, sheet.where(~sheets.is_complete()), f"{run}/incomplete")
+    return sheets.split_sheet(sheet.where(sheets.is_complete()), lambda name, df: replace_table(spark, df, f"{run}/{name}"))
+
+
 def apply_all_changes(spark: SparkSession, tables_dir: str, out_dir: str | None = None,
                       ids: Iterable[int] | DataFrame | None = None) -> DataFrame:
     """Apply all pending changes in one run and count what each table gained and lost.
