@@ -5,20 +5,20 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from pitwall.session import checkpoint_root
-
-PARTITION_ROWS = 50_000
+from pitwall.session import new_run_dir
 
 
 def keep(table: DataFrame) -> DataFrame:
-    """Checkpoint ``table`` and read it back in no more partitions than its rows need.
+    """Write ``table`` to the shared work folder and read it back.
 
-    Every later shuffle writes files for each partition it reads, which for
-    small tables of many partitions outweigh the rows themselves.
+    This cuts its lineage like a checkpoint.  But Spark also knows a file's size, so
+    it broadcasts small tables instead of shuffling both sides of a join, and reads
+    many small files in one task.
     """
-    saved = table.checkpoint()
-    least = saved.sparkSession.sparkContext.defaultParallelism
-    return saved.coalesce(max(least, -(-saved.count() // PARTITION_ROWS)))
+    spark = table.sparkSession
+    path = new_run_dir(spark, "kept")
+    table.write.parquet(path)
+    return spark.read.schema(table.schema).parquet(path)
 
 
 def connected_components(links: DataFrame) -> DataFrame:
@@ -29,7 +29,6 @@ def connected_components(links: DataFrame) -> DataFrame:
     becomes a star around its smallest id after about log(size) rounds.  Only
     minima are gathered per id, so an id may have any number of links.
     """
-    checkpoint_root(links.sparkSession)
     # a is the larger id of every link.
     edges = keep(links.filter("a <> b").select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct())
     while True:
@@ -46,3 +45,17 @@ def connected_components(links: DataFrame) -> DataFrame:
             break
     return edges.select(F.col("a").alias("id"), F.col("b").alias("component")).unionByName(
         edges.select(F.col("b").alias("id"), F.col("b").alias("component")).distinct())
+
+
+def merge_components(labels: DataFrame, links: DataFrame) -> DataFrame:
+    """``labels`` (id, component) after further ``links`` (a, b), which may name new ids.
+
+    Only the components that the links touch are worked on.
+    """
+    side = lambda x: labels.select(F.col("id").alias(x), F.col("component").alias(f"c_{x}"))
+    ends = links.join(side("a"), "a", "left").join(side("b"), "b", "left").select(
+        F.coalesce("c_a", "a").alias("a"), F.coalesce("c_b", "b").alias("b"))
+    merged = keep(connected_components(ends))
+    renamed = merged.select(F.col("id").alias("component"), F.col("component").alias("into"))
+    old = labels.join(renamed, "component", "left").select("id", F.coalesce("into", "component").alias("component"))
+    return keep(old.unionByName(merged.join(labels, "id", "left_anti")))

@@ -25,9 +25,8 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pitwall.llm.components import connected_components, keep
+from pitwall.llm.components import connected_components, keep, merge_components
 from pitwall.llm.words import MIX, mix, prepare_python, read_table, shingle_set
-from pitwall.session import checkpoint_root
 
 SHINGLE = 5
 # Linked from this share of common shingles, in hundredths.
@@ -259,15 +258,13 @@ def link_classes(classes: DataFrame, texts: DataFrame) -> DataFrame:
     texts = keep(texts.join(suspects, "id", "left_semi"))
     # Everyone's most similar hub first; this alone connects most copies.
     best = pairs.groupBy("b").agg(F.max(F.struct(F.bit_count("same"), -F.col("a"))).alias("m")).select((-F.col("m.col2")).alias("a"), "b")
-    links = keep(confirm(best, texts))
-    labels = connected_components(links)
+    labels = keep(connected_components(confirm(best, texts)))
 
     def connect(found: DataFrame) -> None:
-        nonlocal links, labels
+        nonlocal labels
         found = keep(confirm(found, texts))
         if not found.isEmpty():
-            links = links.unionByName(found)
-            labels = connected_components(links)
+            labels = merge_components(labels, found)
 
     for depth in range(DEEPEST + 1):
         across, large = across_components(members, labels)
@@ -295,7 +292,6 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     their texts are; a null id is a component of its own and kept.
     """
     spark = docs.sparkSession
-    checkpoint_root(spark)
     prepare_python(spark)
     described = keep(describe(docs))
     full = described.filter("n_shingles > 0 and id is not null")

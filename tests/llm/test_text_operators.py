@@ -66,6 +66,13 @@ def test_components_of_a_long_chain(spark):
     assert found == {i: 1 for i in range(1, 41)} | {80: 80, 90: 80}
 
 
+def test_later_links_merge_components(spark):
+    labels = spark.createDataFrame([(1, 1), (5, 1), (2, 2), (7, 2), (3, 3), (4, 3)], "id long, component long")
+    links = spark.createDataFrame([(5, 7), (7, 5), (9, 4), (0, 9), (20, 21)], "a long, b long")
+    found = components.merge_components(labels, links).collect()
+    assert sorted(tuple(r) for r in found) == [(0, 0), (1, 1), (2, 1), (3, 0), (4, 0), (5, 1), (7, 1), (9, 0), (20, 20), (21, 20)]
+
+
 def test_quality_counts_and_verdicts(docs, none):
     for row in quality_rules.add_quality(docs).collect():
         text, q = row.text or "", row.quality
