@@ -247,3 +247,14 @@ def test_monthly_race_length_splits_at_month_boundaries(spark):
     # Both spellings name the same track, so each month sums the laps of both.
     assert got == {("Apex Ring", "2024-03-01"): 100, ("Apex Ring", "2024-04-01"): 23,
                    ("apex ring ", "2024-04-01"): 23}
+
+
+def test_tied_deliveries_are_settled_in_arrival_order(spark):
+    """Of made-up deliveries that arrive together, one with a missing value comes after those that have it."""
+    at = ts("2031-01-01 10:00:00")
+    same = {"batch_id": 1, "received_at": at, "id_driver": 1, "id_track": 1, "id_car": 1, "date_time": at, "laptime": "00:01:30"}
+    feed = frame(spark, "lap_feed", [same, same | {"abs_setting": 7}, same | {"abs_setting": 3}])
+    parents = [frame(spark, table, [{f"id_{table}": 1}]) for table in ("driver", "track", "car")]
+    taken = ingest.classify_feed(feed, frame(spark, "lap", []), *parents).where("reason IS NULL").collect()
+    assert [r.abs_setting for r in taken] == [3]
+    assert ingest.identity_append(feed, 0).orderBy("id_lap").head().abs_setting == 3
