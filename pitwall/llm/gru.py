@@ -7,6 +7,7 @@ class, in which each word has its share of the corpus counts.
 
 from __future__ import annotations
 
+import copy
 from collections.abc import Iterable
 from math import isqrt
 
@@ -16,11 +17,28 @@ HIDDEN = 24
 # Least words of a class; with many head words, classes grow as their number does.
 CLASS_WORDS = 64
 WINDOW = 32
+# Rows that the output layer works on at once, so that they stay in a core's cache.
+BLOCK_ROWS = 1024
+# Texts that are read side by side.
+BATCH = 384
 
 
-def log_softmax(x: np.ndarray) -> np.ndarray:
-    x = x - x.max(axis=-1, keepdims=True)
-    return x - np.log(np.exp(x).sum(axis=-1, keepdims=True))
+def normalize(x: np.ndarray, at: np.ndarray) -> np.ndarray:
+    """Turn each row of ``x`` into probabilities, in place; return the log of those in columns ``at``."""
+    x -= x.max(axis=1, keepdims=True)
+    rows = np.arange(len(x))
+    found = x[rows, at]
+    np.exp(x, out=x)
+    total = x.sum(axis=1, keepdims=True)
+    x /= total
+    return found - np.log(total[:, 0])
+
+
+def groups_of(keys: np.ndarray) -> tuple[np.ndarray, list[tuple[int, int, int]]]:
+    """An order that sorts ``keys``, and each distinct key with the places where it starts and ends there."""
+    order = np.argsort(keys, kind="stable")
+    found, starts = np.unique(keys[order], return_index=True)
+    return order, list(zip(found.tolist(), starts.tolist(), [*starts[1:].tolist(), len(keys)]))
 
 
 class GruModel:
@@ -61,32 +79,45 @@ class GruModel:
 
     def log_probs(self, states: np.ndarray, targets: np.ndarray) -> np.ndarray:
         """Natural log probability of each target; of the rare class alone for rare words."""
-        cls = np.where(targets == self.rare, self.classes - 1, targets // self.class_words)
-        rows = np.arange(len(targets))
-        out = log_softmax(states @ self.p["class"] + self.p["class_bias"])[rows, cls]
-        order = np.argsort(cls, kind="stable")
-        for c, where in enumerate(np.split(order, np.searchsorted(cls[order], np.arange(1, self.classes)))[:-1]):
-            if len(where):
-                words = log_softmax(states[where] @ self.p["out"][c] + self.p["out_bias"][c])
-                out[where] += words[np.arange(len(where)), targets[where] % self.class_words]
+        cls, out = self.class_of(targets), np.empty(len(targets), np.float32)
+        for at in range(0, len(targets), BLOCK_ROWS):
+            part = slice(at, at + BLOCK_ROWS)
+            out[part] = normalize(states[part] @ self.p["class"] + self.p["class_bias"], cls[part])
+        order, groups = groups_of(cls)
+        states, place, within = states[order], targets[order] % self.class_words, np.zeros(len(targets), np.float32)
+        for c, first, end in groups:
+            if c < self.classes - 1:
+                for at in range(first, end, BLOCK_ROWS):
+                    part = slice(at, min(end, at + BLOCK_ROWS))
+                    within[part] = normalize(states[part] @ self.p["out"][c] + self.p["out_bias"][c], place[part])
+        out[order] += within
         return out
 
+    def class_of(self, words: np.ndarray) -> np.ndarray:
+        return np.where(words == self.rare, self.classes - 1, words // self.class_words)
+
     def score(self, texts: list[np.ndarray], window: int = 64) -> np.ndarray:
-        """Log probability of each whole text, read from its first word on.
+        """Log probability of each whole text, read from its first word on."""
+        order = np.argsort([-len(text) for text in texts], kind="stable")
+        out = np.zeros(len(texts))
+        for at in range(0, len(order), BATCH):
+            part = order[at:at + BATCH]
+            out[part] = self.score_together([texts[i] for i in part], window)
+        return out
+
+    def score_together(self, texts: list[np.ndarray], window: int) -> np.ndarray:
+        """Log probability of texts given longest first.
 
-        All texts advance together, a window at a time; their states go on
-        from window to window, and texts that end drop out.
+        All advance together, a window at a time; their states go on from window
+        to window, and texts that end drop out.
         """
-        total = np.zeros(len(texts))
-        order = sorted(range(len(texts)), key=lambda i: -len(texts[i]))
-        sizes = np.array([len(texts[i]) for i in order], np.int64)
+        total, sizes = np.zeros(len(texts)), np.array([len(text) for text in texts])
         state, last = np.zeros((len(texts), self.hidden), np.float32), np.full(len(texts), self.rare, np.int64)
-        for start in range(0, int(sizes[0]) if len(sizes) else 0, window):
+        for start in range(0, int(sizes[0]), window):
             active = int(np.count_nonzero(sizes > start))
-            steps = min(window, int(sizes[0]) - start)
-            words = np.full((steps, active), -1, np.int64)
-            for column, i in enumerate(order[:active]):
-                part = texts[i][start:start + steps]
+            words = np.full((min(window, int(sizes[0]) - start), active), -1, np.int64)
+            for column, text in enumerate(texts[:active]):
+                part = text[start:start + window]
                 words[:len(part), column] = part
             inputs = np.vstack([last[None, :active], np.maximum(words[:-1], 0)])
             states, _ = self.run(inputs, state[:active])
@@ -94,9 +125,7 @@ class GruModel:
             found = self.log_probs(states[1:][step, column], words[step, column])
             total[:active] += np.bincount(column, found, minlength=active)
             state, last = states[-1], np.maximum(words[-1], 0)
-        out = np.zeros(len(texts))
-        out[order] = total
-        return out
+        return total
 
     def gradients(self, inputs: np.ndarray, targets: np.ndarray, state: np.ndarray) -> tuple[dict, np.ndarray, float]:
         """Gradients over one window, backwards from its end; targets below 0 don't count."""
@@ -104,42 +133,53 @@ class GruModel:
         states, kept = self.run(inputs, state, keep=True)
         grads = {k: np.zeros_like(v) for k, v in p.items()}
         step, column = np.nonzero(targets >= 0)
-        words, seen = targets[step, column], states[1:][step, column]
-        cls = np.where(words == self.rare, self.classes - 1, words // self.class_words)
-        share = np.float32(1 / max(1, len(words)))
-        logs = log_softmax(seen @ p["class"] + p["class_bias"])
-        loss = -logs[np.arange(len(words)), cls].sum()
-        error = np.exp(logs)
-        error[np.arange(len(words)), cls] -= 1
-        error *= share
-        grads["class"], grads["class_bias"] = seen.T @ error, error.sum(axis=0)
-        back = error @ p["class"].T
-        for c in range(self.classes - 1):
-            where = np.flatnonzero(cls == c)
-            if len(where):
-                logs = log_softmax(seen[where] @ p["out"][c] + p["out_bias"][c])
-                at = np.arange(len(where)), words[where] % self.class_words
-                loss -= logs[at].sum()
-                error = np.exp(logs)
-                error[at] -= 1
-                error *= share
-                grads["out"][c], grads["out_bias"][c] = seen[where].T @ error, error.sum(axis=0)
-                back[where] += error @ p["out"][c].T
+        words = targets[step, column]
+        order, groups = groups_of(self.class_of(words))
+        step, column, words = step[order], column[order], words[order]
+        seen, cls, place = states[1:][step, column], self.class_of(words), words % self.class_words
+        share, back, loss = np.float32(1 / max(1, len(words))), np.empty_like(seen), 0.0
+
+        def descend(part: slice, at: np.ndarray, weight: np.ndarray, bias: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+            # Gradients of a softmax over ``part``: of its weights, its bias and the states.
+            nonlocal loss
+            error = seen[part] @ weight + bias
+            loss -= float(normalize(error, at[part]).sum())
+            error[np.arange(len(error)), at[part]] -= 1
+            error *= share
+            return seen[part].T @ error, error.sum(axis=0), error @ weight.T
+
+        for at in range(0, len(words), BLOCK_ROWS):
+            part = slice(at, at + BLOCK_ROWS)
+            weight, bias, back[part] = descend(part, cls, p["class"], p["class_bias"])
+            grads["class"] += weight
+            grads["class_bias"] += bias
+        for c, first, end in groups:
+            if c < self.classes - 1:
+                part = slice(first, end)
+                grads["out"][c], grads["out_bias"][c], more = descend(part, place, p["out"][c], p["out_bias"][c])
+                back[part] += more
         outer = np.zeros_like(states[1:])
         outer[step, column] = back
-        after, given = np.zeros_like(state), np.empty((*inputs.shape, 3 * n), np.float32)
+        after, given = np.zeros_like(state), np.empty((*inputs.shape, 3 * n), states.dtype)
+        through = np.empty_like(given)
         for t in range(len(inputs) - 1, -1, -1):
             z, r, new, inner = kept[t]
             d = outer[t] + after
-            d_new = d * (1 - z) * (1 - new * new)
-            given[t] = np.hstack([d * (states[t] - new) * z * (1 - z), d_new * inner * r * (1 - r), d_new])
-            through = given[t].copy()
-            through[:, 2 * n:] *= r
-            grads["state"] += states[t].T @ through
-            after = d * z + through @ p["state"].T
-        np.add.at(grads["word"], inputs.ravel(), given.reshape(-1, 3 * n))
-        grads["bias"] = given.sum(axis=(0, 1))
-        return grads, states[-1], float(loss)
+            d_new = d * (1 - z)
+            d_new *= 1 - new * new
+            given[t, :, :n] = d * (states[t] - new) * z * (1 - z)
+            given[t, :, n:2 * n] = d_new * inner * r * (1 - r)
+            given[t, :, 2 * n:] = d_new
+            through[t, :, :2 * n] = given[t, :, :2 * n]
+            through[t, :, 2 * n:] = d_new * r
+            after = d * z + through[t] @ p["state"].T
+        given = given.reshape(-1, 3 * n)
+        grads["state"] = states[:-1].reshape(-1, n).T @ through.reshape(-1, 3 * n)
+        order, groups = groups_of(inputs.ravel())
+        found, starts, _ = zip(*groups)
+        grads["word"][list(found)] = np.add.reduceat(given[order], starts, axis=0)
+        grads["bias"] = given.sum(axis=0)
+        return grads, states[-1], loss
 
     def weights(self) -> np.ndarray:
         """All weights in one row."""
@@ -151,14 +191,14 @@ class GruModel:
                   for (k, v), part in zip(self.p.items(), np.split(row, ends[:-1]))}
         return self
 
-    def fit(self, groups: Iterable[list[np.ndarray]], least_steps: int = 0, batch: int = 96, rate: float = 0.01, seed: int = 0) -> int:
+    def fit(self, groups: Iterable[list[np.ndarray]], least_steps: int = 0, batch: int = BATCH, rate: float = 0.01, seed: int = 0) -> int:
         """Learn from every text of every group; returns the number of words read.
 
         Truncated backpropagation through time: gradients stop at a window's
         start, states don't.  The last group is read again until ``least_steps``
         windows were learnt from.
         """
-        rng, step, read = np.random.default_rng(seed), 0, 0
+        rng, step, read, local = np.random.default_rng(seed), 0, 0, copy.copy(self)
         first, second = ({k: np.zeros_like(v) for k, v in self.p.items()} for _ in range(2))
 
         def learn(texts: list[np.ndarray]) -> None:
@@ -177,16 +217,26 @@ class GruModel:
                         part = row[at:at + WINDOW]
                         words[:len(part), column] = part
                     inputs = np.vstack([last[None, :active], np.maximum(words[:-1], 0)])
-                    grads, state, _ = self.gradients(inputs, words, state[:active])
+                    # Only the words of this window have input weights to learn.
+                    known, inputs = np.unique(inputs, return_inverse=True)
+                    local.p = self.p | {"word": self.p["word"][known]}
+                    grads, state, _ = local.gradients(inputs.reshape(len(words), -1), words, state[:active])
                     last = np.maximum(words[-1], 0)
                     step += 1
                     norm = np.sqrt(sum(float(np.vdot(g, g)) for g in grads.values()))
+                    scale, pace = np.float32(min(1.0, 1 / (norm + 1e-8))), np.float32(rate / (1 - 0.9 ** step))
                     for k, g in grads.items():
-                        g *= np.float32(min(1.0, 1 / (norm + 1e-8)))
-                        first[k] += np.float32(0.1) * (g - first[k])
-                        second[k] += np.float32(0.01) * (g * g - second[k])
-                        self.p[k] -= np.float32(rate / (1 - 0.9 ** step)) * first[k] / (
-                            np.sqrt(second[k] / np.float32(1 - 0.99 ** step)) + np.float32(1e-6))
+                        at_rows = known if k == "word" else slice(None)
+                        g *= scale
+                        mean, square = first[k][at_rows], second[k][at_rows]
+                        mean += np.float32(0.1) * (g - mean)
+                        g *= g
+                        square += np.float32(0.01) * (g - square)
+                        if k == "word":
+                            first[k][at_rows], second[k][at_rows] = mean, square
+                        root = np.sqrt(square / np.float32(1 - 0.99 ** step))
+                        root += np.float32(1e-6)
+                        self.p[k][at_rows] -= pace * mean / root
 
         texts: list[np.ndarray] = []
         for texts in groups:

@@ -80,13 +80,21 @@ class Vocabulary:
         order = np.argsort(words)
         self.words, self.place, self.counts = words[order], order, counts[order]
         self.head_count = int(counts[:self.head].sum())
+        # Where most words are found at once, by the first bits of their hashes.
+        self.shift = np.uint64(64 - (4 * len(words)).bit_length())
+        self.slots = np.zeros(1 << (64 - int(self.shift)), np.int32)
+        self.slots[self.words >> self.shift] = np.arange(len(words), dtype=np.int32)
 
     def find(self, found: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Rank and count of each token; rank and count -1 if it isn't held."""
         if not len(self.words):
             return np.full(len(found), -1), np.full(len(found), -1)
-        at = np.minimum(np.searchsorted(self.words, found), len(self.words) - 1)
+        at = self.slots[found >> self.shift]
         known = self.words[at] == found
+        # The last word of a slot hides the others.
+        missed = np.flatnonzero(~known)
+        at[missed] = np.minimum(np.searchsorted(self.words, found[missed]), len(self.words) - 1)
+        known[missed] = self.words[at[missed]] == found[missed]
         return np.where(known, self.place[at], -1), np.where(known, self.counts[at], -1)
 
     def ids(self, rank: np.ndarray) -> np.ndarray:
@@ -116,6 +124,15 @@ def learn(docs: DataFrame, counts: DataFrame) -> tuple[Vocabulary, GruModel]:
     return vocabulary, model
 
 
+def training_tasks(size: int, weights: int) -> int:
+    """Tasks that learn from ``size`` tokens with a model of so many weights.
+
+    Every task hands on its own weights.  With a token for each of them, all that is
+    handed on takes less room than the texts, however large model and corpus are.
+    """
+    return max(1, size // max(TASK_TOKENS, weights))
+
+
 def train_round(docs: DataFrame, vocabulary: Vocabulary, model: GruModel, size: int, rate: float) -> GruModel:
     """``model`` after every text of ``docs``, about ``size`` tokens: the mean of what the tasks learnt.
 
@@ -144,13 +161,16 @@ def train_round(docs: DataFrame, vocabulary: Vocabulary, model: GruModel, size:
             yield pd.DataFrame({"n": [read], "weights": [own.weights().tobytes()]})
 
     def add(a: tuple | None, b: tuple | None) -> tuple | None:
-        return a or b if a is None or b is None else (a[0] + b[0], a[1] + b[1])
+        if a is None or b is None:
+            return a or b
+        n = a[0] + b[0]
+        return n, a[1] * np.float32(a[0] / n) + b[1] * np.float32(b[0] / n)
 
-    learnt = docs.coalesce(max(1, size // TASK_TOKENS)).mapInPandas(learn, "n long, weights binary").rdd.map(
-        lambda r: (r.n, np.frombuffer(r.weights, np.float32) * np.float64(r.n)))
+    learnt = docs.coalesce(training_tasks(size, len(model.weights()))).mapInPandas(learn, "n long, weights binary").rdd.map(
+        lambda r: (r.n, np.frombuffer(r.weights, np.float32)))
     found = learnt.treeAggregate(None, add, add, depth=3)
     shared.unpersist()
-    return model if found is None else model.set_weights(found[1] / found[0])
+    return model if found is None else model.set_weights(found[1])
 
 
 SCORED = ("n_tokens long, held_known long, held_base double, model double, rare_held double, rare array<long>")

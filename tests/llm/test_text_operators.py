@@ -248,6 +248,19 @@ def test_likelihood_learns_from_every_training_document(spark):
     assert lm_score.head_words(10 ** 10) > lm_score.head_words(10 ** 8) > lm_score.HEAD_WORDS
 
 
+def test_exchanged_weights_grow_no_faster_than_the_texts():
+    for total in (10 ** 7, 10 ** 9, 10 ** 11):
+        weights = 100 * lm_score.head_words(total)
+        assert lm_score.training_tasks(total, weights) * weights <= total
+
+
+def test_gru_steps_leave_unseen_words_alone():
+    model = gru.GruModel(np.ones(5001))
+    before = model.p["word"].copy()
+    assert model.fit([[np.array([7, 9, 7]), np.array([9])]]) == 4
+    assert np.flatnonzero((model.p["word"] != before).any(axis=1)).tolist() == [7, 9, 5000]
+
+
 def test_templates_without_known_pages_are_allowed(spark):
     """Nearly all pages that a rule decides are blocked, which says nothing of other hosts."""
     urls = [f"http://hot.net/{i}" for i in range(200)] + [f"http://other.com/news/{i}" for i in range(5)]
