@@ -4,7 +4,9 @@ Every run of words gets a Rabin-Karp fingerprint: running sums of a polynomial
 over the bytes of many texts give the value of any run with one subtraction.
 Fingerprints are counted by a shuffle, each with a pointer to a text that holds
 it and a checksum.  Longer runs are only looked at where both runs one word
-shorter are frequent.
+shorter are frequent.  Most of these are rare all the same, so the first 32 bits of
+their fingerprints are counted before, packed closely; only those that occur often
+enough go into the shuffle.
 
 Words are read once more for the frequent fingerprints alone, at their pointers.
 The checksum of all occurrences must be the one that this text gives.  Where it
@@ -16,6 +18,7 @@ from __future__ import annotations
 import re
 from collections import Counter
 from collections.abc import Iterator
+from typing import Any
 
 import numpy as np
 import pandas as pd
@@ -34,6 +37,11 @@ SPACES = re.compile(b"  +")
 PART_BYTES = 1 << 20
 # Runs of words that a task sums up before it hands them on.
 HELD_RUNS = 1_000_000
+# Short fingerprints, of 32 bits, that a task sorts and packs together, and the shares that they are dealt into.
+HELD_SHORTS = 4_000_000
+SHARE_BITS = 8
+SHARES = 1 << SHARE_BITS
+SHORT = np.uint64(2 ** 32 - 1)
 # Filters keep rare runs out of the shuffles.  They have this many bits for each value
 # in them, up to a largest size of 16 MB; a fuller one lets more rare runs pass, which
 # costs time but changes no result.
@@ -172,23 +180,81 @@ def summed(held: list[tuple[np.ndarray, np.ndarray, np.ndarray]]) -> pd.DataFram
                          "checks": np.add.reduceat(checks[order], first, dtype=np.int64)})
 
 
-def count_runs(docs: DataFrame, size: int, shorter: np.ndarray | None, mask: int) -> DataFrame:
-    """How often each fingerprint of ``size`` words occurs, a pointer to a text with it, and the sum of all checksums.
+def made_of(part: Part, size: int, shorter: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Runs of ``size`` words whose first and last ``size`` - 1 words both pass the filter ``shorter``; their fingerprints."""
+    runs = part.runs(size)
+    for first in (0, 1):
+        runs = runs[passes(shorter, part.fingerprints(runs + first, size - 1))]
+    return runs, part.fingerprints(runs, size)
+
+
+def pack_shorts(held: list[np.ndarray]) -> pd.DataFrame:
+    """Short fingerprints, sorted and dealt by their first bits: one row of bytes for each share.
 
-    With a filter of frequent ``shorter`` runs, only runs made of two of them count.
+    Neighbours are close, so only the distances between them are kept, low bytes and
+    high bytes apart; the latter are nearly all alike, and a shuffle compresses them.
     """
+    shorts = np.sort(np.concatenate(held))
+    edges = np.searchsorted(shorts, np.arange(SHARES + 1, dtype=np.uint64) << np.uint64(32 - SHARE_BITS))
+    rows = [(share, np.diff(shorts[first:end], prepend=np.uint32(0)).view(np.uint8).reshape(-1, 4).T.tobytes())
+            for share, (first, end) in enumerate(zip(edges[:-1], edges[1:])) if first < end]
+    return pd.DataFrame(rows, columns=["share", "packed"])
+
+
+def unpack_shorts(packed: bytes) -> np.ndarray:
+    steps = np.ascontiguousarray(np.frombuffer(packed, np.uint8).reshape(4, -1).T).view(np.uint32).ravel()
+    return np.cumsum(steps, dtype=np.uint32)
+
+
+def often(docs: DataFrame, size: int, shorter: np.ndarray, mask: int, least: int) -> np.ndarray:
+    """A filter for runs of ``size`` words that may occur ``least`` times: all that do pass, and few others."""
     shared = docs.sparkSession.sparkContext.broadcast(shorter)
 
+    def pack(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        held, n_held = [], 0
+        for part in parts(batches, mask):
+            held.append(made_of(part, size, shared.value)[1].astype(np.uint32))
+            n_held += len(held[-1])
+            if n_held >= HELD_SHORTS:
+                yield pack_shorts(held)
+                held, n_held = [], 0
+        if n_held:
+            yield pack_shorts(held)
+
+    def count(key: tuple[Any, ...], batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        counts = np.zeros(1 << (32 - SHARE_BITS), np.uint8)
+        for batch in batches:
+            for packed in batch.packed:
+                found, n = np.unique(unpack_shorts(packed) & np.uint32(len(counts) - 1), return_counts=True)
+                counts[found] = np.minimum(counts[found] + n, 255)
+        found = np.flatnonzero(counts >= min(least, 255)) + (key[0] << (32 - SHARE_BITS))
+        yield pd.DataFrame({"short": mix(found.astype(np.uint64)).view(np.int64)})
+
+    packed = docs.mapInPandas(pack, "share long, packed binary")
+    return make_filter(packed.groupBy("share").applyInPandas(count, "short long").checkpoint())
+
+
+def count_runs(docs: DataFrame, size: int, shorter: np.ndarray | None, mask: int, least: int) -> DataFrame:
+    """How often each fingerprint of ``size`` words occurs, a pointer to a text with it, and the sum of all checksums.
+
+    With a filter of frequent ``shorter`` runs, only runs made of two of them count, and
+    of those that occur less than ``least`` times most are left out.
+    """
+    shared = docs.sparkSession.sparkContext.broadcast(
+        None if shorter is None else (shorter, often(docs, size, shorter, mask, least)))
+
     def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         held, n_held = [], 0
         for part in parts(batches, mask):
-            runs = part.runs(size)
-            if shared.value is not None:
-                for first in (0, 1):
-                    runs = runs[passes(shared.value, part.fingerprints(runs + first, size - 1))]
+            if shared.value is None:
+                runs = part.runs(size)
+                prints = part.fingerprints(runs, size)
+            else:
+                runs, prints = made_of(part, size, shared.value[0])
+                good = passes(shared.value[1], mix(prints & SHORT))
+                runs, prints = runs[good], prints[good]
             # Checksums and pointers fit into 32 bits.
-            held.append((part.fingerprints(runs, size), part.checksums(runs, size).astype(np.int32),
-                         part.pointers[runs].astype(np.int32)))
+            held.append((prints, part.checksums(runs, size).astype(np.int32), part.pointers[runs].astype(np.int32)))
             n_held += len(runs)
             if n_held >= HELD_RUNS:
                 yield summed(held)
@@ -242,10 +308,10 @@ def count_phrases(docs: DataFrame, text: str = "text", lang: str = "lang", most:
     prepare_python(docs.sparkSession)
     docs = prepared(docs, text, lang)
     enough = F.col("n") >= least
-    frequent = count_runs(docs, 1, None, mask).where(enough).checkpoint()
+    frequent = count_runs(docs, 1, None, mask, least).where(enough).checkpoint()
     last = frequent
     for size in range(2, most + 1):
-        last = count_runs(docs, size, make_filter(last.select("print")), mask).where(enough).checkpoint()
+        last = count_runs(docs, size, make_filter(last.select("print")), mask, least).where(enough).checkpoint()
         frequent = frequent.unionByName(last)
     wanted = make_filter(frequent.select(F.col("print").bitwiseXOR(F.col("pointer")).alias("key")))
     read = read_runs(docs, most, wanted, True, mask).groupBy(
