@@ -5,20 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from pitwall.session import new_run_dir
-
-
-def keep(table: DataFrame) -> DataFrame:
-    """Write ``table`` to the shared work folder and read it back.
-
-    This cuts its lineage like a checkpoint.  But Spark also knows a file's size, so
-    it broadcasts small tables instead of shuffling both sides of a join, and reads
-    many small files in one task.
-    """
-    spark = table.sparkSession
-    path = new_run_dir(spark, "kept")
-    table.write.parquet(path)
-    return spark.read.schema(table.schema).parquet(path)
+from pitwall.sources.sinks import keep
 
 
 def connected_components(links: DataFrame) -> DataFrame:

@@ -18,6 +18,7 @@ from pitwall.functions.text import name_key
 from pitwall.operators.identity import assign_ids
 from pitwall.operators.merging import NAMES
 from pitwall.sources.schemas import PRIMARY_KEYS, SCHEMAS
+from pitwall.sources.sinks import keep
 
 # A line without any of these can't become a lap.
 REQUIRED = ("laptime_ms", "engine_type", "track_name", "driver_name", "car_name", "manufacturer_name")
@@ -47,7 +48,8 @@ def new_rows(lines: DataFrame, table: str) -> DataFrame:
     """
     named = lines.where(F.col(NAMES[table]).isNotNull()) if table in NAMES else lines
     first = named.groupBy(row_key(table).alias("_key")).agg(F.min("line").alias("line"))
-    return assign_ids(first.join(lines, "line"), [F.col("line")], 0, PRIMARY_KEYS[table])
+    values = [c for t in (table, *PARENTS.get(table, ())) for c in value_columns(t)]
+    return assign_ids(keep(first).join(lines.select("line", *values), "line"), [F.col("line")], 0, PRIMARY_KEYS[table])
 
 
 def with_reference(rows: DataFrame, parents: DataFrame, table: str) -> DataFrame:
@@ -63,7 +65,7 @@ def split_sheet(lines: DataFrame, save: Callable[[str, DataFrame], DataFrame]) -
     table_name, the creating line, name (NULL for engines) and laps, the number of
     laps that lead to the row.
     """
-    made, laps = {}, lines
+    made, laps = {}, lines.select("line", *value_columns("lap"), *[NAMES[table] for table in PARENTS])
     for table, parents in PARENTS.items():
         rows = save(f"created/{table}", new_rows(lines, table))
         own_key = rows.select(PRIMARY_KEYS[table], "_key")
@@ -74,7 +76,7 @@ def split_sheet(lines: DataFrame, save: Callable[[str, DataFrame], DataFrame]) -
             rows = with_reference(rows, made[parent], parent)
         made[table] = rows
         save(table, rows.select(*SCHEMAS[table].fieldNames()))
-        laps = with_reference(laps, own_key, table)
+        laps = with_reference(laps, own_key, table).drop(NAMES[table])
     laps = save("lap", assign_ids(laps, [F.col("line")], 0, "id_lap").select(*SCHEMAS["lap"].fieldNames()))
 
     def listed(table: str, counts: DataFrame) -> DataFrame:

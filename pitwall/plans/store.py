@@ -18,7 +18,7 @@ from pitwall.operators.identity import last_used_ids
 from pitwall.plans.maintenance import drivers_to_delete
 from pitwall.session import new_run_dir
 from pitwall.sources.schemas import PRIMARY_KEYS, STORED_TABLES
-from pitwall.sources.sinks import replace_table
+from pitwall.sources.sinks import keep, replace_table
 from pitwall.sources.tables import load_tables
 from pitwall.sources.versions import commit_tables, current_version, open_tables
 
@@ -68,6 +68,8 @@ def import_lap_sheet(spark: SparkSession, sheet: DataFrame, out_dir: str | None
     Lines that can't become a lap are set aside in ``incomplete``.
     """
     run = out_dir or new_run_dir(spark, "import_lap_sheet")
+    # The sheet may be a long query, and is read many times.
+    sheet = keep(sheet)
     replace_table(spark, sheet.where(~sheets.is_complete()), f"{run}/incomplete")
     return sheets.split_sheet(sheet.where(sheets.is_complete()), lambda name, df: replace_table(spark, df, f"{run}/{name}"))
 
