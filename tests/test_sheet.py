@@ -1,5 +1,6 @@
 """Filling the stored tables from a sheet that names drivers, cars and tracks."""
 
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from pitwall.operators.sheet import PARENTS, value_columns
@@ -42,6 +43,13 @@ def test_lowest_line_creates_each_row(spark, scratch):
     assert ann.id_team is None and ann.id_nationality == 1
 
 
+def test_sheet_is_worked_out_once(spark, scratch):
+    """Names drawn anew at each reading would leave laps without their drivers."""
+    drawn = sheet(spark, {"line": 1}, {"line": 2}).withColumn("driver_name", F.expr("uuid()"))
+    made = import_lap_sheet(spark, drawn, scratch)
+    assert {(r.line, r.laps) for r in made.where("table_name = 'driver'").collect()} == {(1, 1), (2, 1)}
+
+
 def test_empty_sheet_makes_empty_tables(spark, scratch):
     assert import_lap_sheet(spark, sheet(spark).limit(0), scratch).isEmpty()
     assert all(spark.read.parquet(f"{scratch}/{t}").isEmpty() for t in TABLES)
