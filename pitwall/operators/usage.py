@@ -178,7 +178,8 @@ def lap_sheet(get) -> DataFrame:
     sheet = get("lap").join(get("track"), "id_track", "left")
     for table, rows in wide.items():
         own = [c for c in rows.columns if not c.startswith("id_")]
-        sheet = sheet.join(rows.select(f"id_{table}", *own), f"id_{table}", "left")
+        # A task then holds its share of these rows, instead of sorting its wide laps.
+        sheet = sheet.join(rows.select(f"id_{table}", *own).hint("shuffle_hash"), f"id_{table}", "left")
     return sheet.select(*get("lap").columns, "track_name", "track_length", "driver_name", "team_name", "country_name", "car_name",
                         "manufacturer_name", "drivetrain", "curb_weight", "engine_type", "bhp", "displacement", "turbo")
 

@@ -9,10 +9,11 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from pitwall.functions.sql_functions import register_sql_functions
-from pitwall.operators import analytics, ingest, integrity, leaderboards, model, sessions
+from pitwall.operators import analytics, ingest, integrity, leaderboards, model, sessions, usage
 from pitwall.operators.sequence import prior_aggregate, prior_last_k, previous_row, rank_by_value
 from pitwall.plans import ingest as ingest_jobs
 from pitwall.plans import reports
+from pitwall.sources.schemas import STORED_TABLES
 from pitwall.sources.tables import load_tables
 
 from tests.conftest import data_dir
@@ -183,6 +184,17 @@ def test_pushed_time_bounds_ignore_the_session_time_zone(spark):
     assert utc.length_ms is not None and pacific.length_ms == utc.length_ms
 
 
+def test_wide_sheet_does_not_sort_laps(spark):
+    limit = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        tables = {name: frame(spark, name, []) for name in STORED_TABLES}
+        plan = usage.lap_sheet(tables.__getitem__)._jdf.queryExecution().sparkPlan().toString()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", limit)
+    assert plan.count("ShuffledHashJoin") == 2
+
+
 def test_later_rounds_do_not_read_earlier_ones(spark, scratch, monkeypatch):
     """Three arrival days: a lap, the same lap again with a new one, and a third."""
     feed = [{"batch_id": day, "received_at": ts(f"2024-05-0{day} 12:00:00"), "id_driver": 1, "id_track": 1, "id_car": 1,
