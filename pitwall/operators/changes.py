@@ -48,13 +48,12 @@ def driver_totals(lap: DataFrame) -> DataFrame:
 def refresh_totals(stored: DataFrame, lap: DataFrame, changes: DataFrame) -> DataFrame:
     """New totals of those groups that ``changes`` touches, and whether they differ from the stored ones.
 
-    Laps are counted anew within these groups, since a best lap that a ruling
-    strikes can't be taken out of a minimum.
+    Laps are counted anew, since a best lap that a ruling strikes can't be taken out of
+    a minimum.  Only their totals meet the changed groups, as they are far fewer than laps.
     """
     groups = changes.select(*TOTAL_KEY).distinct()
-    touched = lap.withColumn("day", F.to_date("date_time")).join(groups, list(TOTAL_KEY), "left_semi").drop("day")
     old = stored.select(*TOTAL_KEY, F.struct(*TOTALS).alias("_old"))
-    return driver_totals(touched).join(old, list(TOTAL_KEY), "left").withColumn(
+    return driver_totals(lap).join(groups, list(TOTAL_KEY), "left_semi").join(old, list(TOTAL_KEY), "left").withColumn(
         "changed", ~F.struct(*TOTALS).eqNullSafe(F.col("_old"))).drop("_old")
 
 

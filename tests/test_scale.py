@@ -208,3 +208,18 @@ def test_later_rounds_do_not_read_earlier_ones(spark, scratch, monkeypatch):
     assert {(r["round"].day, r.date_time.hour, r.reason, r.id_lap) for r in found} == {
         (1, 10, None, 8), (2, 10, "duplicate", None), (2, 11, None, 9), (3, 12, None, 10)}
     assert len(calls) == 1
+
+
+def test_numbering_moves_no_clock_texts(spark, monkeypatch):
+    """A lap delivered three times, the earliest delivery last, and one delivered once."""
+    feed = {"batch_id": 1, "id_driver": 1, "id_track": 1, "id_car": 1, "date_time": ts("2024-05-01 10:00:00")}
+    rows = [feed | {"received_at": ts(f"2024-05-02 1{hour}:00:00"), "laptime": text} for hour, text in (
+        (2, "00:01:20"), (1, "00:01:30.10"), (1, "00:01:30.1"))]
+    rows.append(feed | {"received_at": ts("2024-05-02 10:00:00"), "date_time": ts("2024-05-01 11:00:00"), "laptime": "00:01:40"})
+    assign, moved = ingest.assign_ids, []
+    monkeypatch.setattr(ingest, "assign_ids", lambda df, *args: moved.append(df.columns) or assign(df, *args))
+    result = ingest.ingest_feed(frame(spark, "lap_feed", rows), frame(spark, "lap", []), *[
+        frame(spark, name, [{f"id_{name}": 1}]) for name in ("driver", "track", "car")], 7)
+    assert sorted((r.laptime_ms, r.reason, r.id_lap) for r in result.collect() if r.id_lap) == [(90_100, None, 9), (100_000, None, 8)]
+    assert result.where("reason = 'duplicate'").count() == 2
+    assert len(moved) == 1 and not {"laptime", "split1", "split2", "split3"} & set(moved[0])
