@@ -13,12 +13,17 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from pitwall.sources.sinks import COMPRESSION
+
 
 def write_days(df: DataFrame, path: str) -> None:
-    """Write ``df`` (with a column ``day``) to ``path``, replacing the days that it has."""
+    """Write ``df`` (with a column ``day``) to ``path``, replacing the days that it has.
+
+    Within a day rows are sorted by their first column, often an id, so they take less room.
+    """
     # Rebalancing gives a day one file, or several if it is large.
-    df.hint("rebalance", F.col("day")).write.mode("overwrite").option(
-        "partitionOverwriteMode", "dynamic").partitionBy("day").parquet(path)
+    df.hint("rebalance", F.col("day")).sortWithinPartitions("day", df.columns[0]).write.mode("overwrite").option(
+        "partitionOverwriteMode", "dynamic").partitionBy("day").parquet(path, compression=COMPRESSION)
 
 
 def open_days(spark: SparkSession, path: str, first: DataFrame) -> DataFrame:

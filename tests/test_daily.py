@@ -6,6 +6,7 @@ import os
 import pytest
 
 from pitwall.plans import daily
+from pitwall.sources.daily import write_days
 from tests.rows import frame, lap, ts
 
 
@@ -62,3 +63,11 @@ def test_totals_follow_changes_and_broken_runs(spark, tables, monkeypatch):
     assert totals == {1: (2, 170_000, 2, 80_000), 2: (2, 170_000, 1, 90_000), 3: (1, 90_000, 0, None)}
     assert spark.read.parquet(f"{store}/lap").count() == 5
     assert not any(r.changed for r in daily.driver_totals_refresh(spark, source, out_dir=store).collect())
+
+
+def test_a_day_is_stored_in_order_and_packed_well(spark, scratch):
+    laps = frame(spark, "lap", [lap(i, when=f"2024-05-0{i % 2 + 1} 10:00:00") for i in (5, 2, 4, 1, 3, 6)])
+    write_days(daily.with_day(laps.coalesce(1)), scratch)
+    files = {path: [r.id_lap for r in spark.read.parquet(path).collect()] for path in stored_files(scratch)}
+    assert sorted(files.values()) == [[1, 3, 5], [2, 4, 6]]
+    assert all(path.endswith(".zstd.parquet") for path in files)
