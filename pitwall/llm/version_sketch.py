@@ -25,8 +25,10 @@ ROUNDS = 12
 # Where a text is cut: at line ends and after sentences.
 PASSAGE_END = r"\n|(?<=[.!?])\s+|(?<=[。！？])"
 CELL = "struct<n:int,key:bigint,check:bigint>"
-# Passages that share a table when two large sets are compared, on average.
-PART_PASSAGES = 24
+# Passages that share a table when two large sets are compared, on average.  Every
+# passage passes over all cells of its table, so small tables take the least time.  Very
+# large sets have larger parts, since each part passes over the whole set once.
+PART_PASSAGES = 8
 
 
 def named(value: Column, body: Callable[[Column], Column]) -> Column:
@@ -81,15 +83,22 @@ def peel(cells: Column, width: Column) -> Column:
     def one_round(state: Column, _: Column) -> Column:
         found = F.array_distinct(F.transform(F.filter(state["cells"], pure), lambda c: F.struct(
             c["key"].alias("key"), c["n"].alias("n"))))
-        return named(found, lambda new: F.when(F.size(new) == 0, state).otherwise(F.struct(
+        # Once nothing more is uncovered, later rounds have nothing to look for.
+        return F.when(state["ended"], state).otherwise(named(found, lambda new: F.struct(
             F.aggregate(new, state["cells"], lambda cells, f: _toggle(cells, f["key"], -f["n"], width)).alias("cells"),
-            F.concat(state["found"], new).alias("found"))))
+            F.concat(state["found"], new).alias("found"), (F.size(new) == 0).alias("ended"))))
 
-    start = F.struct(cells.cast(f"array<{CELL}>").alias("cells"), F.array().cast("array<struct<key:bigint,n:int>>").alias("found"))
+    start = F.struct(cells.cast(f"array<{CELL}>").alias("cells"), F.array().cast("array<struct<key:bigint,n:int>>").alias("found"),
+                     F.lit(False).alias("ended"))
     return F.aggregate(F.sequence(F.lit(1), F.lit(ROUNDS)), start, one_round,
                        lambda s: F.when(~F.exists(s["cells"], lambda c: (c["n"] != 0) | (c["key"] != 0)), s["found"]))
 
 
+def part_count(passages: Column) -> Column:
+    """Parts that two sets with so many passages are dealt into."""
+    return F.greatest(F.lit(1), F.ceil(passages / F.greatest(F.lit(PART_PASSAGES), F.sqrt(passages) / 3))).cast("long")
+
+
 def differing(a: Column, b: Column) -> Column:
     """Digests that only one of two passage sets has, found through their tables.
 
@@ -110,7 +119,7 @@ def differing(a: Column, b: Column) -> Column:
         return F.flatten(F.transform(F.sequence(F.lit(0).cast("long"), parts - 1), lambda p: named(
             F.struct(own(a, p).alias("a"), own(b, p).alias("b")), lambda x: part(x["a"], x["b"]))))
 
-    return named(F.greatest(F.lit(1), F.ceil((F.size(a) + F.size(b)) / PART_PASSAGES)).cast("long"), dealt)
+    return named(part_count(F.size(a) + F.size(b)), dealt)
 
 
 def likeness(a: Column, b: Column) -> Column:

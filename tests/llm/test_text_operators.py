@@ -342,3 +342,9 @@ def test_a_spoilt_stretch_of_a_clean_text_is_found(spark):
     assert [r.doc_id for r in quality_rules.keep_good(made, **limits).collect()] == [1]
     chunks = quality_rules.split_chunks(b"abcdefgh", 3)
     assert chunks == [b"abc", b"def", b"fgh"] and not quality_rules.split_chunks(b"abc", 3)
+
+
+def test_passages_share_small_tables(spark):
+    """Work is passages times cells of a part, and parts times passages of the whole."""
+    counts = spark.createDataFrame([(n,) for n in (0, 8, 48, 480, 1_000_000)], "n long")
+    assert [r.p for r in counts.select(version_sketch.part_count(F.col("n")).alias("p")).collect()] == [1, 1, 6, 60, 3000]
