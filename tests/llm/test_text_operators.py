@@ -261,6 +261,18 @@ def test_gru_steps_leave_unseen_words_alone():
     assert np.flatnonzero((model.p["word"] != before).any(axis=1)).tolist() == [7, 9, 5000]
 
 
+def test_classes_of_frequent_words_are_small():
+    """Each word of a text costs as much as there are classes, and words in its own class."""
+    counts = 1e8 / np.arange(3, 17_003)
+    model = gru.GruModel(np.append(counts, 1e7))
+    sizes = np.diff(model.starts)[model.class_of[:-1]]
+    assert model.classes + (counts * sizes).sum() / counts.sum() < 200
+    assert (np.diff(model.class_of) >= 0).all() and model.starts[-2] == 17_000
+    # All words have a probability, and together that of certainty.
+    states = np.full((17_001, model.hidden), 0.1, np.float32)
+    assert np.exp(model.log_probs(states, np.arange(17_001))).sum() == pytest.approx(1, abs=1e-3)
+
+
 def test_templates_without_known_pages_are_allowed(spark):
     """Nearly all pages that a rule decides are blocked, which says nothing of other hosts."""
     urls = [f"http://hot.net/{i}" for i in range(200)] + [f"http://other.com/news/{i}" for i in range(5)]
